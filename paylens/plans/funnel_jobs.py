@@ -1,0 +1,48 @@
+"""Funnel jobs over a landing folder of payment tables.
+
+Each job takes a SparkSession and the folder holding the tables and
+returns a lazy DataFrame; nothing is collected.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from paylens.operators import clean, funnel, model
+from paylens.sources.tables import read_tables
+
+
+def summary_of(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``transaction_summary`` built from the raw tables of ``data_dir``."""
+    return model.build_summary(read_tables(spark, data_dir))
+
+
+def stage_stops_from_raw(spark: SparkSession, data_dir: str) -> DataFrame:
+    """From raw tables: clean the transactions, attach their raw stage events
+    and count transactions by the last stage reached (seven rows)."""
+    tables = read_tables(spark, data_dir, ["transactions", "stage_events"])
+    txn_ids = clean.clean_transactions(tables.transactions).select("transaction_id")
+    events = tables.stage_events.select("transaction_id", "stage_id").join(
+        txn_ids, "transaction_id", "left_semi"
+    )
+    return funnel.stage_stop_counts(events)
+
+
+def stage_stop_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return funnel.stage_stop_counts(summary_of(spark, data_dir))
+
+
+def funnel_outcome(spark: SparkSession, data_dir: str) -> DataFrame:
+    return funnel.funnel_outcome(summary_of(spark, data_dir))
+
+
+def stage_dropoff_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    return funnel.stage_dropoff_share(funnel.stage_stop_counts(summary_of(spark, data_dir)))
+
+
+def stage_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
+    return funnel.stage_conversion(summary_of(spark, data_dir))
+
+
+def last_stage(spark: SparkSession, data_dir: str) -> DataFrame:
+    return funnel.last_stage(summary_of(spark, data_dir))
