@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from paylens.functions import (
+    STRICT_AMOUNT_PATTERN,
     has_dup_suffix,
     is_blank,
     is_unknown_payee,
@@ -88,19 +89,7 @@ def clean_transactions(transactions: DataFrame) -> DataFrame:
     raw_cols = [c for c in RAW_TRANSACTION_COLUMNS if c in transactions.columns]
     valid = transactions.select(*raw_cols).where(strict_validity(transactions))
     kept = keep_preferred(valid, ignore_case=True)
-    ts_type = _dtype(transactions, "timestamp")
-    return kept.select(
-        "transaction_id",
-        strict_timestamp(F.col("timestamp"), ts_type).alias("timestamp"),
-        "customer_id",
-        strict_amount(F.col("amount")).alias("amount"),
-        "txn_type",
-        "payer_bank_id",
-        F.coalesce(F.col("payee_bank_id"), F.lit(UNKNOWN_PAYEE)).alias("payee_bank_id"),
-        "device_id",
-        "final_status",
-        "final_stage_reached",
-    )
+    return type_transactions(kept, _dtype(transactions, "timestamp"))
 
 
 def clean_transactions_lenient(transactions: DataFrame) -> DataFrame:
@@ -154,3 +143,77 @@ def flag_unknown_errors(stage_events: DataFrame, failed_value: str = FAILED) ->
     return stage_events.withColumn(
         "error_code", F.when(flag, F.lit(UNKNOWN_ERROR)).otherwise(code)
     )
+
+
+def reject_reason(amount: Column, device: Column) -> Column:
+    """Why a raw record cannot be kept on its own, NULL when it can:
+    'missing_device', 'missing_amount', 'bad_amount' (not a plain decimal)
+    or 'amount_overflow' (a plain decimal that does not fit DECIMAL(12,2))."""
+    text = amount.cast("string")
+    return (
+        F.when(device.isNull(), F.lit("missing_device"))
+        .when(amount.isNull(), F.lit("missing_amount"))
+        .when(~text.rlike(STRICT_AMOUNT_PATTERN), F.lit("bad_amount"))
+        .when(strict_amount(amount).isNull(), F.lit("amount_overflow"))
+    )
+
+
+def label_transactions(transactions: DataFrame) -> DataFrame:
+    """Every raw record with ``reject_reason``: NULL for the one record per
+    transaction that :func:`clean_transactions` keeps, otherwise the first
+    rule it breaks, or 'duplicate' when a preferred record of its id was
+    kept. One shuffle on transaction_id; exact repeats can never both be
+    kept because ``row_number`` gives each a distinct position."""
+    reason = reject_reason(F.col("amount"), F.col("device_id"))
+    labelled = transactions.withColumn("__reason", reason)
+    order = [F.col("__reason").isNotNull().asc(), *preference_order(transactions)]
+    window = Window.partitionBy("transaction_id").orderBy(*order)
+    ranked = labelled.withColumn("__rank", F.row_number().over(window))
+    final = F.when(F.col("__reason").isNotNull(), F.col("__reason")).when(
+        F.col("__rank") > 1, F.lit("duplicate")
+    )
+    return ranked.select(*transactions.columns, final.alias("reject_reason"))
+
+
+def type_transactions(kept: DataFrame, timestamp_type: str = "string") -> DataFrame:
+    """The strict typing of kept records: ten columns, parsed time, decimal
+    amount and 'Unknown' for a missing payee."""
+    return kept.select(
+        "transaction_id",
+        strict_timestamp(F.col("timestamp"), timestamp_type).alias("timestamp"),
+        "customer_id",
+        strict_amount(F.col("amount")).alias("amount"),
+        "txn_type",
+        "payer_bank_id",
+        F.coalesce(F.col("payee_bank_id"), F.lit(UNKNOWN_PAYEE)).alias("payee_bank_id"),
+        "device_id",
+        "final_status",
+        "final_stage_reached",
+    )
+
+
+def write_quarantine(transactions: DataFrame, location: str) -> DataFrame:
+    """Write the accepted records (typed, as the clean transactions table)
+    and the quarantined ones (raw, with their reason) below ``location``.
+
+    The records are labelled once and stored split by outcome, so every raw
+    record lands in exactly one of the two; both tables are then derived
+    from that single labelled copy. Returns the quarantine table.
+    """
+    labelled_path = f"{location}/labelled"
+    (
+        label_transactions(transactions)
+        .withColumn("outcome", F.when(F.col("reject_reason").isNull(), F.lit("accepted"))
+                    .otherwise(F.lit("quarantined")))
+        .write.mode("overwrite")
+        .partitionBy("outcome")
+        .parquet(labelled_path)
+    )
+    stored = transactions.sparkSession.read.parquet(labelled_path)
+    accepted = stored.where(F.col("outcome") == "accepted").drop("outcome", "reject_reason")
+    type_transactions(accepted, _dtype(transactions, "timestamp")).write.mode(
+        "overwrite"
+    ).parquet(f"{location}/clean_transactions")
+    quarantine = stored.where(F.col("outcome") == "quarantined").drop("outcome")
+    quarantine.write.mode("overwrite").parquet(f"{location}/quarantine")
+    return transactions.sparkSession.read.parquet(f"{location}/quarantine")

@@ -34,10 +34,20 @@ def last_stage_positions(rows: DataFrame, spec: FunnelSpec = DEFAULT_SPEC) -> Da
 def stage_stop_counts(rows: DataFrame, spec: FunnelSpec = DEFAULT_SPEC) -> DataFrame:
     """Transactions by last stage reached: one row per funnel stage, in order,
     zero-filled; transactions that end on an unknown stage are in no row."""
-    pos = last_stage_positions(rows, spec)
-    counts = pos.agg(
+    positions = last_stage_positions(rows, spec).groupBy("last_pos").agg(
+        F.count(F.lit(1)).alias("transactions")
+    )
+    return stage_stop_counts_from_positions(positions, spec)
+
+
+def stage_stop_counts_from_positions(
+    positions: DataFrame, spec: FunnelSpec = DEFAULT_SPEC
+) -> DataFrame:
+    """The seven-row stop table from (last_pos, transactions) counts."""
+    counts = positions.agg(
         *[
-            F.count_if(F.col("last_pos") == i + 1).alias(f"n{i + 1}")
+            F.coalesce(F.sum(F.when(F.col("last_pos") == i + 1, F.col("transactions"))),
+                       F.lit(0)).alias(f"n{i + 1}")
             for i in range(len(spec.stage_ids))
         ]
     )
@@ -129,7 +139,7 @@ def stage_conversion(rows: DataFrame, spec: FunnelSpec = DEFAULT_SPEC) -> DataFr
     grouped ``bit_or``; one global aggregate then counts every stage.
     """
     num = stage_number(F.col(spec.stage_col), spec.stage_ids)
-    bit = F.when(num.isNotNull(), F.shiftleft(F.lit(1).cast("long"), num - 1))
+    bit = F.when(num.isNotNull(), F.call_function("shiftleft", F.lit(1).cast("long"), num - 1))
     masks = rows.groupBy(spec.id_col).agg(F.bit_or(bit).alias("mask"))
     k = len(spec.stage_ids)
     reached = masks.agg(
