@@ -36,7 +36,7 @@ def _name(database: str, table: str) -> str:
 
 
 def table_exists(spark: SparkSession, database: str, table: str) -> bool:
-    return spark.catalog.tableExists(table, database)
+    return spark.catalog.tableExists(f"`{database}`.`{table}`")
 
 
 def drop_table(spark: SparkSession, database: str, table: str) -> None:

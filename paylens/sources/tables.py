@@ -49,7 +49,7 @@ def tables_from_catalog(spark: SparkSession, database: str) -> PaymentTables:
     """Open the source tables stored under a catalog namespace."""
     frames = {}
     for name in SOURCE_TABLES:
-        if spark.catalog.tableExists(name, database):
+        if spark.catalog.tableExists(f"`{database}`.`{name}`"):
             frames[name] = spark.table(f"{database}.{name}")
         else:
             frames[name] = None
