@@ -1,25 +1,50 @@
-"""Join helpers."""
+"""Join helpers: left enrichment with lookups of a checked size.
+
+A lookup is shipped whole to every task (broadcast) only after a check
+proves it has at most ``max_rows`` rows; otherwise the join is left to the
+planner (sort-merge, revised at run time by adaptive execution, which also
+splits skewed partitions). The check reads at most ``max_rows + 1`` rows of
+each lookup, and all lookups of one plan are checked in a single job.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Lookups up to this many rows are shipped to every task instead of being
-# shuffled. Bank, stage and error-code masters are tiny and fixed; the
-# device master grows with the user base, so it only qualifies while small.
+# Lookups up to this many rows are broadcast. Bank, stage and error-code
+# masters are small and fixed; the device master grows with the user base
+# and is only broadcast while it stays under the bound.
 DEFAULT_BROADCAST_ROWS = 200_000
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast only after checking it has at most ``max_rows`` rows.
+def small_lookups(
+    lookups: Mapping[str, DataFrame], max_rows: int = DEFAULT_BROADCAST_ROWS
+) -> dict[str, bool]:
+    """For each named lookup, whether it has at most ``max_rows`` rows.
 
-    The check reads at most ``max_rows + 1`` rows, so it stays cheap even
-    when the table turns out to be large; larger tables are left to the
-    planner (sort-merge join, revised by adaptive execution).
+    One job counts every lookup, each capped at ``max_rows + 1`` rows, so a
+    large table is never read whole for the check.
     """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    if not lookups:
+        return {}
+    parts = [
+        df.limit(max_rows + 1).select(F.lit(name).alias("lookup"))
+        for name, df in lookups.items()
+    ]
+    union = parts[0]
+    for p in parts[1:]:
+        union = union.unionAll(p)
+    counts = {r.lookup: r.n for r in union.groupBy("lookup").agg(F.count(F.lit(1)).alias("n"))
+              .collect()}
+    return {name: counts.get(name, 0) <= max_rows for name in lookups}
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """Mark ``df`` for broadcast only after checking it has at most ``max_rows`` rows."""
+    return F.broadcast(df) if small_lookups({"df": df}, max_rows)["df"] else df
 
 
 def enrich(
@@ -28,17 +53,21 @@ def enrich(
     fact_key: str,
     lookup_key: str,
     columns: dict[str, str],
-    max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+    broadcast: bool | None = None,
 ) -> DataFrame:
     """Left-join ``lookup`` on exact key equality and add its columns renamed.
 
     ``columns`` maps lookup column -> output name. Repeated lookup keys
-    repeat fact rows, as a relational left join does.
+    repeat fact rows, as a relational left join does. ``broadcast`` is the
+    outcome of a size check (:func:`small_lookups`); ``None`` checks here.
     """
     key_alias = f"__{lookup_key}_lookup"
     right = lookup.select(
         F.col(lookup_key).alias(key_alias),
         *[F.col(src).alias(dst) for src, dst in columns.items()],
     ).where(F.col(key_alias).isNotNull())
-    right = broadcast_if_small(right, max_broadcast_rows)
+    if broadcast is None:
+        right = broadcast_if_small(right)
+    elif broadcast:
+        right = F.broadcast(right)
     return fact.join(right, fact[fact_key] == right[key_alias], "left").drop(key_alias)

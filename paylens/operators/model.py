@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paylens.operators.clean import clean_banks, clean_stage_events, clean_transactions
-from paylens.operators.joins import DEFAULT_BROADCAST_ROWS, enrich
+from paylens.operators.joins import DEFAULT_BROADCAST_ROWS, enrich, small_lookups
 from paylens.sources.tables import PaymentTables
 from paylens.spec import SUMMARY_COLUMNS
 
@@ -29,20 +29,21 @@ def enrich_transactions(
     transactions: DataFrame,
     devices: DataFrame,
     banks: DataFrame,
-    max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+    small: dict[str, bool] | None = None,
 ) -> DataFrame:
     """Attach device and payer/payee bank attributes to clean transactions."""
+    small = small or small_lookups({"devices": devices, "banks": banks})
     out = enrich(
         transactions, devices, "device_id", "device_id",
-        {"os": "os", "network_type": "network_type"}, max_broadcast_rows,
+        {"os": "os", "network_type": "network_type"}, small["devices"],
     )
     out = enrich(
         out, banks, "payer_bank_id", "bank_id",
-        {"bank_name": "payer_bank_name", "bank_tier": "payer_bank_tier"}, max_broadcast_rows,
+        {"bank_name": "payer_bank_name", "bank_tier": "payer_bank_tier"}, small["banks"],
     )
     out = enrich(
         out, banks, "payee_bank_id", "bank_id",
-        {"bank_name": "payee_bank_name", "bank_tier": "payee_bank_tier"}, max_broadcast_rows,
+        {"bank_name": "payee_bank_name", "bank_tier": "payee_bank_tier"}, small["banks"],
     )
     return out
 
@@ -57,16 +58,21 @@ def join_summary(
     max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
 ) -> DataFrame:
     """Join already cleaned tables into the 21-column summary."""
-    txns = enrich_transactions(clean_txns, devices, clean_bank_rows, max_broadcast_rows)
+    small = small_lookups(
+        {"devices": devices, "banks": clean_bank_rows, "funnel_stages": funnel_stages,
+         "error_codes": error_codes},
+        max_broadcast_rows,
+    )
+    txns = enrich_transactions(clean_txns, devices, clean_bank_rows, small)
     events = clean_events.select("transaction_id", "stage_id", "stage_status", "error_code")
     events = enrich(
         events, funnel_stages, "stage_id", "stage_id", {"stage_name": "stage_name"},
-        max_broadcast_rows,
+        small["funnel_stages"],
     )
     events = enrich(
         events, error_codes, "error_code", "error_code",
         {"error_description": "error_description", "error_category": "error_category"},
-        max_broadcast_rows,
+        small["error_codes"],
     )
     joined = events.join(txns, "transaction_id", "inner")
     return joined.select(
