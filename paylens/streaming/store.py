@@ -6,8 +6,9 @@ preferred record, append events, recount a view) and the result replaces
 those buckets, leaving all others untouched. The replacement goes through
 a staging copy named after the batch id:
 
-1. unless the batch's staging copy is already complete, compute the merge
-   of the touched buckets and write it there;
+1. unless the batch's staging copy is already complete (it carries a
+   marker file written after its last row), compute the merge of the
+   touched buckets and write it there;
 2. copy the staging copy over the touched buckets (dynamic partition
    overwrite: only the buckets present in the copy are replaced).
 
@@ -27,6 +28,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 BUCKET = "bucket"
+# Written into a staging copy once it is complete; its presence is what a
+# replayed batch checks.
+COMPLETE_MARKER = "_COMPLETE"
 
 
 def bucket_of(key: Column, buckets: int) -> Column:
@@ -45,6 +49,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def mark_complete(spark: SparkSession, folder: str) -> None:
+    """Leave an empty marker file saying ``folder`` was written in full."""
+    fs, p = _fs_path(spark, f"{folder}/{COMPLETE_MARKER}")
+    fs.create(p, True).close()
+
+
 def remove_own_folder(spark: SparkSession, path: str) -> None:
     """Remove a staging folder; callers pass only folders they wrote in
     this run."""
@@ -118,8 +128,7 @@ class BucketedStore:
         this same batch are set aside before merging, so that appending is
         also safe to repeat.
         """
-        staged = self.staging_path(batch_id)
-        if path_exists(self.spark, f"{staged}/_SUCCESS"):
+        if self.staged_complete(batch_id):
             return self._publish(batch_id)
         rows = self.with_bucket(batch)
         touched = self.touched(rows)
@@ -134,13 +143,17 @@ class BucketedStore:
         """Replace the buckets present in ``rows`` (bucket column included)
         with exactly those rows, through the batch's staging copy."""
         staged = self.staging_path(batch_id)
-        if not path_exists(self.spark, f"{staged}/_SUCCESS"):
+        if not self.staged_complete(batch_id):
             rows.select(*self.schema.fieldNames(), BUCKET).write.mode("overwrite").partitionBy(
                 BUCKET
             ).parquet(staged)
+            mark_complete(self.spark, staged)
             self._own_staging.add(staged)
         return self._publish(batch_id)
 
+    def staged_complete(self, batch_id: int) -> bool:
+        return path_exists(self.spark, f"{self.staging_path(batch_id)}/{COMPLETE_MARKER}")
+
     def _publish(self, batch_id: int) -> list[int]:
         staged = self.staging_path(batch_id)
         copy = self.spark.read.schema(self.full_schema).parquet(staged)
