@@ -14,7 +14,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from paylens.functions import has_dup_suffix, is_blank, stage_number, stage_order_key
+from paylens.functions import has_dup_suffix, is_blank, pct, stage_number, stage_order_key
 from paylens.functions.rules import strict_amount
 from paylens.spec import (
     DEFAULT_SPEC,
@@ -235,6 +235,70 @@ __all__ = [
     "duplicate_key_counts",
     "final_status_mismatch",
     "funnel_sequence_issues",
+    "event_landing_lag",
     "orphan_events",
+    "retry_copies_by_bank",
     "summary_schema_violations",
 ]
+
+
+def retry_copies_by_bank(transactions: DataFrame) -> DataFrame:
+    """How much the export's retry glitch affects each payer bank: raw
+    records, distinct transaction ids, ids exported more than once, surplus
+    records, and the share of ids that were retried. Groups are the exact
+    payer_bank_id text of the records; NULL ids are left out.
+
+    First one row per (bank, id), then one per bank; both aggregate
+    partially, so a bank with a quarter of the records is combined in every
+    map task before it moves.
+    """
+    per_id = (
+        transactions.where(F.col("payer_bank_id").isNotNull())
+        .groupBy("payer_bank_id", "transaction_id")
+        .agg(F.count(F.lit(1)).alias("__n"))
+    )
+    agg = per_id.groupBy("payer_bank_id").agg(
+        F.sum("__n").cast("long").alias("records"),
+        F.count(F.lit(1)).alias("transactions"),
+        F.count_if(F.col("__n") > 1).alias("retried"),
+    )
+    return agg.select(
+        "payer_bank_id",
+        "records",
+        "transactions",
+        "retried",
+        (F.col("records") - F.col("transactions")).alias("surplus_records"),
+        pct(F.col("retried"), F.col("transactions")).alias("retry_pct"),
+    ).orderBy(F.col("retried").desc(), "payer_bank_id")
+
+
+# Landing-delay bands of the lag report, as (column, upper bound in seconds).
+LAG_BANDS = (("within_1m", 60), ("within_1h", 3600), ("within_1d", 86400))
+
+
+def event_landing_lag(
+    clean_transactions: DataFrame, stage_events: DataFrame, spec: FunnelSpec = DEFAULT_SPEC
+) -> DataFrame:
+    """How late stage events land after their payment, per funnel stage:
+    events with a known payment time, how many landed within a minute, an
+    hour and a day of it (cumulative), how many later, and the largest
+    delay in seconds. Events of unknown payments or unknown stages are left
+    out. This sizes how long streaming state must wait for late events."""
+    lag = (
+        F.unix_micros(F.col("loaded_at").cast("timestamp"))
+        - F.unix_micros(F.col("timestamp").cast("timestamp"))
+    ) / F.lit(1_000_000)
+    joined = (
+        stage_events.select(spec.id_col, spec.stage_col, "loaded_at")
+        .where(F.col(spec.stage_col).isin(list(spec.stage_ids)))
+        .join(clean_transactions.select(spec.id_col, "timestamp")
+              .where(F.col("timestamp").isNotNull()), spec.id_col, "inner")
+        .select(spec.stage_col, lag.alias("__lag"))
+    )
+    last_bound = LAG_BANDS[-1][1]
+    return joined.groupBy(spec.stage_col).agg(
+        F.count(F.lit(1)).alias("events"),
+        *[F.count_if(F.col("__lag") <= bound).alias(name) for name, bound in LAG_BANDS],
+        F.count_if(F.col("__lag") > last_bound).alias("later"),
+        F.max(F.col("__lag")).cast("long").alias("max_lag_seconds"),
+    ).orderBy(spec.stage_col)

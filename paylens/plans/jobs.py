@@ -102,6 +102,16 @@ def final_status_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def retry_copies_by_bank(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.retry_copies_by_bank(read_table(spark, data_dir, "transactions"))
+
+
+def event_landing_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.event_landing_lag(
+        clean_transactions(spark, data_dir), read_table(spark, data_dir, "stage_events")
+    )
+
+
 def enforce_summary_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.summary_schema_violations(summary_of(spark, data_dir))
 
