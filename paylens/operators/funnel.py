@@ -169,16 +169,17 @@ def last_stage(rows: DataFrame, spec: FunnelSpec = DEFAULT_SPEC) -> DataFrame:
     the stage id). Rows tied in order give the greatest value. Adds
     ``stage_num``, the funnel position of the resulting stage id.
     """
-    order = stage_order_key(F.col(spec.stage_col), spec.stage_ids)
+    # The order key is computed once per row, not once per column.
+    keyed = rows.withColumn("__o", stage_order_key(F.col(spec.stage_col), spec.stage_ids))
     stage = F.col(spec.stage_col)
     others = [c for c in rows.columns if c != spec.id_col]
     aggs = [
-        F.max(F.when(F.col(c).isNotNull(), F.struct(order.alias("o"), stage.alias("s"),
+        F.max(F.when(F.col(c).isNotNull(), F.struct(F.col("__o").alias("o"), stage.alias("s"),
                                                     F.col(c).alias("v"))))
         .getField("v").alias(c)
         for c in others
     ]
-    out = rows.groupBy(spec.id_col).agg(*aggs)
+    out = keyed.groupBy(spec.id_col).agg(*aggs)
     return out.select(
         *rows.columns, stage_number(F.col(spec.stage_col), spec.stage_ids).alias("stage_num")
     )
