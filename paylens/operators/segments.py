@@ -338,3 +338,42 @@ def approx_quantiles(
         "transactions",
         *[F.col("__q")[i].cast(value_type).alias(n) for i, n in enumerate(names)],
     ).orderBy(by)
+
+
+def dimension_rates(
+    summary: DataFrame,
+    dimensions: Sequence[tuple[str, str, str | None]],
+    spec: FunnelSpec = DEFAULT_SPEC,
+) -> DataFrame:
+    """Failure rates of distinct transactions for several dimensions in one
+    pass over the summary.
+
+    ``dimensions`` lists (name, column, stage): the segment column, and a
+    stage when only the rows at that stage count (None for the whole
+    funnel). One row per (transaction, segment values) carries a failed
+    flag for the whole funnel and, per stage named, whether the
+    transaction reached it and failed there; these rows are then unfolded
+    into (dimension, segment) rows and counted. Output: dimension, segment,
+    total, failed; NULL segments are left out.
+    """
+    failed = F.col(spec.status_col) == F.lit(spec.failed_value)
+    stage = F.col(spec.stage_col)
+    columns = list(dict.fromkeys(col for _, col, _ in dimensions))
+    stages = list(dict.fromkeys(s for _, _, s in dimensions if s is not None))
+    flags = [F.max(failed.cast("int")).alias("__f")]
+    for i, s in enumerate(stages):
+        flags.append(F.max((stage == F.lit(s)).cast("int")).alias(f"__r{i}"))
+        flags.append(F.max(((stage == F.lit(s)) & failed).cast("int")).alias(f"__f{i}"))
+    per_txn = summary.groupBy(spec.id_col, *columns).agg(*flags)
+    unfolded = []
+    for name, col, s in dimensions:
+        counted = F.lit(1) if s is None else F.col(f"__r{stages.index(s)}")
+        fail = F.col("__f") if s is None else F.col(f"__f{stages.index(s)}")
+        unfolded.append(F.struct(F.lit(name).alias("dimension"), F.col(col).alias("segment"),
+                                 counted.alias("counted"), fail.alias("failed")))
+    rows = per_txn.select(F.inline(F.array(*unfolded)))
+    return (
+        rows.where(F.col("segment").isNotNull() & (F.col("counted") == 1))
+        .groupBy("dimension", "segment")
+        .agg(F.count(F.lit(1)).alias("total"), F.sum("failed").cast("long").alias("failed"))
+    )

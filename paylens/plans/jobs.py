@@ -22,11 +22,7 @@ from paylens.plans import cleaning_job
 from paylens.session import fresh_folder
 from paylens.sources.catalog import create_database
 from paylens.sources.tables import read_table, read_tables
-from paylens.spec import (
-    BANK_PROCESSING_STAGE,
-    DEFAULT_SPEC,
-    SOURCE_TABLES,
-)
+from paylens.spec import BANK_PROCESSING_STAGE, SOURCE_TABLES
 
 SUMMARY_TABLES = (
     "transactions", "stage_events", "banks", "devices", "funnel_stages", "error_codes",
@@ -284,26 +280,20 @@ COMPARED_DIMENSIONS = (
 
 def _compared_rates(summary: DataFrame) -> DataFrame:
     """Rates of the compared dimensions as (dimension, segment, total,
-    failed, is_baseline) rows, from one shared summary plan."""
-    spec = DEFAULT_SPEC
-    sources = {
-        "payer_bank_tier_stg5": segments.failure_rate(
-            summary, ["payer_bank_tier"], spec,
-            where=F.col(spec.stage_col) == F.lit(BANK_PROCESSING_STAGE)),
-        "os": segments.failure_rate(summary, ["os"], spec),
-        "transaction_type": segments.failure_rate(summary, ["transaction_type"], spec),
-    }
-    parts = [
-        sources[dim].select(
-            F.lit(dim).alias("dimension"),
-            F.col(col).alias("segment"),
-            "total",
-            "failed",
-            (F.col(col) == F.lit(baseline)).alias("is_baseline"),
-        )
-        for dim, col, baseline in COMPARED_DIMENSIONS
-    ]
-    return parts[0].unionByName(parts[1]).unionByName(parts[2])
+    failed, is_baseline) rows, from one pass over the summary."""
+    rates = segments.dimension_rates(
+        summary,
+        [("payer_bank_tier_stg5", "payer_bank_tier", BANK_PROCESSING_STAGE),
+         ("os", "os", None),
+         ("transaction_type", "transaction_type", None)],
+    )
+    baselines = F.create_map(*[F.lit(x) for dim, _, base in COMPARED_DIMENSIONS
+                               for x in (dim, base)])
+    return rates.withColumn(
+        "is_baseline",
+        F.coalesce(F.col("segment") == F.try_element_at(baselines, F.col("dimension")),
+                   F.lit(False)),
+    )
 
 
 def segment_comparison(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -139,3 +139,23 @@ def test_segment_comparison_and_z_test(spark):
     assert math.isclose(tested["iOS"].z, z, rel_tol=1e-12)
     assert math.isclose(tested["iOS"].p_value, math.erfc(abs(z) / math.sqrt(2)), rel_tol=1e-12)
     assert "Android" not in tested and tested["P2M"].z is None
+
+
+def test_segment_significance_matches_brute_force(spark):
+    from paylens.plans import jobs
+    from tests.conftest import data_dir
+
+    folder = data_dir("sf0.01")
+    got = {(r.dimension, r.segment): (r.z, r.p_value)
+           for r in jobs.segment_significance(spark, folder).collect()}
+    by_os = {r.os: (r.total, r.failed) for r in jobs.failure_by_os(spark, folder).collect()}
+    n0, x0 = by_os["Android"]
+    for os_name, (n1, x1) in by_os.items():
+        if os_name == "Android":
+            assert ("os", os_name) not in got
+            continue
+        p = (x0 + x1) / (n0 + n1)
+        z = (x1 / n1 - x0 / n0) / math.sqrt(p * (1 - p) * (1 / n1 + 1 / n0))
+        gz, gp = got[("os", os_name)]
+        assert math.isclose(gz, z, rel_tol=1e-9)
+        assert math.isclose(gp, math.erfc(abs(z) / math.sqrt(2)), rel_tol=1e-9)
