@@ -71,3 +71,61 @@ def enrich(
     elif broadcast:
         right = F.broadcast(right)
     return fact.join(right, fact[fact_key] == right[key_alias], "left").drop(key_alias)
+
+
+# A key with more rows than this on the large side of a join is served by
+# broadcast instead of by a shuffle partition of its own.
+DEFAULT_HOT_ROWS = 1_000_000
+# At most this many keys are ever treated as hot, so the hot side is a
+# bounded broadcast.
+DEFAULT_MAX_HOT_KEYS = 100_000
+
+
+def hot_keys(
+    big: DataFrame,
+    key: str,
+    total_rows: int,
+    hot_rows: int = DEFAULT_HOT_ROWS,
+    max_hot_keys: int = DEFAULT_MAX_HOT_KEYS,
+) -> DataFrame:
+    """Keys holding more than ``threshold`` rows of ``big``, where the
+    threshold is ``hot_rows`` raised until at most ``max_hot_keys`` keys can
+    pass it (``total_rows`` / threshold), which bounds the result's size.
+
+    The count per key aggregates partially before its shuffle, so a hot key
+    arrives as one partial count per task."""
+    threshold = max(hot_rows, -(-total_rows // max_hot_keys))
+    return (
+        big.groupBy(key)
+        .agg(F.count(F.lit(1)).alias("__rows"))
+        .where(F.col("__rows") > F.lit(threshold))
+        .select(key)
+    )
+
+
+def skew_split_join(
+    big: DataFrame,
+    other: DataFrame,
+    key: str,
+    how: str = "inner",
+    total_rows: int | None = None,
+    hot_rows: int = DEFAULT_HOT_ROWS,
+    max_hot_keys: int = DEFAULT_MAX_HOT_KEYS,
+) -> DataFrame:
+    """Join ``big`` with ``other`` on ``key`` so that no key of ``big``
+    lands whole in one task, however many rows it has.
+
+    ``other`` holds at most one row per key (a deduplicated table). Rows of
+    hot keys (see :func:`hot_keys`) meet the broadcast rows of ``other``
+    for those keys, without any shuffle; all other rows take the ordinary
+    shuffled join. ``how`` is 'inner' or 'left_semi'. ``total_rows`` is the
+    row count of ``big`` (counted here when not given)."""
+    if total_rows is None:
+        total_rows = big.count()
+    hot = F.broadcast(hot_keys(big, key, total_rows, hot_rows, max_hot_keys))
+    big_hot = big.join(hot, key, "left_semi")
+    big_cold = big.join(hot, key, "left_anti")
+    other_hot = other.join(hot, key, "left_semi")
+    return big_cold.join(other, key, how).unionByName(
+        big_hot.join(F.broadcast(other_hot), key, how)
+    )

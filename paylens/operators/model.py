@@ -10,8 +10,9 @@ the transactions *before* the events join, because the events table holds
 about seven rows per transaction; enriching first moves each transaction
 once instead of once per stage. The transaction side stays hash-partitioned
 on transaction_id from the dedup step, so the events join shuffles only the
-events. A payment id that dominates the events (a monitoring payment) is a
-skewed join key; adaptive execution splits that partition.
+events. A payment id that dominates the events (a monitoring payment) would
+send all its events to one task; such ids are found by a partial count and
+joined by broadcast instead (:func:`paylens.operators.joins.skew_split_join`).
 """
 
 from __future__ import annotations
@@ -20,7 +21,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paylens.operators.clean import clean_banks, clean_stage_events, clean_transactions
-from paylens.operators.joins import DEFAULT_BROADCAST_ROWS, enrich, small_lookups
+from paylens.operators.joins import (
+    DEFAULT_BROADCAST_ROWS,
+    DEFAULT_HOT_ROWS,
+    enrich,
+    skew_split_join,
+    small_lookups,
+)
 from paylens.sources.tables import PaymentTables
 from paylens.spec import SUMMARY_COLUMNS
 
@@ -56,8 +63,13 @@ def join_summary(
     funnel_stages: DataFrame,
     error_codes: DataFrame,
     max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+    event_rows: int | None = None,
+    hot_rows: int = DEFAULT_HOT_ROWS,
 ) -> DataFrame:
-    """Join already cleaned tables into the 21-column summary."""
+    """Join already cleaned tables into the 21-column summary.
+
+    ``event_rows`` is the number of event rows (counted when not given); it
+    bounds how many payments can be hot enough for the broadcast path."""
     small = small_lookups(
         {"devices": devices, "banks": clean_bank_rows, "funnel_stages": funnel_stages,
          "error_codes": error_codes},
@@ -65,16 +77,19 @@ def join_summary(
     )
     txns = enrich_transactions(clean_txns, devices, clean_bank_rows, small)
     events = clean_events.select("transaction_id", "stage_id", "stage_status", "error_code")
-    events = enrich(
-        events, funnel_stages, "stage_id", "stage_id", {"stage_name": "stage_name"},
+    # Events of one payment may be a large share of all events (a monitoring
+    # payment runs through the funnel around the clock); those keys are
+    # joined by broadcast so no task receives them whole.
+    joined = skew_split_join(events, txns, "transaction_id", "inner", event_rows, hot_rows)
+    joined = enrich(
+        joined, funnel_stages, "stage_id", "stage_id", {"stage_name": "stage_name"},
         small["funnel_stages"],
     )
-    events = enrich(
-        events, error_codes, "error_code", "error_code",
+    joined = enrich(
+        joined, error_codes, "error_code", "error_code",
         {"error_description": "error_description", "error_category": "error_category"},
         small["error_codes"],
     )
-    joined = events.join(txns, "transaction_id", "inner")
     return joined.select(
         *SUMMARY_COLUMNS[:4],
         F.col("txn_type").alias("transaction_type"),
@@ -83,7 +98,9 @@ def join_summary(
 
 
 def build_summary(
-    tables: PaymentTables, max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS
+    tables: PaymentTables,
+    max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+    hot_rows: int = DEFAULT_HOT_ROWS,
 ) -> DataFrame:
     """Clean the raw tables and build ``transaction_summary``."""
     return join_summary(
@@ -94,4 +111,8 @@ def build_summary(
         tables.funnel_stages,
         tables.error_codes,
         max_broadcast_rows,
+        # Cleaning events is one row in, one row out, so the raw count
+        # serves; on Parquet it is read from file footers.
+        tables.stage_events.count(),
+        hot_rows,
     )

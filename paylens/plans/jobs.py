@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paylens.operators import clean, failures, funnel, model, quality, reconcile, segments
+from paylens.operators.joins import skew_split_join
 from paylens.operators.sampling import sample_rows as sample_rows_of
 from paylens.plans import cleaning_job
 from paylens.session import fresh_folder
@@ -141,8 +142,9 @@ def stage_stops_from_raw(spark: SparkSession, data_dir: str) -> DataFrame:
     and count transactions by the last stage reached (seven rows)."""
     tables = read_tables(spark, data_dir, ["transactions", "stage_events"])
     txn_ids = clean.clean_transactions(tables.transactions).select("transaction_id")
-    events = tables.stage_events.select("transaction_id", "stage_id").join(
-        txn_ids, "transaction_id", "left_semi"
+    events = skew_split_join(
+        tables.stage_events.select("transaction_id", "stage_id"), txn_ids, "transaction_id",
+        "left_semi", tables.stage_events.count(),
     )
     return funnel.stage_stop_counts(events)
 
