@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what each query returns.
+"""DuckDB statements stating what each query returns.
 
 The tests run these statements over the same tables in DuckDB and compare
 with the Spark results. Statements over the summary see the relations
@@ -18,7 +18,7 @@ def _text(name: str) -> str:
 
 
 def available() -> list[str]:
-    """Names of all queries that have reference SQL."""
+    """Names of all queries that have expected SQL."""
     return sorted(
         p.name[:-4]
         for p in resources.files(__package__).iterdir()
@@ -26,7 +26,7 @@ def available() -> list[str]:
     )
 
 
-def reference_sql(name: str) -> str:
+def expected_sql(name: str) -> str:
     """A complete DuckDB statement for the query ``name``."""
     body = _text(name)
     if name == "clean_transactions":

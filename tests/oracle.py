@@ -9,7 +9,7 @@ import os
 
 import duckdb
 
-from paylens.plans.sql import reference_sql
+from paylens.plans.sql import expected_sql
 from paylens.spec import SOURCE_TABLES
 
 
@@ -43,8 +43,8 @@ def normalise(rows) -> list[tuple]:
     return sorted((tuple(_norm(v) for v in r) for r in rows), key=_key)
 
 
-def assert_matches_reference(df, folder: str, name: str, ordered: bool = False):
-    cols, expected = duckdb_rows(folder, reference_sql(name))
+def assert_matches_sql(df, folder: str, name: str, ordered: bool = False):
+    cols, expected = duckdb_rows(folder, expected_sql(name))
     assert df.columns == cols, (df.columns, cols)
     got = [tuple(r) for r in df.collect()]
     if ordered:

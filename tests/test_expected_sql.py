@@ -1,4 +1,4 @@
-"""Every job with a fixed answer against its DuckDB reference statement."""
+"""Every job with a fixed answer against its DuckDB statement."""
 
 import pytest
 
@@ -6,7 +6,7 @@ from paylens.plans import jobs
 from paylens.plans.cleaning_job import ValidationError
 from paylens.plans.sql import available
 from tests.conftest import data_dir
-from tests.oracle import assert_matches_reference
+from tests.oracle import assert_matches_sql
 
 # Jobs whose input is a stored database or a replayed stream; their checks
 # run where those inputs are prepared.
@@ -29,20 +29,20 @@ ORDERED = {
 
 
 @pytest.mark.parametrize("name", NAMES)
-def test_matches_reference_sql(spark, name):
+def test_matches_expected_sql(spark, name):
     folder = data_dir("sf0.01")
     df = getattr(jobs, name)(spark, folder)
-    assert_matches_reference(df, folder, name, ordered=name in ORDERED)
+    assert_matches_sql(df, folder, name, ordered=name in ORDERED)
 
 
 ODD_NAMES = [n for n in NAMES if n != "materialize_summary"]
 
 
 @pytest.mark.parametrize("name", ODD_NAMES)
-def test_matches_reference_sql_on_odd_rows(spark, name):
+def test_matches_expected_sql_on_odd_rows(spark, name):
     folder = data_dir("odd")
     df = getattr(jobs, name)(spark, folder)
-    assert_matches_reference(df, folder, name)
+    assert_matches_sql(df, folder, name)
 
 
 def test_materialize_refuses_duplicate_keys(spark):

@@ -7,7 +7,7 @@ from paylens.operators import model
 from paylens.operators.joins import hot_keys, skew_split_join
 from paylens.sources.tables import read_tables
 from tests.conftest import data_dir
-from tests.oracle import assert_matches_reference
+from tests.oracle import assert_matches_sql
 
 
 def test_split_join_equals_plain_join(spark):
@@ -31,10 +31,10 @@ def test_hot_key_bound_raises_the_threshold(spark):
     assert hot_keys(big, "k", 1000, hot_rows=1, max_hot_keys=5).count() == 0
 
 
-def test_summary_with_hot_payments_matches_reference(spark):
+def test_summary_with_hot_payments_matches_expected_sql(spark):
     folder = data_dir("sf0.01")
     tables = read_tables(spark, folder, ["transactions", "stage_events", "banks", "devices",
                                          "funnel_stages", "error_codes"])
     summary = model.build_summary(tables, hot_rows=5)
     # Every payment with more than 5 events takes the broadcast path.
-    assert_matches_reference(summary, folder, "transaction_summary")
+    assert_matches_sql(summary, folder, "transaction_summary")

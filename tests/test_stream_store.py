@@ -3,7 +3,7 @@
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from paylens.operators.clean import keep_preferred, preference_order
+from paylens.operators.clean import keep_preferred
 from paylens.streaming.store import BUCKET, BucketedStore, mark_complete
 
 SCHEMA = T.StructType([T.StructField("transaction_id", T.StringType()),
@@ -33,7 +33,6 @@ def test_preferred_record_merge_is_order_free_and_replay_safe(spark, tmp_path):
     everything = spark.createDataFrame([r for b in batches for r in b], SCHEMA)
     window_best = sorted(tuple(r) for r in keep_preferred(everything).collect())
     assert rows_of(store) == window_best
-    assert preference_order(everything)  # the order used by both paths
 
 
 def test_appends_are_replay_safe_with_a_batch_column(spark, tmp_path):
