@@ -20,26 +20,37 @@ from pyspark.sql import functions as F
 DEFAULT_BROADCAST_ROWS = 200_000
 
 
-def small_lookups(
-    lookups: Mapping[str, DataFrame], max_rows: int = DEFAULT_BROADCAST_ROWS
-) -> dict[str, bool]:
-    """For each named lookup, whether it has at most ``max_rows`` rows.
-
-    One job counts every lookup, each capped at ``max_rows + 1`` rows, so a
-    large table is never read whole for the check.
-    """
-    if not lookups:
+def table_sizes(
+    capped: Mapping[str, DataFrame],
+    cap: int,
+    exact: Mapping[str, DataFrame] | None = None,
+) -> dict[str, int]:
+    """Row counts of several tables in one job: those in ``capped`` counted
+    up to ``cap + 1`` rows (so a large table is never read whole for a size
+    check), those in ``exact`` counted fully. Only row counts are needed, so
+    Parquet scans read no column data."""
+    parts = [df.limit(cap + 1).select(F.lit(name).alias("table")) for name, df in capped.items()]
+    parts += [df.select(F.lit(name).alias("table")) for name, df in (exact or {}).items()]
+    if not parts:
         return {}
-    parts = [
-        df.limit(max_rows + 1).select(F.lit(name).alias("lookup"))
-        for name, df in lookups.items()
-    ]
     union = parts[0]
     for p in parts[1:]:
         union = union.unionAll(p)
-    counts = {r.lookup: r.n for r in union.groupBy("lookup").agg(F.count(F.lit(1)).alias("n"))
+    counts = {r.table: r.n for r in union.groupBy("table").agg(F.count(F.lit(1)).alias("n"))
               .collect()}
-    return {name: counts.get(name, 0) <= max_rows for name in lookups}
+    return {name: counts.get(name, 0) for name in [*capped, *(exact or {})]}
+
+
+def small_lookups(
+    lookups: Mapping[str, DataFrame],
+    max_rows: int = DEFAULT_BROADCAST_ROWS,
+    sizes: Mapping[str, int] | None = None,
+) -> dict[str, bool]:
+    """For each named lookup, whether it has at most ``max_rows`` rows,
+    from ``sizes`` when given (see :func:`table_sizes`), else counted here
+    in one job."""
+    sizes = sizes if sizes is not None else table_sizes(lookups, max_rows)
+    return {name: sizes[name] <= max_rows for name in lookups}
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:

@@ -27,6 +27,7 @@ from paylens.operators.joins import (
     enrich,
     skew_split_join,
     small_lookups,
+    table_sizes,
 )
 from paylens.sources.tables import PaymentTables
 from paylens.spec import SUMMARY_COLUMNS
@@ -68,13 +69,17 @@ def join_summary(
 ) -> DataFrame:
     """Join already cleaned tables into the 21-column summary.
 
-    ``event_rows`` is the number of event rows (counted when not given); it
-    bounds how many payments can be hot enough for the broadcast path."""
-    small = small_lookups(
-        {"devices": devices, "banks": clean_bank_rows, "funnel_stages": funnel_stages,
-         "error_codes": error_codes},
-        max_broadcast_rows,
-    )
+    ``event_rows`` is the number of event rows (counted, in the same job as
+    the lookup sizes, when not given); it bounds how many payments can be hot
+    enough for the broadcast path."""
+    lookups = {"devices": devices, "banks": clean_bank_rows, "funnel_stages": funnel_stages,
+               "error_codes": error_codes}
+    # One job sizes the lookups (capped) and counts the events.
+    sizes = table_sizes(lookups, max_broadcast_rows,
+                        {"events": clean_events} if event_rows is None else None)
+    small = small_lookups(lookups, max_broadcast_rows, sizes)
+    if event_rows is None:
+        event_rows = sizes["events"]
     txns = enrich_transactions(clean_txns, devices, clean_bank_rows, small)
     events = clean_events.select("transaction_id", "stage_id", "stage_status", "error_code")
     # Events of one payment may be a large share of all events (a monitoring
@@ -111,8 +116,6 @@ def build_summary(
         tables.funnel_stages,
         tables.error_codes,
         max_broadcast_rows,
-        # Cleaning events is one row in, one row out, so the raw count
-        # serves; on Parquet it is read from file footers.
-        tables.stage_events.count(),
+        None,
         hot_rows,
     )
