@@ -27,6 +27,7 @@ from paylens.functions import (
     strict_amount,
     strict_timestamp,
 )
+from paylens.operators.joins import skew_split_join
 from paylens.spec import (
     FAILED,
     NO_ERROR,
@@ -60,6 +61,22 @@ def preference_order(df: DataFrame, ignore_case: bool = True) -> list[Column]:
     return order
 
 
+def preference_key(df: DataFrame, ignore_case: bool = True) -> Column:
+    """The order of :func:`preference_order` as one struct: a smaller struct
+    is a preferred copy (each column enters as (is NULL, value), so NULLs
+    sort last). Lets an aggregate pick the preferred copy with ``min``."""
+    payee = F.col("payee_bank_id")
+    fields = [
+        F.when(is_unknown_payee(payee, ignore_case), 1).otherwise(0).alias("unknown_payee"),
+        payee.isNull().alias("payee_missing"),
+        payee.alias("payee"),
+    ]
+    rest = [c for c in df.columns if c not in ("transaction_id", "payee_bank_id")]
+    for i, name in enumerate(rest):
+        fields += [F.col(name).isNull().alias(f"missing_{i}"), F.col(name).alias(f"value_{i}")]
+    return F.struct(*fields)
+
+
 def keep_preferred(df: DataFrame, ignore_case: bool = True) -> DataFrame:
     """One row per transaction_id: the most preferred copy."""
     window = Window.partitionBy("transaction_id").orderBy(*preference_order(df, ignore_case))
@@ -162,17 +179,30 @@ def label_transactions(transactions: DataFrame) -> DataFrame:
     """Every raw record with ``reject_reason``: NULL for the one record per
     transaction that :func:`clean_transactions` keeps, otherwise the first
     rule it breaks, or 'duplicate' when a preferred record of its id was
-    kept. One shuffle on transaction_id; exact repeats can never both be
-    kept because ``row_number`` gives each a distinct position."""
+    kept.
+
+    The kept record of each id is the minimum of its valid records'
+    preference keys, an aggregate that combines partially before the
+    shuffle, so an id with very many records never sorts in one task. Each
+    record then learns whether it is the kept one through a join that
+    sends hot ids by broadcast. Exact repeats are told apart by a row
+    number from the scan, so at most one of them is kept.
+    """
     reason = reject_reason(F.col("amount"), F.col("device_id"))
-    labelled = transactions.withColumn("__reason", reason)
-    order = [F.col("__reason").isNotNull().asc(), *preference_order(transactions)]
-    window = Window.partitionBy("transaction_id").orderBy(*order)
-    ranked = labelled.withColumn("__rank", F.row_number().over(window))
+    rows = transactions.withColumn("__reason", reason).withColumn(
+        "__row", F.monotonically_increasing_id()
+    )
+    key = F.struct(preference_key(transactions).alias("p"), F.col("__row").alias("r"))
+    kept = (
+        rows.where(F.col("__reason").isNull())
+        .groupBy("transaction_id")
+        .agg(F.min(key).getField("r").alias("__kept"))
+    )
+    labelled = skew_split_join(rows, kept, "transaction_id", "left")
     final = F.when(F.col("__reason").isNotNull(), F.col("__reason")).when(
-        F.col("__rank") > 1, F.lit("duplicate")
+        F.col("__row") != F.col("__kept"), F.lit("duplicate")
     )
-    return ranked.select(*transactions.columns, final.alias("reject_reason"))
+    return labelled.select(*transactions.columns, final.alias("reject_reason"))
 
 
 def type_transactions(kept: DataFrame, timestamp_type: str = "string") -> DataFrame:

@@ -129,7 +129,7 @@ def skew_split_join(
     ``other`` holds at most one row per key (a deduplicated table). Rows of
     hot keys (see :func:`hot_keys`) meet the broadcast rows of ``other``
     for those keys, without any shuffle; all other rows take the ordinary
-    shuffled join. ``how`` is 'inner' or 'left_semi'. ``total_rows`` is the
+    shuffled join. ``how`` is 'inner', 'left' or 'left_semi'. ``total_rows`` is the
     row count of ``big`` (counted here when not given)."""
     if total_rows is None:
         total_rows = big.count()

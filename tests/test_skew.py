@@ -19,10 +19,10 @@ def test_split_join_equals_plain_join(spark):
     )
     other = spark.createDataFrame([("H", "h"), ("a", "x"), ("c", "z")], "k string, w string")
     assert sorted(r.k for r in hot_keys(big, "k", big.count(), hot_rows=10).collect()) == ["H", "X"]
-    for how in ("inner", "left_semi"):
+    for how in ("inner", "left", "left_semi"):
         split = skew_split_join(big, other, "k", how, hot_rows=10)
         plain = big.join(other, "k", how)
-        assert sorted(map(tuple, split.collect())) == sorted(map(tuple, plain.collect()))
+        assert sorted(map(tuple, split.collect()), key=str) == sorted(map(tuple, plain.collect()), key=str)
 
 
 def test_hot_key_bound_raises_the_threshold(spark):
