@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from paylens.functions import has_dup_suffix, is_blank, pct, stage_number, stage_order_key
 from paylens.functions.rules import strict_amount
+from paylens.operators.joins import skew_split_join
 from paylens.spec import (
     DEFAULT_SPEC,
     SUMMARY_KEY,
@@ -288,12 +289,15 @@ def event_landing_lag(
         F.unix_micros(F.col("loaded_at").cast("timestamp"))
         - F.unix_micros(F.col("timestamp").cast("timestamp"))
     ) / F.lit(1_000_000)
-    joined = (
-        stage_events.select(spec.id_col, spec.stage_col, "loaded_at")
-        .where(F.col(spec.stage_col).isin(list(spec.stage_ids)))
-        .join(clean_transactions.select(spec.id_col, "timestamp")
-              .where(F.col("timestamp").isNotNull()), spec.id_col, "inner")
-        .select(spec.stage_col, lag.alias("__lag"))
+    events = stage_events.select(spec.id_col, spec.stage_col, "loaded_at").where(
+        F.col(spec.stage_col).isin(list(spec.stage_ids))
+    )
+    payments = clean_transactions.select(spec.id_col, "timestamp").where(
+        F.col("timestamp").isNotNull()
+    )
+    # One payment may own a large share of the events; its key goes by broadcast.
+    joined = skew_split_join(events, payments, spec.id_col, "inner").select(
+        spec.stage_col, lag.alias("__lag")
     )
     last_bound = LAG_BANDS[-1][1]
     return joined.groupBy(spec.stage_col).agg(
