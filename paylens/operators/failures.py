@@ -275,3 +275,66 @@ def deemed_approved_exposure(
         )
         .orderBy(F.col("exposed_amount").desc(), F.col("payer_bank_name").asc())
     )
+
+
+# Entity columns of the concentration report, as (entity_type, column).
+CONCENTRATION_ENTITIES = (("customer", "customer_id"), ("device", "device_id"))
+
+
+def failure_concentration(
+    summary: DataFrame,
+    k: int = 10,
+    entities: tuple[tuple[str, str], ...] = CONCENTRATION_ENTITIES,
+    spec: FunnelSpec = DEFAULT_SPEC,
+) -> DataFrame:
+    """How concentrated failures are: for customers and for devices, the
+    ``k`` with the most failed transactions (ties by id), each with its
+    transactions, failed transactions and failure rate, its share of the
+    failed transactions of all entities of that type, and the running share
+    down the ranking. One account carrying a large share of the failures
+    points at that account, not at the platform.
+
+    A transaction fails when any of its rows is failed, and counts once per
+    entity. Rows with a NULL entity id are left out. Both grouped counts
+    aggregate partially before their shuffles, so a customer with a third of
+    all transactions is combined in every map task. The ranking is an ordered
+    limit per entity type (each task keeps its own ``k`` best), never a
+    window over all entities; windows run only over the ``k`` kept rows.
+    """
+    failed = F.max(F.when(_failed(spec), 1).otherwise(0))
+    ranked_parts = []
+    for entity_type, column in entities:
+        per_entity = (
+            summary.where(F.col(column).isNotNull())
+            .groupBy(column, spec.id_col)
+            .agg(failed.alias("__f"))
+            .groupBy(F.col(column).alias("entity_id"))
+            .agg(F.count(F.lit(1)).alias("transactions"),
+                 F.sum("__f").cast("long").alias("failed"))
+            .withColumn("entity_type", F.lit(entity_type))
+        )
+        total = per_entity.groupBy("entity_type").agg(F.sum("failed").alias("__all"))
+        top = (
+            per_entity.where(F.col("failed") > 0)
+            .orderBy(F.col("failed").desc(), F.col("entity_id").asc())
+            .limit(k)
+        )
+        # ``total`` is one row per entity type: a bounded broadcast.
+        ranked_parts.append(top.join(F.broadcast(total), "entity_type", "inner"))
+    ranked = ranked_parts[0]
+    for part in ranked_parts[1:]:
+        ranked = ranked.unionByName(part)
+    order = Window.partitionBy("entity_type").orderBy(
+        F.col("failed").desc(), F.col("entity_id").asc()
+    )
+    running = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return ranked.select(
+        "entity_type",
+        F.row_number().over(order).alias("rank"),
+        "entity_id",
+        "transactions",
+        "failed",
+        pct(F.col("failed"), F.col("transactions")).alias("failure_pct"),
+        pct(F.col("failed"), F.col("__all")).alias("failure_share_pct"),
+        pct(F.sum("failed").over(running), F.col("__all")).alias("cumulative_share_pct"),
+    ).orderBy("entity_type", "rank")

@@ -239,6 +239,7 @@ __all__ = [
     "event_landing_lag",
     "orphan_events",
     "retry_copies_by_bank",
+    "retry_copy_differences",
     "summary_schema_violations",
 ]
 
@@ -273,6 +274,62 @@ def retry_copies_by_bank(transactions: DataFrame) -> DataFrame:
     ).orderBy(F.col("retried").desc(), "payer_bank_id")
 
 
+# Fields of a raw payment record compared across the copies of one
+# retried transaction id, in report order.
+RETRY_FIELDS = (
+    "timestamp", "customer_id", "amount", "txn_type", "payer_bank_id",
+    "payee_bank_id", "device_id", "final_status", "final_stage_reached",
+)
+
+
+def retry_copy_differences(
+    transactions: DataFrame, fields: Sequence[str] = RETRY_FIELDS
+) -> DataFrame:
+    """Which fields the export's retry glitch changes: for each field, the
+    ids exported more than once (``retried_ids``), how many of them have
+    copies that disagree in the field (``differing_ids``) and their share.
+    Copies disagree when they do not all hold the same exact text, a NULL
+    differing from any value. Records with a NULL id are left out.
+
+    One grouped pass per id keeps, per field, the smallest and largest
+    value and the count of non-null values; partial aggregation combines an
+    id's copies inside each map task, so an id exported very many times
+    never moves whole. A global aggregate then counts the retried ids.
+    """
+    per_id = (
+        transactions.where(F.col("transaction_id").isNotNull())
+        .groupBy("transaction_id")
+        .agg(
+            F.count(F.lit(1)).alias("__n"),
+            *[
+                agg(F.col(f)).alias(f"__{name}_{i}")
+                for i, f in enumerate(fields)
+                for name, agg in (("lo", F.min), ("hi", F.max), ("nn", F.count))
+            ],
+        )
+        .where(F.col("__n") > 1)
+    )
+
+    def differs(i: int) -> Column:
+        lo, hi, nn = (F.col(f"__{name}_{i}") for name in ("lo", "hi", "nn"))
+        return (lo != hi) | ((nn > 0) & (nn < F.col("__n")))
+
+    counts = per_id.agg(
+        F.count(F.lit(1)).alias("__retried"),
+        *[F.count_if(differs(i)).alias(f"__d{i}") for i in range(len(fields))],
+    )
+    rows = F.array(*[
+        F.struct(
+            F.lit(f).alias("field"),
+            F.col("__retried").alias("retried_ids"),
+            F.col(f"__d{i}").alias("differing_ids"),
+            pct(F.col(f"__d{i}"), F.col("__retried")).alias("differing_pct"),
+        )
+        for i, f in enumerate(fields)
+    ])
+    return counts.select(F.inline(rows))
+
+
 # Landing-delay bands of the lag report, as (column, upper bound in seconds).
 LAG_BANDS = (("within_1m", 60), ("within_1h", 3600), ("within_1d", 86400))
 

@@ -103,6 +103,10 @@ def retry_copies_by_bank(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.retry_copies_by_bank(read_table(spark, data_dir, "transactions"))
 
 
+def retry_copy_differences(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.retry_copy_differences(read_table(spark, data_dir, "transactions"))
+
+
 def event_landing_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.event_landing_lag(
         clean_transactions(spark, data_dir), read_table(spark, data_dir, "stage_events")
@@ -209,6 +213,10 @@ def unmapped_error_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def customer_failure_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
+    return failures.failure_concentration(summary_of(spark, data_dir), 10)
+
+
 def deemed_approved_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     return failures.deemed_approved_exposure(summary_of(spark, data_dir))
 
