@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from paylens.functions import pct, ratio_half_away, ratio_half_up
+from paylens.functions import pct, ratio_half_away, ratio_half_up, stage_number
 from paylens.spec import BANK_PROCESSING_STAGE, DEFAULT_SPEC, FunnelSpec
 
 
@@ -211,18 +211,29 @@ def stage_failure_matrix_by_tier(
     summary: DataFrame, spec: FunnelSpec = DEFAULT_SPEC
 ) -> DataFrame:
     """For every stage and payer tier: transactions reaching the stage and
-    the share that failed there; every tier present gets all stages."""
+    the share that failed there; every tier present gets all stages.
+
+    Each transaction's reached stages, and the stages where it failed, are
+    folded into two bit masks by a grouped ``bit_or``. That first aggregate
+    is at transaction grain, so it combines a transaction's rows inside
+    each map task and shuffles one row per transaction, not one per stage.
+    """
     stages = list(spec.stage_ids)
-    per_stage = (
+    num = stage_number(F.col(spec.stage_col), spec.stage_ids)
+    bit = F.when(num.isNotNull(), F.call_function("shiftleft", F.lit(1).cast("long"), num - 1))
+    masks = (
         summary.where(F.col("payer_bank_tier").isNotNull())
-        .groupBy("payer_bank_tier", spec.id_col, spec.stage_col)
-        .agg(F.max(_failed(spec).cast("int")).alias("__f"))
+        .groupBy("payer_bank_tier", spec.id_col)
+        .agg(F.bit_or(bit).alias("__reached"),
+             F.bit_or(F.when(_failed(spec), bit)).alias("__failed"))
     )
-    stage = F.col(spec.stage_col)
-    agg = per_stage.groupBy("payer_bank_tier").agg(
-        *[F.count_if(stage == F.lit(s)).alias(f"__r{i}") for i, s in enumerate(stages)],
-        *[F.count_if((stage == F.lit(s)) & (F.col("__f") == 1)).alias(f"__f{i}")
-          for i, s in enumerate(stages)],
+
+    def has(mask: str, i: int) -> Column:
+        return F.col(mask).bitwiseAND(F.lit(1 << i)) != 0
+
+    agg = masks.groupBy("payer_bank_tier").agg(
+        *[F.count_if(has("__reached", i)).alias(f"__r{i}") for i in range(len(stages))],
+        *[F.count_if(has("__failed", i)).alias(f"__f{i}") for i in range(len(stages))],
     )
     rows = [
         F.struct(

@@ -1,11 +1,12 @@
-"""Retry-copy differences and failure concentration on hand-built rows,
-checked against plain Python over the same rows."""
+"""Retry-copy differences, failure concentration and the stage failure
+matrix on hand-built rows, checked against plain Python over the same rows."""
 
 import datetime as dt
 from collections import defaultdict
 
 from paylens.operators.failures import failure_concentration
 from paylens.operators.quality import RETRY_FIELDS, retry_copy_differences
+from paylens.operators.segments import stage_failure_matrix_by_tier
 from paylens.spec import RAW_TRANSACTION_COLUMNS
 
 LOADED = dt.datetime(2024, 1, 2, 0, 0, 0)
@@ -104,3 +105,28 @@ def test_failure_concentration_ranks_counts_and_shares(spark):
 def test_failure_concentration_with_no_failures(spark):
     rows = [("T1", "STG7", "SUCCESS", "C1", "D1")]
     assert failure_concentration(_summary(spark, rows)).collect() == []
+
+
+def test_stage_failure_matrix_matches_brute_force(spark):
+    rows = [
+        ("T1", "STG1", "SUCCESS", "Tier 1"), ("T1", "STG2", "FAILED", "Tier 1"),
+        ("T1", "STG2", "SUCCESS", "Tier 1"),          # repeated stage, one row failed
+        ("T2", "STG1", None, "Tier 1"),               # no status
+        ("T2", "STGX", "FAILED", "Tier 1"),           # stage outside the funnel
+        ("T3", "STG7", "FAILED", "Tier 2"),
+        ("T4", "STG1", "FAILED", None),               # no tier: left out
+    ]
+    df = spark.createDataFrame(
+        rows, "transaction_id string, stage_id string, stage_status string, payer_bank_tier string"
+    )
+    got = {(r.stage_id, r.payer_bank_tier): (r.reached, r.failed)
+           for r in stage_failure_matrix_by_tier(df).collect()}
+    tiers = {t for *_, t in rows if t is not None}
+    expected = {}
+    for k in range(1, 8):
+        sid = f"STG{k}"
+        for tier in tiers:
+            pairs = {(i, s) for i, s, _, t in rows if s == sid and t == tier}
+            failed = {(i, s) for i, s, st, t in rows if s == sid and t == tier and st == "FAILED"}
+            expected[(sid, tier)] = (len(pairs), len(failed))
+    assert got == expected
