@@ -24,21 +24,37 @@ def table_sizes(
     capped: Mapping[str, DataFrame],
     cap: int,
     exact: Mapping[str, DataFrame] | None = None,
+    keyed: Mapping[str, tuple[DataFrame, str]] | None = None,
 ) -> dict[str, int]:
     """Row counts of several tables in one job: those in ``capped`` counted
     up to ``cap + 1`` rows (so a large table is never read whole for a size
-    check), those in ``exact`` counted fully. Only row counts are needed, so
-    Parquet scans read no column data."""
-    parts = [df.limit(cap + 1).select(F.lit(name).alias("table")) for name, df in capped.items()]
-    parts += [df.select(F.lit(name).alias("table")) for name, df in (exact or {}).items()]
+    check), those in ``exact`` counted fully. Tables in ``keyed`` (name ->
+    (table, key column)) are counted fully too, and the rows of their most
+    frequent non-null key are reported under ``"<name>.largest_key"`` (0 when
+    no key is set); the count per key aggregates partially before its
+    shuffle, and only row counts are read from the scans."""
+    parts = [df.limit(cap + 1).select(F.lit(name).alias("table"), F.lit(1).alias("n"),
+                                      F.lit(None).cast("long").alias("key_n"))
+             for name, df in capped.items()]
+    parts += [df.select(F.lit(name).alias("table"), F.lit(1).alias("n"),
+                        F.lit(None).cast("long").alias("key_n"))
+              for name, df in (exact or {}).items()]
+    for name, (df, key) in (keyed or {}).items():
+        per_key = df.groupBy(key).agg(F.count(F.lit(1)).alias("n"))
+        parts.append(per_key.select(F.lit(name).alias("table"), "n",
+                                    F.when(F.col(key).isNotNull(), F.col("n")).alias("key_n")))
     if not parts:
         return {}
     union = parts[0]
     for p in parts[1:]:
         union = union.unionAll(p)
-    counts = {r.table: r.n for r in union.groupBy("table").agg(F.count(F.lit(1)).alias("n"))
-              .collect()}
-    return {name: counts.get(name, 0) for name in [*capped, *(exact or {})]}
+    found = {r.table: r for r in union.groupBy("table")
+             .agg(F.sum("n").alias("n"), F.max("key_n").alias("key_n")).collect()}
+    sizes = {name: (found[name].n if name in found else 0)
+             for name in [*capped, *(exact or {}), *(keyed or {})]}
+    for name in keyed or {}:
+        sizes[f"{name}.largest_key"] = (found[name].key_n or 0) if name in found else 0
+    return sizes
 
 
 def small_lookups(
@@ -92,6 +108,15 @@ DEFAULT_HOT_ROWS = 1_000_000
 DEFAULT_MAX_HOT_KEYS = 100_000
 
 
+def hot_threshold(
+    total_rows: int, hot_rows: int = DEFAULT_HOT_ROWS, max_hot_keys: int = DEFAULT_MAX_HOT_KEYS
+) -> int:
+    """Rows above which a key is hot: ``hot_rows``, raised until at most
+    ``max_hot_keys`` keys can pass it (``total_rows`` / threshold), which
+    bounds how many keys the broadcast path can ever carry."""
+    return max(hot_rows, -(-total_rows // max_hot_keys))
+
+
 def hot_keys(
     big: DataFrame,
     key: str,
@@ -99,13 +124,11 @@ def hot_keys(
     hot_rows: int = DEFAULT_HOT_ROWS,
     max_hot_keys: int = DEFAULT_MAX_HOT_KEYS,
 ) -> DataFrame:
-    """Keys holding more than ``threshold`` rows of ``big``, where the
-    threshold is ``hot_rows`` raised until at most ``max_hot_keys`` keys can
-    pass it (``total_rows`` / threshold), which bounds the result's size.
+    """Keys holding more than :func:`hot_threshold` rows of ``big``.
 
     The count per key aggregates partially before its shuffle, so a hot key
     arrives as one partial count per task."""
-    threshold = max(hot_rows, -(-total_rows // max_hot_keys))
+    threshold = hot_threshold(total_rows, hot_rows, max_hot_keys)
     return (
         big.groupBy(key)
         .agg(F.count(F.lit(1)).alias("__rows"))
@@ -122,17 +145,27 @@ def skew_split_join(
     total_rows: int | None = None,
     hot_rows: int = DEFAULT_HOT_ROWS,
     max_hot_keys: int = DEFAULT_MAX_HOT_KEYS,
+    largest_key_rows: int | None = None,
 ) -> DataFrame:
     """Join ``big`` with ``other`` on ``key`` so that no key of ``big``
     lands whole in one task, however many rows it has.
 
-    ``other`` holds at most one row per key (a deduplicated table). Rows of
-    hot keys (see :func:`hot_keys`) meet the broadcast rows of ``other``
-    for those keys, without any shuffle; all other rows take the ordinary
-    shuffled join. ``how`` is 'inner', 'left' or 'left_semi'. ``total_rows`` is the
-    row count of ``big`` (counted here when not given)."""
-    if total_rows is None:
-        total_rows = big.count()
+    ``other`` holds at most one row per key (a deduplicated table). Whether
+    any key is hot is known before planning, from ``total_rows`` (the rows
+    of ``big``) and ``largest_key_rows`` (the rows of its most frequent key);
+    both are measured here in one job when not given (see
+    :func:`table_sizes`). Without a hot key, which is the usual case, this is
+    the ordinary shuffled join, whose output stays hash-partitioned on
+    ``key`` so later per-key aggregates need no further shuffle. With hot
+    keys (see :func:`hot_keys`), their rows of ``big`` meet the broadcast
+    rows of ``other`` for those keys without any shuffle, and all other rows
+    take the ordinary shuffled join. ``how`` is 'inner', 'left' or
+    'left_semi'."""
+    if total_rows is None or largest_key_rows is None:
+        sizes = table_sizes({}, 0, keyed={"big": (big, key)})
+        total_rows, largest_key_rows = sizes["big"], sizes["big.largest_key"]
+    if largest_key_rows <= hot_threshold(total_rows, hot_rows, max_hot_keys):
+        return big.join(other, key, how)
     hot = F.broadcast(hot_keys(big, key, total_rows, hot_rows, max_hot_keys))
     big_hot = big.join(hot, key, "left_semi")
     big_cold = big.join(hot, key, "left_anti")

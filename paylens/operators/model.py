@@ -13,6 +13,9 @@ on transaction_id from the dedup step, so the events join shuffles only the
 events. A payment id that dominates the events (a monitoring payment) would
 send all its events to one task; such ids are found by a partial count and
 joined by broadcast instead (:func:`paylens.operators.joins.skew_split_join`).
+The same job that sizes the lookups measures the busiest payment, so when
+no payment is hot the plan is a single shuffled join whose output stays
+partitioned on transaction_id for the per-transaction reports.
 """
 
 from __future__ import annotations
@@ -66,26 +69,30 @@ def join_summary(
     max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
     event_rows: int | None = None,
     hot_rows: int = DEFAULT_HOT_ROWS,
+    largest_event_key_rows: int | None = None,
 ) -> DataFrame:
     """Join already cleaned tables into the 21-column summary.
 
-    ``event_rows`` is the number of event rows (counted, in the same job as
-    the lookup sizes, when not given); it bounds how many payments can be hot
-    enough for the broadcast path."""
+    ``event_rows`` is the number of event rows and ``largest_event_key_rows``
+    the events of the busiest payment; when either is not given both are
+    measured in the same job as the lookup sizes. They decide, before
+    planning, whether any payment is hot enough for the broadcast path."""
     lookups = {"devices": devices, "banks": clean_bank_rows, "funnel_stages": funnel_stages,
                "error_codes": error_codes}
-    # One job sizes the lookups (capped) and counts the events.
-    sizes = table_sizes(lookups, max_broadcast_rows,
-                        {"events": clean_events} if event_rows is None else None)
+    profile = event_rows is None or largest_event_key_rows is None
+    # One job sizes the lookups (capped) and profiles the events per payment.
+    sizes = table_sizes(lookups, max_broadcast_rows, None,
+                        {"events": (clean_events, "transaction_id")} if profile else None)
     small = small_lookups(lookups, max_broadcast_rows, sizes)
-    if event_rows is None:
-        event_rows = sizes["events"]
+    if profile:
+        event_rows, largest_event_key_rows = sizes["events"], sizes["events.largest_key"]
     txns = enrich_transactions(clean_txns, devices, clean_bank_rows, small)
     events = clean_events.select("transaction_id", "stage_id", "stage_status", "error_code")
     # Events of one payment may be a large share of all events (a monitoring
     # payment runs through the funnel around the clock); those keys are
     # joined by broadcast so no task receives them whole.
-    joined = skew_split_join(events, txns, "transaction_id", "inner", event_rows, hot_rows)
+    joined = skew_split_join(events, txns, "transaction_id", "inner", event_rows, hot_rows,
+                             largest_key_rows=largest_event_key_rows)
     joined = enrich(
         joined, funnel_stages, "stage_id", "stage_id", {"stage_name": "stage_name"},
         small["funnel_stages"],

@@ -148,7 +148,7 @@ def stage_stops_from_raw(spark: SparkSession, data_dir: str) -> DataFrame:
     txn_ids = clean.clean_transactions(tables.transactions).select("transaction_id")
     events = skew_split_join(
         tables.stage_events.select("transaction_id", "stage_id"), txn_ids, "transaction_id",
-        "left_semi", tables.stage_events.count(),
+        "left_semi",
     )
     return funnel.stage_stop_counts(events)
 

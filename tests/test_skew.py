@@ -4,7 +4,7 @@ plain joins."""
 from pyspark.sql import functions as F
 
 from paylens.operators import model
-from paylens.operators.joins import hot_keys, skew_split_join
+from paylens.operators.joins import hot_keys, skew_split_join, table_sizes
 from paylens.sources.tables import read_tables
 from tests.conftest import data_dir
 from tests.oracle import assert_matches_sql
@@ -38,3 +38,24 @@ def test_summary_with_hot_payments_matches_expected_sql(spark):
     summary = model.build_summary(tables, hot_rows=5)
     # Every payment with more than 5 events takes the broadcast path.
     assert_matches_sql(summary, folder, "transaction_summary")
+
+
+def test_without_hot_keys_the_join_is_a_single_plain_join(spark):
+    big = spark.createDataFrame([("a", 1), ("a", 2), ("b", 3), (None, 4)], "k string, v int")
+    other = spark.createDataFrame([("a", "x"), ("b", "y")], "k string, w string")
+    joined = skew_split_join(big, other, "k", "inner", hot_rows=10)
+    plan = joined._jdf.queryExecution().optimizedPlan().toString()
+    assert "Union" not in plan
+    assert sorted(map(tuple, joined.collect())) == [("a", 1, "x"), ("a", 2, "x"), ("b", 3, "y")]
+
+
+def test_table_sizes_profiles_keys(spark):
+    big = spark.createDataFrame(
+        [("a",)] * 3 + [("b",)] + [(None,)] * 5, "k string"
+    )
+    small = spark.range(10)
+    sizes = table_sizes({"small": small}, 4, keyed={"big": (big, "k")})
+    # The capped table reports cap + 1; NULL keys count as rows, never as the largest key.
+    assert sizes == {"small": 5, "big": 9, "big.largest_key": 3}
+    empty = big.where("k = 'zzz'")
+    assert table_sizes({}, 0, keyed={"e": (empty, "k")}) == {"e": 0, "e.largest_key": 0}
