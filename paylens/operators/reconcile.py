@@ -11,18 +11,37 @@ from __future__ import annotations
 
 from decimal import Decimal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paylens.operators.segments import failure_rate
 from paylens.spec import DEFAULT_SPEC, FunnelSpec
 
 
-def computed_daily_bank(summary: DataFrame, spec: FunnelSpec = DEFAULT_SPEC) -> DataFrame:
-    """Distinct and failed transactions per (payment date, payer bank id)."""
+# Minutes after midnight at which the operations feed closes its business
+# day: payments from 23:30 on count on the next day.
+FEED_DAY_CLOSE_MINUTES = 23 * 60 + 30
+
+
+def business_date(ts: Column, close_minutes: int | None = None) -> Column:
+    """The date a payment at ``ts`` counts on: its calendar date, or, when the
+    day closes ``close_minutes`` after midnight, the next date for payments
+    at or after the close."""
+    if close_minutes is None:
+        return F.to_date(ts)
+    shift = 24 * 60 - close_minutes
+    return F.to_date(ts + F.make_dt_interval(F.lit(0), F.lit(0), F.lit(shift)))
+
+
+def computed_daily_bank(
+    summary: DataFrame, spec: FunnelSpec = DEFAULT_SPEC, close_minutes: int | None = None
+) -> DataFrame:
+    """Distinct and failed transactions per (payment date, payer bank id);
+    the date is the business date of :func:`business_date`."""
     rates = failure_rate(
         summary,
-        [F.to_date("timestamp").alias("summary_date"), F.col("payer_bank_id").alias("bank_id")],
+        [business_date(F.col("timestamp"), close_minutes).alias("summary_date"),
+         F.col("payer_bank_id").alias("bank_id")],
         spec,
     )
     return rates.select(
@@ -47,13 +66,22 @@ def reconcile_daily_bank(
     report: DataFrame,
     tolerance: float = 0.01,
     spec: FunnelSpec = DEFAULT_SPEC,
+    close_minutes: int | None = None,
 ) -> DataFrame:
     """Per (date, bank) on either side: both sides' counts, their deltas
     (computed - reported) and a status: 'only_computed', 'only_reported',
     'match' (both deltas 0), 'within_tolerance' (each |delta| at most
     ``tolerance`` x reported_total) or 'mismatch' (a NULL delta is outside
-    tolerance)."""
-    computed = computed_daily_bank(summary, spec).withColumn("__computed", F.lit(True))
+    tolerance).
+
+    Computed counts fall on calendar dates, or, with ``close_minutes``, on
+    the business dates of a report whose day closes that many minutes after
+    midnight (:data:`FEED_DAY_CLOSE_MINUTES` for the operations feed), so
+    payments near midnight are compared on the day the report counts them.
+    """
+    computed = computed_daily_bank(summary, spec, close_minutes).withColumn(
+        "__computed", F.lit(True)
+    )
     reported = reported_daily_bank(report).withColumn("__reported", F.lit(True))
     flagged = computed.join(reported, ["summary_date", "bank_id"], "full_outer")
     d_total = F.col("computed_total") - F.col("reported_total")

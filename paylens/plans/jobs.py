@@ -332,3 +332,13 @@ def reconcile_daily_bank(spark: SparkSession, data_dir: str) -> DataFrame:
     return reconcile.reconcile_daily_bank(
         summary_of(spark, data_dir), read_table(spark, data_dir, "daily_bank_summary")
     )
+
+
+def reconcile_drift_by_cutoff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily reconciliation with payments counted on the operations
+    feed's business day (closing at 23:30), so late-evening payments are
+    compared on the day the report counts them."""
+    return reconcile.reconcile_daily_bank(
+        summary_of(spark, data_dir), read_table(spark, data_dir, "daily_bank_summary"),
+        close_minutes=reconcile.FEED_DAY_CLOSE_MINUTES,
+    )

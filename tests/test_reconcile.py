@@ -2,7 +2,13 @@
 
 import datetime as dt
 
-from paylens.operators.reconcile import reconcile_daily_bank
+from pyspark.sql import functions as F
+
+from paylens.operators.reconcile import (
+    FEED_DAY_CLOSE_MINUTES,
+    business_date,
+    reconcile_daily_bank,
+)
 
 D1, D2, D3 = dt.date(2024, 1, 1), dt.date(2024, 1, 2), dt.date(2024, 1, 3)
 
@@ -40,3 +46,19 @@ def test_tolerance_is_relative_to_the_reported_total(spark):
         "summary_date date, bank_id string, total_txns long, failed_txns long, source_system string")
     # A delta of 1 exceeds 1% of 99.
     assert reconcile_daily_bank(summary, report).first().status == "mismatch"
+
+
+def test_business_date_moves_payments_from_the_close_to_the_next_day(spark):
+    times = [
+        dt.datetime(2024, 3, 1, 23, 29, 59),
+        dt.datetime(2024, 3, 1, 23, 30, 0),
+        dt.datetime(2024, 12, 31, 23, 45, 0),
+        dt.datetime(2024, 3, 2, 0, 0, 0),
+        None,
+    ]
+    df = spark.createDataFrame([(t,) for t in times], "ts timestamp_ntz")
+    got = [r[0] for r in df.select(business_date(F.col("ts"), FEED_DAY_CLOSE_MINUTES)).collect()]
+    assert got == [dt.date(2024, 3, 1), dt.date(2024, 3, 2), dt.date(2025, 1, 1),
+                   dt.date(2024, 3, 2), None]
+    calendar = [r[0] for r in df.select(business_date(F.col("ts"))).collect()]
+    assert calendar == [t.date() if t else None for t in times]
