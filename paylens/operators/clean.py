@@ -226,9 +226,11 @@ def write_quarantine(transactions: DataFrame, location: str) -> DataFrame:
     """Write the accepted records (typed, as the clean transactions table)
     and the quarantined ones (raw, with their reason) below ``location``.
 
-    The records are labelled once and stored split by outcome, so every raw
-    record lands in exactly one of the two; both tables are then derived
-    from that single labelled copy. Returns the quarantine table.
+    The records are labelled once and stored split by outcome
+    (``labelled/outcome=...``), so every raw record lands in exactly one of
+    the two. The quarantine table is the quarantined part of that copy, read
+    through partition pruning; the accepted part is typed into
+    ``clean_transactions``. Returns the quarantine table.
     """
     labelled_path = f"{location}/labelled"
     (
@@ -244,6 +246,4 @@ def write_quarantine(transactions: DataFrame, location: str) -> DataFrame:
     type_transactions(accepted, _dtype(transactions, "timestamp")).write.mode(
         "overwrite"
     ).parquet(f"{location}/clean_transactions")
-    quarantine = stored.where(F.col("outcome") == "quarantined").drop("outcome")
-    quarantine.write.mode("overwrite").parquet(f"{location}/quarantine")
-    return transactions.sparkSession.read.parquet(f"{location}/quarantine")
+    return stored.where(F.col("outcome") == "quarantined").drop("outcome")
