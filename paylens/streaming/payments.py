@@ -11,7 +11,8 @@ keeps bucketed per-transaction stores (:mod:`paylens.streaming.store`):
   strict cleaning rule is a total order, so merging batch winners gives the
   same record as cleaning the whole table at once); invalid records go to a
   per-batch quarantine folder;
-- ``events``: every raw event, tagged with its batch;
+- ``events``: every raw event, tagged with its batch and appended in
+  partitions of its own (a batch never rewrites stored events);
 - ``summary``: the transaction-by-stage rows of the touched buckets,
   rebuilt from the two stores with the static lookups, so an event waits
   until its transaction is known and a transaction's rows change when a
@@ -126,7 +127,8 @@ class PaymentStreamJob:
             merge=lambda rows: keep_preferred(rows), buckets=buckets,
         )
         self.events = BucketedStore(
-            spark, f"{self.root}/events", "transaction_id", EVENT_SCHEMA, buckets=buckets
+            spark, f"{self.root}/events", "transaction_id", EVENT_SCHEMA, buckets=buckets,
+            append_column=BATCH,
         )
         self.summary_store = BucketedStore(
             spark, f"{self.root}/summary", "transaction_id", SUMMARY_SCHEMA, buckets=buckets
@@ -154,7 +156,6 @@ class PaymentStreamJob:
             if self.lookups is not None:
                 touched |= set(self.events.apply(
                     events.withColumn(BATCH, F.lit(batch_id).cast("long")), batch_id,
-                    batch_column=BATCH,
                 ))
                 if touched:
                     self._refresh_views(sorted(touched), batch_id)

@@ -2,8 +2,9 @@
 
 Each micro-batch touches some buckets. For those buckets only, the stored
 rows and the batch's rows are merged by a caller-given function (keep the
-preferred record, append events, recount a view) and the result replaces
-those buckets, leaving all others untouched. The replacement goes through
+preferred record, recount a view) and the result replaces those buckets,
+leaving all others untouched. Rows that are only ever appended (events)
+skip the merge: each batch is written into partitions of its own. The replacement goes through
 a staging copy named after the batch id:
 
 1. unless the batch's staging copy is already complete (it carries a
@@ -70,6 +71,12 @@ class BucketedStore:
     the stored rows of the touched buckets unioned with the batch rows
     (both with the bucket column) and returns the new rows of those
     buckets; it must give the same result when the batch is applied twice.
+
+    A store whose rows are only ever appended (stage events) names the
+    column holding the batch id as ``append_column``. Each batch is then
+    written into its own (bucket, batch) partitions: applying it writes only
+    its own rows and never rewrites stored ones, and repeating it
+    overwrites the same partitions with the same rows.
     """
 
     def __init__(
@@ -80,6 +87,7 @@ class BucketedStore:
         schema: T.StructType,
         merge: Callable[[DataFrame], DataFrame] = lambda rows: rows,
         buckets: int = 64,
+        append_column: str | None = None,
     ) -> None:
         self.spark = spark
         self.path = path.rstrip("/")
@@ -87,6 +95,7 @@ class BucketedStore:
         self.schema = schema
         self.merge = merge
         self.buckets = buckets
+        self.append_column = append_column
         self._own_staging: set[str] = set()
 
     @property
@@ -126,8 +135,11 @@ class BucketedStore:
 
         With ``batch_column`` (a column holding the batch id), stored rows of
         this same batch are set aside before merging, so that appending is
-        also safe to repeat.
+        also safe to repeat. An append-only store (``append_column``) writes
+        the batch into its own partitions instead (see the class notes).
         """
+        if self.append_column is not None:
+            return self._append(batch)
         if self.staged_complete(batch_id):
             return self._publish(batch_id)
         rows = self.with_bucket(batch)
@@ -139,6 +151,18 @@ class BucketedStore:
             current = current.where(F.col(batch_column) != F.lit(batch_id))
         return self.replace(self.merge(current.unionByName(rows)), batch_id)
 
+    def _append(self, batch: DataFrame) -> list[int]:
+        rows = self.with_bucket(batch)
+        touched = self.touched(rows)
+        if touched:
+            (
+                rows.write.mode("overwrite")
+                .option("partitionOverwriteMode", "dynamic")
+                .partitionBy(BUCKET, self.append_column)
+                .parquet(self.data_path)
+            )
+        return touched
+
     def replace(self, rows: DataFrame, batch_id: int) -> list[int]:
         """Replace the buckets present in ``rows`` (bucket column included)
         with exactly those rows, through the batch's staging copy."""

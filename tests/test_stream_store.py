@@ -46,6 +46,28 @@ def test_appends_are_replay_safe_with_a_batch_column(spark, tmp_path):
     assert rows_of(store) == [("A", "STG1", 0), ("A", "STG1", 0), ("A", "STG2", 1), ("B", "STG1", 1)]
 
 
+def _files_of_batch(root, batch):
+    return sorted(str(p.relative_to(root)) for p in root.glob(f"data/*/__batch={batch}/*.parquet"))
+
+
+def test_append_only_store_writes_each_batch_once_and_never_rewrites(spark, tmp_path):
+    root = tmp_path / "a"
+    store = BucketedStore(spark, str(root), "transaction_id", EVENTS, buckets=4,
+                          append_column="__batch")
+    first = spark.createDataFrame([("A", "STG1", 0), ("A", "STG1", 0), ("C", "STG1", 0)], EVENTS)
+    second = spark.createDataFrame([("A", "STG2", 1), ("B", "STG1", 1)], EVENTS)
+    assert store.apply(first, 0)
+    before = _files_of_batch(root, 0)
+    store.apply(second, 1)
+    store.apply(second, 1)
+    # The first batch's files are the same files; the replay is not added twice.
+    assert before and _files_of_batch(root, 0) == before
+    assert rows_of(store) == [("A", "STG1", 0), ("A", "STG1", 0), ("A", "STG2", 1),
+                              ("B", "STG1", 1), ("C", "STG1", 0)]
+    empty = spark.createDataFrame([], EVENTS)
+    assert store.apply(empty, 2) == []
+
+
 def test_a_complete_staging_copy_is_published_on_replay(spark, tmp_path):
     store = BucketedStore(spark, str(tmp_path / "s"), "transaction_id", SCHEMA,
                           merge=keep_preferred, buckets=4)
