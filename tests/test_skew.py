@@ -59,3 +59,26 @@ def test_table_sizes_profiles_keys(spark):
     assert sizes == {"small": 5, "big": 9, "big.largest_key": 3}
     empty = big.where("k = 'zzz'")
     assert table_sizes({}, 0, keyed={"e": (empty, "k")}) == {"e": 0, "e.largest_key": 0}
+
+
+def test_split_and_plain_paths_agree_on_random_keys(spark):
+    import random
+
+    rng = random.Random(11)
+    for trial in range(4):
+        # A few keys carry most rows; NULL keys and keys missing on one side occur.
+        weights = {k: rng.choice([1, 2, 40, 120]) for k in "abcdefg"}
+        big_rows = [(k, i) for k, w in weights.items() for i in range(rng.randint(0, w))]
+        big_rows += [(None, -1), (None, -2)]
+        other_keys = rng.sample("abcdefghz", 5) + [None]
+        big = spark.createDataFrame(big_rows, "k string, v int")
+        other = spark.createDataFrame([(k, f"w{k}") for k in other_keys], "k string, w string")
+        hot_rows = rng.choice([5, 30, 10_000])
+        for how in ("inner", "left", "left_semi"):
+            got = skew_split_join(big, other, "k", how, hot_rows=hot_rows)
+            want = big.join(other, "k", how)
+            assert rows_sorted(got) == rows_sorted(want), (trial, hot_rows, how)
+
+
+def rows_sorted(df):
+    return sorted(map(tuple, df.collect()), key=str)
