@@ -101,14 +101,18 @@ def stage_failure_by_tier(
 
 
 def stage_failure_by_bank(
-    summary: DataFrame, stage: str = BANK_PROCESSING_STAGE, spec: FunnelSpec = DEFAULT_SPEC
+    summary: DataFrame,
+    stage: str = BANK_PROCESSING_STAGE,
+    spec: FunnelSpec = DEFAULT_SPEC,
+    bank_column: str = "payer_bank_name",
 ) -> DataFrame:
-    """At one stage, failed rows over all rows per payer bank name, lowest
-    rate first. Banks of equal name form one group."""
+    """At one stage, failed rows over all rows per bank name (the payer's,
+    or the payee's with ``bank_column='payee_bank_name'``), lowest rate
+    first. Banks of equal name form one group."""
     return failure_rate(
-        summary, ["payer_bank_name"], spec,
+        summary, [bank_column], spec,
         where=F.col(spec.stage_col) == F.lit(stage), distinct=False,
-    ).orderBy(_rate().asc(), F.col("payer_bank_name").asc())
+    ).orderBy(_rate().asc(), F.col(bank_column).asc())
 
 
 def worst_banks_at_stage(

@@ -23,7 +23,7 @@ from paylens.plans import cleaning_job
 from paylens.session import fresh_folder
 from paylens.sources.catalog import create_database
 from paylens.sources.tables import read_table, read_tables
-from paylens.spec import BANK_PROCESSING_STAGE, SOURCE_TABLES
+from paylens.spec import BANK_PROCESSING_STAGE, BENEFICIARY_CREDIT_STAGE, SOURCE_TABLES
 
 SUMMARY_TABLES = (
     "transactions", "stage_events", "banks", "devices", "funnel_stages", "error_codes",
@@ -260,6 +260,14 @@ def stage_failure_by_bank(spark: SparkSession, data_dir: str) -> DataFrame:
     return segments.stage_failure_by_bank(summary_of(spark, data_dir), BANK_PROCESSING_STAGE)
 
 
+def stage_failure_by_payee_bank(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Failure rate per payee bank where the payee's bank credits the money,
+    the receiving-side mirror of :func:`stage_failure_by_bank`."""
+    return segments.stage_failure_by_bank(
+        summary_of(spark, data_dir), BENEFICIARY_CREDIT_STAGE, bank_column="payee_bank_name"
+    )
+
+
 def worst_banks_at_stage(spark: SparkSession, data_dir: str) -> DataFrame:
     return segments.worst_banks_at_stage(summary_of(spark, data_dir), BANK_PROCESSING_STAGE, 5)
 

@@ -51,6 +51,8 @@ SECTOR_FOR_UNMAPPED = "Error Mapping and Data Quality"
 
 # Stage whose failures measure issuing-bank reliability.
 BANK_PROCESSING_STAGE = "STG5"
+# Stage whose failures measure receiving-bank reliability.
+BENEFICIARY_CREDIT_STAGE = "STG6"
 
 # Maximum text length of each summary column, by column name.
 SUMMARY_TEXT_LIMITS = {

@@ -25,7 +25,7 @@ ORDERED = {
     "error_reason_counts", "failure_category_share", "top_failure_reasons", "failure_by_os",
     "failure_by_network", "failure_by_tier", "failure_by_payee_tier", "daily_failure_trend",
     "stage_failure_by_bank", "worst_banks_at_stage", "unmapped_error_codes", "funnel_outcome",
-    "retry_copy_differences", "customer_failure_concentration",
+    "retry_copy_differences", "customer_failure_concentration", "stage_failure_by_payee_bank",
 }
 
 
