@@ -115,6 +115,18 @@ def stage_failure_by_bank(
     ).orderBy(_rate().asc(), F.col(bank_column).asc())
 
 
+def stage_failure_by_hour(summary: DataFrame, spec: FunnelSpec = DEFAULT_SPEC) -> DataFrame:
+    """Per funnel stage and hour of day of the payment time (0-23), distinct
+    transactions with a row at that stage and those whose row there failed,
+    to see whether switch and bank failures rise with load. Rows without a
+    time or a stage id are left out. A busy hour holding a third of all rows
+    is combined inside every map task before the shuffle."""
+    return failure_rate(
+        summary.select(spec.id_col, spec.status_col, spec.stage_col, "timestamp"),
+        [spec.stage_col, F.hour("timestamp").alias("payment_hour")], spec,
+    ).orderBy(spec.stage_col, "payment_hour")
+
+
 def worst_banks_at_stage(
     summary: DataFrame,
     stage: str = BANK_PROCESSING_STAGE,

@@ -268,6 +268,11 @@ def stage_failure_by_payee_bank(spark: SparkSession, data_dir: str) -> DataFrame
     )
 
 
+def stage_failure_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Failure rate per funnel stage by hour of day of the payment."""
+    return segments.stage_failure_by_hour(summary_of(spark, data_dir))
+
+
 def worst_banks_at_stage(spark: SparkSession, data_dir: str) -> DataFrame:
     return segments.worst_banks_at_stage(summary_of(spark, data_dir), BANK_PROCESSING_STAGE, 5)
 
