@@ -107,6 +107,36 @@ def test_failure_rate_counts_transactions_not_rows(spark):
     assert rates == {"Android": (2, 1, 50.0)}
 
 
+def test_stage_failure_by_hour_matches_brute_force(spark):
+    # A repeated failed row, a row without a stage and a payment without a
+    # time sit beside ordinary ones.
+    times = {"A": "2024-03-01 09:15:00", "B": "2024-03-01 09:59:59", "C": "2024-03-02 10:00:00",
+             "D": None, "E": "2024-03-01 10:30:00", "F": "2024-03-01 09:00:00"}
+    rows = (stages("A", 7) + stages("B", 4, failed_at=4) + stages("C", 2, failed_at=2)
+            + stages("D", 1, failed_at=1) + stages("E", 2, failed_at=2) + stages("E", 2, failed_at=2)
+            + [("F", None, "FAILED", None, None, None, "iOS", "Bank A")])
+    when = spark.createDataFrame(list(times.items()), "transaction_id string, ts string")
+    summary = summary_rows(spark, rows).join(when, "transaction_id").select(
+        "*", F.col("ts").cast("timestamp_ntz").alias("timestamp"))
+    got = {(r.stage_id, r.payment_hour): (r.total, r.failed, r.failure_pct)
+           for r in segments.stage_failure_by_hour(summary).collect()}
+
+    seen, failed = {}, {}
+    for tid, stage, status, *_ in rows:
+        if stage is None or times[tid] is None:
+            continue
+        key = (stage, int(times[tid][11:13]))
+        seen.setdefault(key, set()).add(tid)
+        if status == "FAILED":
+            failed.setdefault(key, set()).add(tid)
+    want = {}
+    for key, tids in seen.items():
+        f = len(failed.get(key, ()))
+        want[key] = (len(tids), f, math.floor(10000 * f / len(tids) + 0.5) / 100)
+    assert got == want
+    assert got[("STG2", 10)] == (2, 2, 100.0) and got[("STG4", 9)] == (2, 1, 50.0)
+
+
 def test_funnel_sequence_issues(spark):
     rows = [
         ("G", "STG1", "SUCCESS", None, None, None, None, None),
