@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -44,10 +46,12 @@ def checkpoint_root(spark: SparkSession) -> str:
 
     Jobs that cut lineage or stage tables write below this folder, which must
     be visible to every executor. It is read from ``spark.checkpoint.dir``
-    (or the context's checkpoint directory) and never invented here.
+    or the context's checkpoint directory. Only a session without executors of
+    its own (master ``local``) falls back to a new temporary folder.
     """
-    path = spark.conf.get("spark.checkpoint.dir", None)
-    if not path:
+    path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if not path and re.fullmatch(r"local(\[[^\]]*\])?", spark.sparkContext.master):
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="paylens-"))
         path = spark.sparkContext.getCheckpointDir()
     if not path:
         raise RuntimeError(
