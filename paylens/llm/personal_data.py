@@ -25,7 +25,7 @@ PATTERNS = {
 # What may be personal data beyond the exact forms: runs of digits in groups, spelt-out addresses,
 # account numbers and long keys.
 _CANDIDATE = (
-    r"(?<![A-Za-z0-9])(?:[A-Za-z0-9._%+-]{1,64} ?(?:\(at\)|\[at\]) ?[A-Za-z0-9-]{1,63} ?(?:\.|\(dot\)|\[dot\]) ?[A-Za-z]{2,24}"
+    r"(?<![A-Za-z0-9])(?:[A-Za-z0-9][A-Za-z0-9._%+-]*+ ?(?:\(at\)|\[at\]) ?[A-Za-z0-9-]{1,63} ?(?:\.|\(dot\)|\[dot\]) ?[A-Za-z]{2,24}"
     r"|[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){3,7}|[0-9a-fA-F]{32,64}"
     r"|\(?[0-9]{2,4}\)?[ .-][0-9]{2,4}[ .-][0-9]{2,6})(?![A-Za-z0-9])")
 CONTEXT = 24
@@ -140,44 +140,44 @@ def estimate_reliability(patterns: list, rounds: int = EM_ROUNDS) -> dict[tuple,
     return dict(zip(votes, chance))
 
 
-def classified_spans(texts: DataFrame) -> DataFrame:
-    """row, more: further spans per row of texts (row, text, exact) that the
-    trained classifier takes for personal data.
+def _candidates(text: str) -> Column:
+    """Loose matches with the text before each, for texts that hold any."""
+    spans = F.transform(match_spans(text, _CANDIDATE), lambda s: F.struct(
+        s["start"].alias("start"), s["end"].alias("end"), s["match"].alias("match"), F.substring(
+            F.col(text), F.greatest(s["start"] - CONTEXT, F.lit(0)) + 1, F.least(s["start"], F.lit(CONTEXT))
+        ).alias("before")))
+    return F.when(F.col("_digits") | F.col(text).contains("at)") | F.col(text).contains("at]"), spans)
 
-    Candidates are loose matches outside the exact spans. Their votes are counted
-    by pattern, 3^4 at most, which is all that leaves the cluster. The classifier
-    is naive Bayes over a candidate's shape and the word before it, with the
-    joint verdict as its soft labels."""
-    found = (
-        texts.where(F.col("text").rlike(_CANDIDATE))
-        .select("row", "exact", "text", F.explode(match_spans("text", _CANDIDATE)).alias("span"))
+
+def classified_spans(found: DataFrame) -> DataFrame:
+    """row, more: further spans per row that the trained classifier takes for
+    personal data; found has row, exact and candidates.
+
+    Candidates inside exact spans are left out. The votes on the others are
+    counted by pattern, 3^4 at most, which is all that leaves the cluster. The
+    classifier is naive Bayes over a candidate's shape, its length and the word
+    before it, with the labelers' joint verdict as its soft labels."""
+    open_spans = (
+        found.select("row", "exact", F.explode("candidates").alias("span"))
         .where(~F.exists("exact", lambda e: (e["start"] < F.col("span.end")) & (F.col("span.start") < e["end"])))
-        .select("row", "span.*", F.expr(
-            f"substring(text, greatest(span.start - {CONTEXT}, 0) + 1, least(span.start, {CONTEXT}))").alias("before")))
-    voted = keep(_votes(found), "votes")
+        .select("row", "span.*"))
+    voted = keep(_votes(open_spans), "votes")
     chance = estimate_reliability(voted.groupBy(*LABELERS).count().collect())
-    if not chance:
-        return voted.select("row", F.array().cast("array<struct<start:int,rank:int,end:int,kind:string>>").alias("more"))
-    verdict = F.lit(0.0)
-    for vote, q in chance.items():
-        same = F.lit(True)
-        for name, v in zip(LABELERS, vote):
-            same = same & (F.col(name) == v)
-        verdict = F.when(same, q).otherwise(verdict)
+    verdicts = F.create_map(*(F.lit(x) for vote, q in chance.items() for x in (",".join(map(str, vote)), q)))
     shape = F.regexp_replace(F.regexp_replace("match", "[A-Za-z]+", "a"), "[0-9]+", "9")
     cues = F.array(
         F.concat(F.lit("shape "), shape), F.concat(F.lit("size "), F.length("match").cast("string")),
         F.concat(F.lit("word "), F.lower(F.regexp_extract("before", r"([A-Za-z]+)[^A-Za-z]*$", 1))))
-    featured = voted.withColumn("verdict", verdict).withColumn("cues", cues).withColumn(
-        "candidate", F.struct("row", "start", "end"))
-    total = featured.agg(F.sum("verdict").alias("yes"), F.sum(1 - F.col("verdict")).alias("no")).first()
-    cue = featured.select("candidate", "verdict", F.explode("cues").alias("cue"))
-    weights = keep(cue.groupBy("cue").agg(F.log(
-        (F.sum("verdict") + 0.5) / (total["yes"] + 1) / ((F.sum(1 - F.col("verdict")) + 0.5) / (total["no"] + 1))
-    ).alias("weight")), "weights")
-    base = math.log((total["yes"] + 1) / (total["no"] + 1))
+    verdict = verdicts[F.concat_ws(",", *(F.col(x).cast("string") for x in LABELERS))] if chance else F.lit(0.0)
+    cue = keep(voted.select(
+        F.struct("row", "start", "end").alias("candidate"), verdict.alias("verdict"), F.explode(cues).alias("cue")), "cues")
+    total = cue.agg((F.sum("verdict") / 3).alias("yes"), (F.sum(1 - F.col("verdict")) / 3).alias("no")).first()
+    yes, no = (total["yes"] or 0.0) + 1, (total["no"] or 0.0) + 1
+    weights = cue.groupBy("cue").agg(F.log(
+        (F.sum("verdict") + 0.5) / yes / ((F.sum(1 - F.col("verdict")) + 0.5) / no)).alias("weight"))
     return (
-        cue.join(weights, "cue").groupBy("candidate").agg((F.sum("weight") + base).alias("odds"))
+        cue.join(keep(weights, "weights"), "cue").groupBy("candidate")
+        .agg((F.sum("weight") + math.log(yes / no)).alias("odds"))
         .where(F.col("odds") >= math.log(MIN_PROBABILITY / (1 - MIN_PROBABILITY)))
         .groupBy("candidate.row").agg(F.collect_set(F.struct(
             F.col("candidate.start").alias("start"), F.lit(len(KINDS)).alias("rank"),
@@ -191,11 +191,12 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     exact holds emails, network addresses, card and phone numbers of fixed form;
     spans has these and what the classifier adds, of kind other. A missing or
     empty text has none. Repeated rows get equal spans."""
-    text = F.coalesce("text", F.lit(""))
-    rows = docs.select("doc_id", text.alias("text")).withColumn("_digits", F.col("text").rlike("[0-9]"))
-    exact = rows.select("doc_id", F.xxhash64("doc_id", "text").alias("row"), exact_spans().alias("exact"), F.when(
-        F.col("_digits") | F.col("text").contains("at"), F.col("text")).alias("text"))
-    more = keep(classified_spans(exact), "spans").groupBy("row").agg(F.first("more").alias("more"))
-    return exact.drop("text").join(more, "row", "left").select(
+    rows = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).withColumn(
+        "_digits", F.col("text").rlike("[0-9]"))
+    found = keep(rows.select(
+        "doc_id", F.xxhash64("doc_id", "text").alias("row"), exact_spans().alias("exact"),
+        _candidates("text").alias("candidates")), "personal")
+    more = classified_spans(found.dropDuplicates(["row"]))
+    return found.drop("candidates").join(more, "row", "left").select(
         "doc_id", "exact", F.when(F.col("more").isNull(), F.col("exact")).otherwise(
             F.sort_array(F.concat("exact", "more"))).alias("spans"))
