@@ -112,9 +112,9 @@ def min_hashes(shingles: np.ndarray, begins: np.ndarray, functions: int) -> np.n
     filled = np.flatnonzero(np.diff(begins))
     out = np.zeros((len(begins) - 1, functions), dtype=np.int32)
     if len(filled):
-        base = shingles ^ (shingles >> U(29))
+        base = ((shingles ^ (shingles << U(17))) >> U(32)).astype(np.uint32)
         for k in range(functions):
-            factor = U((2 * k + 1) * 0xC2B2AE3D27D4EB4F % 2**64)
-            least = np.minimum.reduceat(base * factor + U(k), begins[filled])
-            out[filled, k] = (mix(least) & U(0x7FFFFFFF)).astype(np.int32)
+            factor = np.uint32((2 * k + 1) * 0x9E3779B1 % 2**32)
+            least = np.minimum.reduceat(base * factor + np.uint32(k * 0x85EBCA6B % 2**32), begins[filled])
+            out[filled, k] = (least & np.uint32(0x7FFFFFFF)).astype(np.int32)
     return out

@@ -20,7 +20,8 @@ TREES = 6
 BRANCHES = 2
 SKETCH = 32
 SMALL_NODE = 48
-MAX_DEPTH = 10
+CHILDREN, TOKENS = 6, 4
+MAX_DEPTH = 5
 
 
 def sketches(docs: DataFrame, words: int = WORDS) -> DataFrame:
@@ -74,6 +75,19 @@ def _agreeing(x: str, y: str) -> Column:
 _PLAUSIBLE = 12
 
 
+def _low_bits(sketch: str) -> Column:
+    """The two lowest bits of each of 32 min-hashes in one integer."""
+    return F.aggregate(sketch, F.lit(0).cast("long"), lambda bits, x: F.shiftleft(bits, 2).bitwiseOR(x.bitwiseAND(3)))
+
+
+def _maybe_similar(x: str, y: str) -> Column:
+    """A quick first test on low bits: half of the min-hashes must agree in
+    them, which as rarely fails for a pair at three quarters."""
+    unlike = F.col(x).bitwiseXOR(F.col(y))
+    unlike = unlike.bitwiseOR(F.shiftrightunsigned(unlike, 1)).bitwiseAND(F.lit(0x5555555555555555))
+    return F.bit_count(unlike) <= SKETCH // 2
+
+
 def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs (a, b) whose full sets are similar enough."""
     one = sets.select(F.col("node").alias("a"), F.col("shingles").alias("first"))
@@ -90,44 +104,28 @@ def similar_sets(docs: DataFrame, classes: DataFrame, percent: int = PERCENT) ->
     """node, component over the distinct sets `classes` (node, doc_id, text_key,
     sketch), or None if no two are linked.
 
-    Each of TREES independent trees branches its documents by BRANCHES min-hashes
-    a level, chosen by the path taken so far, so documents stay together where
-    they share the smallest token. At three quarters two branches a level keep a
-    pair together in a tree with a chance of 8/9 at any depth; six trees miss it
-    twice in a million. In every node the documents are first held against the
-    node's smallest one. A node with at most SMALL_NODE documents outside its
-    largest component is then finished by comparing those with all others from
-    other components; larger ones branch again. Links within a component are not
-    looked for, as they change nothing."""
+    Each of TREES independent trees first branches its documents by BRANCHES
+    min-hashes, so documents stay together where they share the smallest token.
+    In every node they are held against its centre, which joins most groups of
+    copies at once. A node with at most SMALL_NODE documents
+    outside its largest component is finished by comparing those with all others
+    from other components; links within a component change nothing. Larger nodes
+    branch again into CHILDREN nodes by TOKENS min-hashes each, chosen by the path
+    so far: of a pair at three quarters 5 of 6 trees keep it together at any
+    depth, all trees miss it six times in a million, and pairs that share little
+    part soon. What is left at MAX_DEPTH is compared whatever its size."""
     node_sketches = classes.select("node", "sketch")
     level = classes.select("node", F.posexplode(F.slice("sketch", 1, TREES * BRANCHES))).select(
         F.xxhash64("pos", "col").alias("path"), "node")
-    links = sets = components = None
+    members = _shared(level)
+    used = members.select("node").distinct().join(classes.drop("sketch"), "node")
+    sets = keep(shingle_sets(docs, used), "sets")
+    links = keep(_confirmed(keep(_stars(members, node_sketches), "pairs"), sets, percent), "links")
+    components = keep(connected_components(links), "components")
+    labelled = members.join(components, "node", "left").select(
+        "path", "node", F.coalesce("component", "node").alias("component"))
     for depth in range(1, MAX_DEPTH + 1):
-        members = keep(level, "paths")
-        shared = keep(members.groupBy("path").agg(F.count("*").alias("n"), F.min("node").alias("pivot"))
-                      .where("n > 1").drop("n"), "nodes")
-        members = keep(members.join(shared, "path"), "members")
-        if sets is None:
-            used = members.select("node").distinct().join(classes.drop("sketch"), "node")
-            sets = keep(shingle_sets(docs, used), "sets")
-        stars = keep(members.where("node <> pivot").select(F.col("pivot").alias("a"), F.col("node").alias("b"))
-                     .distinct(), "stars")
-        agreeing = _agreeing("one", "two")
-        likely = (
-            stars.join(node_sketches.select(F.col("node").alias("b"), F.col("sketch").alias("two")), "b")
-            .join(node_sketches.select(F.col("node").alias("a"), F.col("sketch").alias("one")), "a")
-            .select("a", "b", agreeing.alias("same")).where(F.col("same") >= _PLAUSIBLE))
-        # one link per document: the smallest pivot among the clearly similar, or else the most similar
-        clear = F.col("same") >= SKETCH * 0.85
-        best = likely.groupBy("b").agg(F.min(F.struct(
-            (~clear).alias("unclear"), F.when(~clear, -F.col("same")).alias("rank"), "a")).alias("best"))
-        found = _confirmed(keep(best.select("best.a", "b"), "pairs"), sets, percent)
-        links = keep(found if links is None else links.unionByName(found), "links")
-        components = keep(connected_components(links), "components")
-        labelled = keep(
-            members.join(components, "node", "left")
-            .select("path", "node", F.coalesce("component", "node").alias("component")), "labelled")
+        labelled = keep(labelled, "labelled")
         largest = keep(
             labelled.groupBy("path", "component").count().groupBy("path")
             .agg(F.sum("count").alias("n"), F.max(F.struct("count", "component")).alias("top"))
@@ -135,25 +133,60 @@ def similar_sets(docs: DataFrame, classes: DataFrame, percent: int = PERCENT) ->
             .where("others > 0"), "mixed")
         mixed = keep(labelled.join(largest, "path").join(node_sketches, "node"), "compared")
         small = mixed if depth == MAX_DEPTH else mixed.where(F.col("others") <= SMALL_NODE)
-        outside = small.where("component <> main").select(
-            "path", F.col("node").alias("a"), F.col("component").alias("own"), F.col("sketch").alias("one"))
-        everyone = small.select(
-            "path", F.col("node").alias("b"), "component", "main", F.col("sketch").alias("two"))
-        pairs = outside.join(
-            everyone, (outside.path == everyone.path) & (F.col("own") != F.col("component"))
-            & ((F.col("component") == F.col("main")) | (F.col("a") < F.col("b")))
-            & (agreeing >= _PLAUSIBLE)).select("a", "b").distinct()
-        links = keep(links.unionByName(_confirmed(keep(pairs, "pairs"), sets, percent)), "links")
+        links = links.unionByName(
+            keep(_confirmed(keep(_across(small), "pairs"), sets, percent), "links"))
         large = mixed.where(F.col("others") > SMALL_NODE)
         if depth == MAX_DEPTH or large.isEmpty():
             break
-        branch = F.explode(F.array(*(F.lit(k) for k in range(BRANCHES))))
-        level = large.select("path", "node", "sketch", branch.alias("branch")).select(
-            F.xxhash64("path", "branch", F.get("sketch", F.pmod(
-                F.xxhash64("path", "branch"), F.lit(SKETCH)).cast("int"))).alias("path"), "node")
+        branches = large.select("path", "node", "component", "sketch", F.explode(
+            F.array(*(F.lit(k) for k in range(CHILDREN)))).alias("child"))
+        tokens = [F.get("sketch", F.pmod(F.xxhash64("path", "child", F.lit(k)), F.lit(SKETCH)).cast("int"))
+                  for k in range(TOKENS)]
+        labelled = _shared(branches.select(
+            F.xxhash64("path", "child", *tokens).alias("path"), "node", "component")).drop("n")
     return None if links.isEmpty() else connected_components(links)
 
 
+def _shared(members: DataFrame) -> DataFrame:
+    """The members of nodes with more than one, and n, each node's size."""
+    members = keep(members, "paths")
+    nodes = keep(members.groupBy("path").agg(F.count("*").alias("n")).where("n > 1"), "nodes")
+    return keep(members.join(nodes, "path"), "members")
+
+
+def _stars(members: DataFrame, sketches: DataFrame) -> DataFrame:
+    """One pair (a, b) per document b that is likely similar to the centre a of one
+    of its nodes: the smallest a among the clearly similar, or else the most
+    similar. A node's centre is the document that shares nodes with most others,
+    which in a group of edited copies is close to what they were made from."""
+    company = keep(members.groupBy("node").agg(F.sum("n").alias("company")), "company")
+    centres = keep(members.join(company, "node").groupBy("path").agg(
+        F.max(F.struct("company", "node")).alias("centre")), "centres")
+    stars = keep(members.join(centres, "path").where("node <> centre.node").select(
+        F.col("centre.node").alias("a"), F.col("node").alias("b")).distinct(), "stars")
+    likely = (
+        stars.join(sketches.select(F.col("node").alias("b"), F.col("sketch").alias("two")), "b")
+        .join(sketches.select(F.col("node").alias("a"), F.col("sketch").alias("one")), "a")
+        .select("a", "b", _agreeing("one", "two").alias("same")).where(F.col("same") >= _PLAUSIBLE))
+    clear = F.col("same") >= SKETCH * 0.85
+    return likely.groupBy("b").agg(F.min(F.struct(
+        (~clear).alias("unclear"), F.when(~clear, -F.col("same")).alias("rank"), "a")).alias("best")
+    ).select("best.a", "b")
+
+
+def _across(nodes: DataFrame) -> DataFrame:
+    """Likely similar pairs of one node's documents from different components,
+    one of them outside the largest."""
+    nodes = nodes.withColumn("bits", _low_bits("sketch"))
+    outside = nodes.where("component <> main").select(
+        "path", F.col("bits").alias("low"), F.col("node").alias("a"), F.col("component").alias("own"), F.col("sketch").alias("one"))
+    everyone = nodes.select("path", "bits", F.col("node").alias("b"), "component", "main", F.col("sketch").alias("two"))
+    return outside.join(
+        everyone, (outside.path == everyone.path) & (F.col("own") != F.col("component"))
+        & ((F.col("component") == F.col("main")) | (F.col("a") < F.col("b")))
+        & _maybe_similar("low", "bits") & (_agreeing("one", "two") >= _PLAUSIBLE)).select("a", "b").distinct()
+
+
 def near_duplicates(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     """One row per document: doc_id, n_shingles, component_id and kept.
 
