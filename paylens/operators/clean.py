@@ -233,15 +233,12 @@ def write_quarantine(transactions: DataFrame, location: str) -> DataFrame:
     ``clean_transactions``. Returns the quarantine table.
     """
     labelled_path = f"{location}/labelled"
-    (
-        label_transactions(transactions)
-        .withColumn("outcome", F.when(F.col("reject_reason").isNull(), F.lit("accepted"))
-                    .otherwise(F.lit("quarantined")))
-        .write.mode("overwrite")
-        .partitionBy("outcome")
-        .parquet(labelled_path)
-    )
-    stored = transactions.sparkSession.read.parquet(labelled_path)
+    labelled = label_transactions(transactions).withColumn(
+        "outcome", F.when(F.col("reject_reason").isNull(), F.lit("accepted"))
+        .otherwise(F.lit("quarantined")))
+    labelled.write.mode("overwrite").partitionBy("outcome").parquet(labelled_path)
+    # The schema is given because a folder without records has none.
+    stored = transactions.sparkSession.read.schema(labelled.schema).parquet(labelled_path)
     accepted = stored.where(F.col("outcome") == "accepted").drop("outcome", "reject_reason")
     type_transactions(accepted, _dtype(transactions, "timestamp")).write.mode(
         "overwrite"

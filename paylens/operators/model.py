@@ -20,6 +20,8 @@ partitioned on transaction_id for the per-transaction reports.
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -35,27 +37,31 @@ from paylens.operators.joins import (
 from paylens.sources.tables import PaymentTables
 from paylens.spec import SUMMARY_COLUMNS
 
+# What a summary row can tell beyond its payment and event, and the lookup behind it.
+LOOKUP_OF = {"device": "devices", "payer_bank": "banks", "payee_bank": "banks",
+             "stage": "funnel_stages", "error": "error_codes"}
+ATTRIBUTES = tuple(LOOKUP_OF)
+
 
 def enrich_transactions(
     transactions: DataFrame,
     devices: DataFrame,
     banks: DataFrame,
     small: dict[str, bool] | None = None,
+    attributes: Collection[str] = ATTRIBUTES,
 ) -> DataFrame:
-    """Attach device and payer/payee bank attributes to clean transactions."""
+    """Attach device and payer/payee bank attributes to clean transactions,
+    those named in ``attributes``."""
     small = small or small_lookups({"devices": devices, "banks": banks})
-    out = enrich(
-        transactions, devices, "device_id", "device_id",
-        {"os": "os", "network_type": "network_type"}, small["devices"],
-    )
-    out = enrich(
-        out, banks, "payer_bank_id", "bank_id",
-        {"bank_name": "payer_bank_name", "bank_tier": "payer_bank_tier"}, small["banks"],
-    )
-    out = enrich(
-        out, banks, "payee_bank_id", "bank_id",
-        {"bank_name": "payee_bank_name", "bank_tier": "payee_bank_tier"}, small["banks"],
-    )
+    out = transactions
+    if "device" in attributes:
+        out = enrich(out, devices, "device_id", "device_id",
+                     {"os": "os", "network_type": "network_type"}, small["devices"])
+    for side in ("payer", "payee"):
+        if f"{side}_bank" in attributes:
+            out = enrich(out, banks, f"{side}_bank_id", "bank_id",
+                         {"bank_name": f"{side}_bank_name", "bank_tier": f"{side}_bank_tier"},
+                         small["banks"])
     return out
 
 
@@ -70,51 +76,67 @@ def join_summary(
     event_rows: int | None = None,
     hot_rows: int = DEFAULT_HOT_ROWS,
     largest_event_key_rows: int | None = None,
+    attributes: Collection[str] = ATTRIBUTES,
+    distinct_events: bool = False,
 ) -> DataFrame:
     """Join already cleaned tables into the 21-column summary.
 
     ``event_rows`` is the number of event rows and ``largest_event_key_rows``
     the events of the busiest payment; when either is not given both are
     measured in the same job as the lookup sizes. They decide, before
-    planning, whether any payment is hot enough for the broadcast path."""
+    planning, whether any payment is hot enough for the broadcast path.
+
+    Only the lookups behind ``attributes`` are read and joined. Reports that
+    count transactions set ``distinct_events``: equal events of a payment are
+    then combined before they meet it, so a payment with any number of events
+    is a few rows in the join and nothing is measured."""
     lookups = {"devices": devices, "banks": clean_bank_rows, "funnel_stages": funnel_stages,
                "error_codes": error_codes}
-    profile = event_rows is None or largest_event_key_rows is None
+    used = {LOOKUP_OF[a] for a in attributes}
+    lookups = {name: df for name, df in lookups.items() if name in used}
+    profile = not distinct_events and (event_rows is None or largest_event_key_rows is None)
     # One job sizes the lookups (capped) and profiles the events per payment.
     sizes = table_sizes(lookups, max_broadcast_rows, None,
                         {"events": (clean_events, "transaction_id")} if profile else None)
     small = small_lookups(lookups, max_broadcast_rows, sizes)
     if profile:
         event_rows, largest_event_key_rows = sizes["events"], sizes["events.largest_key"]
-    txns = enrich_transactions(clean_txns, devices, clean_bank_rows, small)
+    txns = enrich_transactions(clean_txns, devices, clean_bank_rows, small or {"": True}, attributes)
     events = clean_events.select("transaction_id", "stage_id", "stage_status", "error_code")
     # Events of one payment may be a large share of all events (a monitoring
     # payment runs through the funnel around the clock); those keys are
     # joined by broadcast so no task receives them whole.
-    joined = skew_split_join(events, txns, "transaction_id", "inner", event_rows, hot_rows,
-                             largest_key_rows=largest_event_key_rows)
-    joined = enrich(
-        joined, funnel_stages, "stage_id", "stage_id", {"stage_name": "stage_name"},
-        small["funnel_stages"],
-    )
-    joined = enrich(
-        joined, error_codes, "error_code", "error_code",
-        {"error_description": "error_description", "error_category": "error_category"},
-        small["error_codes"],
-    )
-    return joined.select(
-        *SUMMARY_COLUMNS[:4],
-        F.col("txn_type").alias("transaction_type"),
-        *SUMMARY_COLUMNS[5:],
-    )
+    if distinct_events:
+        if "error" not in attributes:
+            events = events.drop("error_code")
+        joined = events.distinct().join(txns, "transaction_id")
+    else:
+        joined = skew_split_join(events, txns, "transaction_id", "inner", event_rows, hot_rows,
+                                 largest_key_rows=largest_event_key_rows)
+    if "stage" in attributes:
+        joined = enrich(
+            joined, funnel_stages, "stage_id", "stage_id", {"stage_name": "stage_name"},
+            small["funnel_stages"],
+        )
+    if "error" in attributes:
+        joined = enrich(
+            joined, error_codes, "error_code", "error_code",
+            {"error_description": "error_description", "error_category": "error_category"},
+            small["error_codes"],
+        )
+    joined = joined.withColumnRenamed("txn_type", "transaction_type")
+    return joined.select(*[c for c in SUMMARY_COLUMNS if c in joined.columns])
 
 
 def build_summary(
     tables: PaymentTables,
     max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
     hot_rows: int = DEFAULT_HOT_ROWS,
+    attributes: Collection[str] = ATTRIBUTES,
+    distinct_events: bool = False,
 ) -> DataFrame:
-    """Clean the raw tables and build ``transaction_summary``."""
+    """Clean the raw tables and build ``transaction_summary``, or the part of
+    it that a report needs (see :func:`join_summary`)."""
     return join_summary(
         clean_transactions(tables.transactions),
         clean_stage_events(tables.stage_events),
@@ -125,4 +147,6 @@ def build_summary(
         max_broadcast_rows,
         None,
         hot_rows,
+        attributes=attributes,
+        distinct_events=distinct_events,
     )

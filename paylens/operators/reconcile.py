@@ -37,18 +37,17 @@ def computed_daily_bank(
     summary: DataFrame, spec: FunnelSpec = DEFAULT_SPEC, close_minutes: int | None = None
 ) -> DataFrame:
     """Distinct and failed transactions per (payment date, payer bank id);
-    the date is the business date of :func:`business_date`."""
-    rates = failure_rate(
-        summary,
-        [business_date(F.col("timestamp"), close_minutes).alias("summary_date"),
-         F.col("payer_bank_id").alias("bank_id")],
-        spec,
+    the date is the business date of :func:`business_date`. Payments without
+    a payer bank form a group of their own; those without a time are left out."""
+    dates = business_date(F.col("timestamp"), close_minutes).alias("summary_date")
+    per_txn = (
+        summary.where(F.col("timestamp").isNotNull())
+        .groupBy(dates, F.col("payer_bank_id").alias("bank_id"), spec.id_col)
+        .agg(F.max((F.col(spec.status_col) == F.lit(spec.failed_value)).cast("int")).alias("__f"))
     )
-    return rates.select(
-        "summary_date",
-        "bank_id",
-        F.col("total").alias("computed_total"),
-        F.col("failed").alias("computed_failed"),
+    return per_txn.groupBy("summary_date", "bank_id").agg(
+        F.count(F.lit(1)).alias("computed_total"),
+        F.coalesce(F.sum("__f"), F.lit(0)).cast("long").alias("computed_failed"),
     )
 
 

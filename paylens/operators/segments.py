@@ -119,11 +119,12 @@ def stage_failure_by_hour(summary: DataFrame, spec: FunnelSpec = DEFAULT_SPEC) -
     """Per funnel stage and hour of day of the payment time (0-23), distinct
     transactions with a row at that stage and those whose row there failed,
     to see whether switch and bank failures rise with load. Rows without a
-    time or a stage id are left out. A busy hour holding a third of all rows
+    time or of no funnel stage are left out. A busy hour holding a third of all rows
     is combined inside every map task before the shuffle."""
     return failure_rate(
         summary.select(spec.id_col, spec.status_col, spec.stage_col, "timestamp"),
         [spec.stage_col, F.hour("timestamp").alias("payment_hour")], spec,
+        where=F.col(spec.stage_col).isin(list(spec.stage_ids)),
     ).orderBy(spec.stage_col, "payment_hour")
 
 
@@ -171,7 +172,7 @@ def category_rate_by_os(summary: DataFrame, spec: FunnelSpec = DEFAULT_SPEC) ->
     per_txn = (
         summary.where(F.col("os").isNotNull())
         .groupBy("os", spec.id_col)
-        .agg(*[F.max((failed & (F.col("error_category") == F.lit(c))).cast("int"))
+        .agg(*[F.max(F.coalesce(failed & (F.col("error_category") == F.lit(c)), F.lit(False)).cast("int"))
                .alias(f"__c{i}") for i, c in enumerate(cats)])
     )
     agg = per_txn.groupBy("os").agg(

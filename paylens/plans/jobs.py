@@ -17,7 +17,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paylens.operators import clean, failures, funnel, model, quality, reconcile, segments
-from paylens.operators.joins import skew_split_join
 from paylens.operators.sampling import sample_rows as sample_rows_of
 from paylens.plans import cleaning_job
 from paylens.session import fresh_folder
@@ -35,6 +34,20 @@ def summary_of(spark: SparkSession, data_dir: str) -> DataFrame:
     return model.build_summary(read_tables(spark, data_dir, SUMMARY_TABLES))
 
 
+def rows_with(spark: SparkSession, data_dir: str, *attributes: str) -> DataFrame:
+    """Summary rows with only the named lookups attached, for reports that
+    count rows."""
+    return model.build_summary(
+        read_tables(spark, data_dir, SUMMARY_TABLES), attributes=attributes)
+
+
+def payments_with(spark: SparkSession, data_dir: str, *attributes: str) -> DataFrame:
+    """The same with equal rows of a payment combined, for reports that count
+    payments."""
+    return model.build_summary(
+        read_tables(spark, data_dir, SUMMARY_TABLES), attributes=attributes, distinct_events=True)
+
+
 # Cleaning and its audits ---------------------------------------------------
 
 def clean_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,7 +103,7 @@ def audit_all_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def audit_funnel_sequence(spark: SparkSession, data_dir: str) -> DataFrame:
-    return quality.funnel_sequence_issues(summary_of(spark, data_dir))
+    return quality.funnel_sequence_issues(rows_with(spark, data_dir))
 
 
 def final_status_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -146,27 +159,26 @@ def stage_stops_from_raw(spark: SparkSession, data_dir: str) -> DataFrame:
     and count transactions by the last stage reached (seven rows)."""
     tables = read_tables(spark, data_dir, ["transactions", "stage_events"])
     txn_ids = clean.clean_transactions(tables.transactions).select("transaction_id")
-    events = skew_split_join(
-        tables.stage_events.select("transaction_id", "stage_id"), txn_ids, "transaction_id",
-        "left_semi",
-    )
+    # A payment's equal events are combined first, so none is large in the join.
+    events = tables.stage_events.select("transaction_id", "stage_id").distinct().join(
+        txn_ids, "transaction_id", "left_semi")
     return funnel.stage_stop_counts(events)
 
 
 def stage_stop_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return funnel.stage_stop_counts(summary_of(spark, data_dir))
+    return funnel.stage_stop_counts(payments_with(spark, data_dir))
 
 
 def funnel_outcome(spark: SparkSession, data_dir: str) -> DataFrame:
-    return funnel.funnel_outcome(summary_of(spark, data_dir))
+    return funnel.funnel_outcome(payments_with(spark, data_dir))
 
 
 def stage_dropoff_share(spark: SparkSession, data_dir: str) -> DataFrame:
-    return funnel.stage_dropoff_share(funnel.stage_stop_counts(summary_of(spark, data_dir)))
+    return funnel.stage_dropoff_share(funnel.stage_stop_counts(payments_with(spark, data_dir)))
 
 
 def stage_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
-    return funnel.stage_conversion(summary_of(spark, data_dir))
+    return funnel.stage_conversion(payments_with(spark, data_dir))
 
 
 def last_stage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -180,117 +192,117 @@ def sample_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 # Failure causes -----------------------------------------------------------------
 
 def error_category_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return failures.error_category_counts(summary_of(spark, data_dir))
+    return failures.error_category_counts(rows_with(spark, data_dir, "error"))
 
 
 def error_reason_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return failures.error_reason_counts(summary_of(spark, data_dir))
+    return failures.error_reason_counts(rows_with(spark, data_dir, "error"))
 
 
 def failure_category_share(spark: SparkSession, data_dir: str) -> DataFrame:
-    return failures.failure_category_share(summary_of(spark, data_dir))
+    return failures.failure_category_share(rows_with(spark, data_dir, "error"))
 
 
 def top_failure_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
-    return failures.top_failure_reasons(summary_of(spark, data_dir), 4)
+    return failures.top_failure_reasons(rows_with(spark, data_dir, "error"), 4)
 
 
 def improvement_sectors(spark: SparkSession, data_dir: str) -> DataFrame:
-    return failures.improvement_sectors(summary_of(spark, data_dir))
+    return failures.improvement_sectors(rows_with(spark, data_dir, "error"))
 
 
 def failure_reasons_by_stage(spark: SparkSession, data_dir: str) -> DataFrame:
-    return failures.failure_reasons_by_stage(summary_of(spark, data_dir))
+    return failures.failure_reasons_by_stage(rows_with(spark, data_dir, "error"))
 
 
 def top_reason_by_bank(spark: SparkSession, data_dir: str) -> DataFrame:
-    return failures.top_reason_by_bank(summary_of(spark, data_dir))
+    return failures.top_reason_by_bank(rows_with(spark, data_dir, "error", "payer_bank"))
 
 
 def unmapped_error_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     return failures.unmapped_error_codes(
-        summary_of(spark, data_dir), read_table(spark, data_dir, "error_codes")
+        rows_with(spark, data_dir, "error"), read_table(spark, data_dir, "error_codes")
     )
 
 
 def customer_failure_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
-    return failures.failure_concentration(summary_of(spark, data_dir), 10)
+    return failures.failure_concentration(payments_with(spark, data_dir), 10)
 
 
 def deemed_approved_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
-    return failures.deemed_approved_exposure(summary_of(spark, data_dir))
+    return failures.deemed_approved_exposure(rows_with(spark, data_dir, "error", "payer_bank"))
 
 
 # Failure rates by segment ---------------------------------------------------------
 
 def failure_by_os(spark: SparkSession, data_dir: str) -> DataFrame:
-    return segments.failure_rate_by(summary_of(spark, data_dir), "os", order="rate_desc")
+    return segments.failure_rate_by(payments_with(spark, data_dir, "device"), "os", order="rate_desc")
 
 
 def failure_by_network(spark: SparkSession, data_dir: str) -> DataFrame:
-    return segments.failure_rate_by(summary_of(spark, data_dir), "network_type",
+    return segments.failure_rate_by(payments_with(spark, data_dir, "device"), "network_type",
                                     order="rate_desc")
 
 
 def failure_by_transaction_type(spark: SparkSession, data_dir: str) -> DataFrame:
-    return segments.failure_rate_by(summary_of(spark, data_dir), "transaction_type", order="key")
+    return segments.failure_rate_by(payments_with(spark, data_dir), "transaction_type", order="key")
 
 
 def failure_by_tier(spark: SparkSession, data_dir: str) -> DataFrame:
-    return segments.failure_rate_by(summary_of(spark, data_dir), "payer_bank_tier", order="key")
+    return segments.failure_rate_by(payments_with(spark, data_dir, "payer_bank"), "payer_bank_tier", order="key")
 
 
 def failure_by_payee_tier(spark: SparkSession, data_dir: str) -> DataFrame:
-    return segments.failure_rate_by(summary_of(spark, data_dir), "payee_bank_tier", order="key")
+    return segments.failure_rate_by(payments_with(spark, data_dir, "payee_bank"), "payee_bank_tier", order="key")
 
 
 def failure_by_os_network(spark: SparkSession, data_dir: str) -> DataFrame:
-    return segments.failure_by_os_network(summary_of(spark, data_dir))
+    return segments.failure_by_os_network(payments_with(spark, data_dir, "device"))
 
 
 def daily_failure_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    return segments.daily_failure_trend(summary_of(spark, data_dir))
+    return segments.daily_failure_trend(payments_with(spark, data_dir))
 
 
 def stage_failure_by_tier(spark: SparkSession, data_dir: str) -> DataFrame:
-    return segments.stage_failure_by_tier(summary_of(spark, data_dir), BANK_PROCESSING_STAGE)
+    return segments.stage_failure_by_tier(rows_with(spark, data_dir, "payer_bank"), BANK_PROCESSING_STAGE)
 
 
 def stage_failure_by_bank(spark: SparkSession, data_dir: str) -> DataFrame:
-    return segments.stage_failure_by_bank(summary_of(spark, data_dir), BANK_PROCESSING_STAGE)
+    return segments.stage_failure_by_bank(rows_with(spark, data_dir, "payer_bank"), BANK_PROCESSING_STAGE)
 
 
 def stage_failure_by_payee_bank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Failure rate per payee bank where the payee's bank credits the money,
     the receiving-side mirror of :func:`stage_failure_by_bank`."""
     return segments.stage_failure_by_bank(
-        summary_of(spark, data_dir), BENEFICIARY_CREDIT_STAGE, bank_column="payee_bank_name"
+        rows_with(spark, data_dir, "payee_bank"), BENEFICIARY_CREDIT_STAGE, bank_column="payee_bank_name"
     )
 
 
 def stage_failure_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """Failure rate per funnel stage by hour of day of the payment."""
-    return segments.stage_failure_by_hour(summary_of(spark, data_dir))
+    return segments.stage_failure_by_hour(payments_with(spark, data_dir))
 
 
 def worst_banks_at_stage(spark: SparkSession, data_dir: str) -> DataFrame:
-    return segments.worst_banks_at_stage(summary_of(spark, data_dir), BANK_PROCESSING_STAGE, 5)
+    return segments.worst_banks_at_stage(rows_with(spark, data_dir, "payer_bank"), BANK_PROCESSING_STAGE, 5)
 
 
 def stage_failure_matrix_by_tier(spark: SparkSession, data_dir: str) -> DataFrame:
-    return segments.stage_failure_matrix_by_tier(summary_of(spark, data_dir))
+    return segments.stage_failure_matrix_by_tier(payments_with(spark, data_dir, "payer_bank"))
 
 
 def category_rate_by_os(spark: SparkSession, data_dir: str) -> DataFrame:
-    return segments.category_rate_by_os(summary_of(spark, data_dir))
+    return segments.category_rate_by_os(payments_with(spark, data_dir, "device", "error"))
 
 
 def category_mix_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
-    return segments.category_mix_by_type(summary_of(spark, data_dir))
+    return segments.category_mix_by_type(rows_with(spark, data_dir, "error"))
 
 
 def stage_mix_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
-    return segments.stage_mix_by_type(summary_of(spark, data_dir))
+    return segments.stage_mix_by_type(rows_with(spark, data_dir))
 
 
 # The three published comparisons: dimension, the rates it compares, baseline.
@@ -320,19 +332,19 @@ def _compared_rates(summary: DataFrame) -> DataFrame:
 
 
 def segment_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
-    compared = segments.compare_segments(_compared_rates(summary_of(spark, data_dir)))
+    compared = segments.compare_segments(_compared_rates(rows_with(spark, data_dir, "device", "payer_bank")))
     return compared.select(
         "dimension", "segment", "failure_pct", "baseline_pct", "rate_ratio", "gap_pp"
     ).orderBy("dimension", "segment")
 
 
 def segment_significance(spark: SparkSession, data_dir: str) -> DataFrame:
-    compared = segments.compare_segments(_compared_rates(summary_of(spark, data_dir)))
+    compared = segments.compare_segments(_compared_rates(rows_with(spark, data_dir, "device", "payer_bank")))
     return segments.two_proportion_test(compared).orderBy("dimension", "segment")
 
 
 def approx_failure_rate_by_payer_bank(spark: SparkSession, data_dir: str) -> DataFrame:
-    return segments.approx_failure_rate(summary_of(spark, data_dir), "payer_bank_name")
+    return segments.approx_failure_rate(payments_with(spark, data_dir, "payer_bank"), "payer_bank_name")
 
 
 def approx_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -343,7 +355,7 @@ def approx_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reconcile_daily_bank(spark: SparkSession, data_dir: str) -> DataFrame:
     return reconcile.reconcile_daily_bank(
-        summary_of(spark, data_dir), read_table(spark, data_dir, "daily_bank_summary")
+        payments_with(spark, data_dir), read_table(spark, data_dir, "daily_bank_summary")
     )
 
 
@@ -352,6 +364,6 @@ def reconcile_drift_by_cutoff(spark: SparkSession, data_dir: str) -> DataFrame:
     feed's business day (closing at 23:30), so late-evening payments are
     compared on the day the report counts them."""
     return reconcile.reconcile_daily_bank(
-        summary_of(spark, data_dir), read_table(spark, data_dir, "daily_bank_summary"),
+        payments_with(spark, data_dir), read_table(spark, data_dir, "daily_bank_summary"),
         close_minutes=reconcile.FEED_DAY_CLOSE_MINUTES,
     )

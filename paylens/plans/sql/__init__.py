@@ -1,20 +1,17 @@
 """DuckDB statements stating what each query returns.
 
-The tests run these statements over the same tables in DuckDB and compare
-with the Spark results. Statements over the summary see the relations
-``clean_txn`` and ``transaction_summary`` defined by the files of those
-names; statements reading only raw tables stand alone.
+The tests run these statements in DuckDB and compare with the Spark results.
+Reports are stated over two relations, ``clean_txn`` (the cleaned payments) and
+``transaction_summary``, which the tests provide; the others stand alone on the
+raw tables.
 """
 
 from __future__ import annotations
 
+import re
 from importlib import resources
 
-_PREFIX_RELATIONS = ("clean_txn", "transaction_summary")
-
-
-def _text(name: str) -> str:
-    return resources.files(__package__).joinpath(f"{name}.sql").read_text()
+PROVIDED_RELATIONS = ("clean_txn", "transaction_summary")
 
 
 def available() -> list[str]:
@@ -27,11 +24,10 @@ def available() -> list[str]:
 
 
 def expected_sql(name: str) -> str:
-    """A complete DuckDB statement for the query ``name``."""
-    body = _text(name)
-    if name == "clean_transactions":
-        return body
-    ctes = f"clean_txn AS ({_text('clean_transactions')})"
-    if name != "transaction_summary":
-        ctes += f", transaction_summary AS ({_text('transaction_summary')})"
-    return f"WITH {ctes} SELECT * FROM ({body}) AS result"
+    """The DuckDB statement for the query ``name``."""
+    return resources.files(__package__).joinpath(f"{name}.sql").read_text()
+
+
+def stands_alone(name: str) -> bool:
+    """Whether the statement needs nothing but the raw tables."""
+    return not re.search("|".join(PROVIDED_RELATIONS), re.sub("--.*", "", expected_sql(name)))

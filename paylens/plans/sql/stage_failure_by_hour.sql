@@ -2,7 +2,7 @@
 WITH per_txn AS (
     SELECT stage_id, CAST(hour(timestamp) AS INTEGER) AS payment_hour, transaction_id,
            max(CASE WHEN stage_status = 'FAILED' THEN 1 ELSE 0 END) AS f
-    FROM transaction_summary WHERE timestamp IS NOT NULL AND stage_id IS NOT NULL GROUP BY ALL
+    FROM transaction_summary WHERE timestamp IS NOT NULL AND stage_id IN ('STG1','STG2','STG3','STG4','STG5','STG6','STG7') GROUP BY ALL
 ),
 g AS (SELECT stage_id, payment_hour, CAST(count(*) AS BIGINT) AS total, CAST(sum(f) AS BIGINT) AS failed
       FROM per_txn GROUP BY ALL)

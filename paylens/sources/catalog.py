@@ -1,12 +1,12 @@
 """Catalog tables with staged, recoverable replacement.
 
 A table is replaced by writing the new rows to a staging table, checking
-them there, and then swapping names: the target is renamed to its
-``__previous`` name, the staging table takes the target's name, and the
-previous version is dropped. Readers therefore see either the old or the
-new version, never a half-written one. The two renames are not atomic, so
-:func:`recover_publishes` repairs the state a stop can leave behind; it
-assumes a single writer per database.
+them there, and then swapping names: the staging table is renamed to its
+``__checked`` name, the target to its ``__previous`` name, the checked table
+takes the target's name, and the previous version is dropped. Readers
+therefore see either the old or the new version, never a half-written one. The
+renames are not atomic, so :func:`recover_publishes` repairs the state a stop
+can leave behind; it assumes a single writer per database.
 
 Tables are managed tables of a database created at a caller-given
 location, which on a cluster must be shared storage.
@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.observation import Observation
 
 STAGING_SUFFIX = "__staging"
+CHECKED_SUFFIX = "__checked"
 PREVIOUS_SUFFIX = "__previous"
 
 
@@ -80,11 +81,12 @@ def publish_table(
     copy. ``df`` may read the table it replaces: the staging table is fully
     written before the target is touched. ``validate`` sees the staged rows
     and raises to abort; the staging copy is then dropped and the target
-    stays as it was."""
+    stays as it was. What a stopped earlier publish left is repaired first, so
+    the last good version is never among what is dropped."""
     staging = table + STAGING_SUFFIX
+    checked = table + CHECKED_SUFFIX
     previous = table + PREVIOUS_SUFFIX
-    drop_table(spark, database, staging)
-    drop_table(spark, database, previous)
+    recover_publishes(spark, database, [table])
     rows = write_table(df, database, staging, fmt)
     if validate is not None:
         try:
@@ -92,9 +94,10 @@ def publish_table(
         except Exception:
             drop_table(spark, database, staging)
             raise
+    rename_table(spark, database, staging, checked)
     if table_exists(spark, database, table):
         rename_table(spark, database, table, previous)
-    rename_table(spark, database, staging, table)
+    rename_table(spark, database, checked, table)
     drop_table(spark, database, previous)
     return PublishResult(table, rows)
 
@@ -104,38 +107,28 @@ def recover_publishes(
 ) -> list[tuple[str, str]]:
     """Finish or undo publishes that a stop interrupted.
 
-    - Target missing, staging present: the stop came between the renames,
-      after the staged rows passed their checks, so the staging copy is
-      renamed into place (finish).
+    - Target missing, checked copy present: the stop came before the last
+      rename, so the checked copy is renamed into place (finish).
     - Target missing, only the previous version present: put it back (undo).
-    - Leftover staging or previous copies next to a present target are
-      dropped: either the swap had not started, or it had finished.
+    - Staging copies were never checked and are dropped, as are leftover
+      checked or previous copies next to a present target.
 
     Returns the actions taken as (table, action) pairs.
     """
     actions = []
     for table in tables:
-        staging = table + STAGING_SUFFIX
-        previous = table + PREVIOUS_SUFFIX
-        has_target = table_exists(spark, database, table)
-        has_staging = table_exists(spark, database, staging)
-        has_previous = table_exists(spark, database, previous)
-        if not has_target and has_staging and has_previous:
-            rename_table(spark, database, staging, table)
-            actions.append((table, "finished_from_staging"))
-        elif not has_target and has_previous:
-            rename_table(spark, database, previous, table)
-            actions.append((table, "restored_previous"))
-        elif not has_target and has_staging:
-            # A first publish that stopped before its rename.
-            rename_table(spark, database, staging, table)
-            actions.append((table, "finished_from_staging"))
-        if table_exists(spark, database, staging):
-            drop_table(spark, database, staging)
-            actions.append((table, "dropped_staging"))
-        if table_exists(spark, database, previous):
-            drop_table(spark, database, previous)
-            actions.append((table, "dropped_previous"))
+        for suffix, action in ((CHECKED_SUFFIX, "finished_from_staging"),
+                               (PREVIOUS_SUFFIX, "restored_previous")):
+            if not table_exists(spark, database, table) and table_exists(
+                    spark, database, table + suffix):
+                rename_table(spark, database, table + suffix, table)
+                actions.append((table, action))
+        for suffix, action in ((STAGING_SUFFIX, "dropped_staging"),
+                               (CHECKED_SUFFIX, "dropped_staging"),
+                               (PREVIOUS_SUFFIX, "dropped_previous")):
+            if table_exists(spark, database, table + suffix):
+                drop_table(spark, database, table + suffix)
+                actions.append((table, action))
     return actions
 
 

@@ -2,7 +2,8 @@
 
 Files are discovered with the ``binaryFile`` source (only paths are read,
 file contents are pruned), parsed by Spark's CSV reader on the executors
-(a file is split across tasks unless ``multi_line`` is needed), and
+(with ``multi_line`` off, for files without line breaks inside quotes, a
+file is split across tasks), and
 written as managed tables named after the file stem. All columns are read
 as text by header name; the missing-value tokens a spreadsheet-style
 export uses become NULL. A file that fails to load is reported and the
@@ -17,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from paylens.sources.catalog import create_database, write_table
+from paylens.sources.catalog import create_database, publish_table
 
 # Text read as a missing value, as common CSV tooling does by default: the
 # empty field and these eighteen tokens.
@@ -63,7 +64,7 @@ def list_csv_files(spark: SparkSession, folder: str) -> list[str]:
 
 
 def read_csv_text(
-    spark: SparkSession, path: str, multi_line: bool = False,
+    spark: SparkSession, path: str, multi_line: bool = True,
     tokens: tuple[str, ...] = MISSING_TOKENS,
 ) -> DataFrame:
     """One CSV file, header names, all columns text, missing tokens as NULL."""
@@ -93,18 +94,18 @@ def ingest_csv_dir(
     folder: str,
     database: str,
     location: str | None = None,
-    multi_line: bool = False,
+    multi_line: bool = True,
 ) -> DataFrame:
     """Load every CSV file of ``folder`` as ``database.<file stem>``,
     replacing existing tables; returns table_name, rows and status
-    ('ok' or 'failed') per file."""
+    ('ok' or 'failed') per file. A table whose file fails keeps its rows."""
     create_database(spark, database, location)
     report = []
     for path in list_csv_files(spark, folder):
         name = table_name_of(path)
         try:
-            rows = write_table(read_csv_text(spark, path, multi_line), database, name)
-            report.append((name, rows, "ok"))
+            result = publish_table(spark, database, name, read_csv_text(spark, path, multi_line))
+            report.append((name, result.rows, "ok"))
         except Exception:
             report.append((name, 0, "failed"))
     return spark.createDataFrame(report, INGEST_REPORT_SCHEMA)

@@ -11,6 +11,7 @@ import duckdb
 
 from paylens.plans.sql import expected_sql
 from paylens.spec import SOURCE_TABLES
+from tests import expected_tables
 
 
 def duckdb_rows(folder: str, sql: str) -> tuple[list[str], list[tuple]]:
@@ -18,6 +19,10 @@ def duckdb_rows(folder: str, sql: str) -> tuple[list[str], list[tuple]]:
     for name in SOURCE_TABLES:
         path = os.path.join(folder, f"{name}.parquet")
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
+    if "clean_txn" in sql:
+        con.register("clean_txn", expected_tables.clean_payments(folder))
+    if "transaction_summary" in sql:
+        con.register("transaction_summary", expected_tables.summary(folder))
     rel = con.execute(sql)
     cols = [d[0] for d in rel.description]
     return cols, rel.fetchall()

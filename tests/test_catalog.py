@@ -6,7 +6,9 @@ import uuid
 
 import pytest
 
+from paylens.sources import catalog
 from paylens.sources.catalog import (
+    CHECKED_SUFFIX,
     PREVIOUS_SUFFIX,
     STAGING_SUFFIX,
     create_database,
@@ -50,7 +52,7 @@ def test_recovery_finishes_or_undoes_a_stopped_swap(spark):
     db = fresh_database(spark)
     # Stop between the two renames: the staged copy is complete and checked.
     write_table(spark.range(2).selectExpr("id AS v"), db, "a" + PREVIOUS_SUFFIX)
-    write_table(spark.range(5).selectExpr("id AS v"), db, "a" + STAGING_SUFFIX)
+    write_table(spark.range(5).selectExpr("id AS v"), db, "a" + CHECKED_SUFFIX)
     # Stop after staging, before any rename: the old table stays.
     write_table(spark.range(1).selectExpr("id AS v"), db, "b")
     write_table(spark.range(7).selectExpr("id AS v"), db, "b" + STAGING_SUFFIX)
@@ -66,6 +68,57 @@ def test_recovery_finishes_or_undoes_a_stopped_swap(spark):
         assert not table_exists(spark, db, t + PREVIOUS_SUFFIX)
 
 
+@pytest.mark.parametrize("refused", [False, True])
+@pytest.mark.parametrize("step", range(4))
+def test_last_good_version_survives_a_stop_at_any_step(spark, monkeypatch, step, refused):
+    db = fresh_database(spark)
+    publish_table(spark, db, "t", spark.range(3).selectExpr("id AS v"))
+    steps = []
+
+    def stopping(change):
+        def run(*args):
+            if len(steps) == step:
+                raise KeyboardInterrupt
+            steps.append(change)
+            return change(*args)
+        return run
+
+    def refuse(df):
+        raise ValueError("refused")
+
+    with monkeypatch.context() as patch:
+        patch.setattr(catalog, "rename_table", stopping(catalog.rename_table))
+        patch.setattr(catalog, "drop_table", stopping(catalog.drop_table))
+        with pytest.raises(KeyboardInterrupt):
+            publish_table(spark, db, "t", spark.range(5).selectExpr("id AS v"))
+    if refused:
+        with pytest.raises(ValueError):
+            publish_table(spark, db, "t", spark.range(9).selectExpr("id AS v"), validate=refuse)
+        assert rows(spark, db, "t") in ([0, 1, 2], [0, 1, 2, 3, 4])
+    else:
+        publish_table(spark, db, "t", spark.range(2).selectExpr("id AS v"))
+        assert rows(spark, db, "t") == [0, 1]
+
+
+def test_unchecked_rows_are_never_published(spark):
+    db = fresh_database(spark)
+    write_table(spark.range(2).selectExpr("id AS v"), db, "t" + STAGING_SUFFIX)
+    recover_publishes(spark, db, ["t"])
+    assert not table_exists(spark, db, "t") and not table_exists(spark, db, "t" + STAGING_SUFFIX)
+
+
+def test_failed_reload_keeps_the_table_and_quoted_breaks_survive(spark, tmp_path):
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    db = f"t_{uuid.uuid4().hex[:10]}"
+    load = lambda: ingest_csv_dir(spark, str(landing), db, str(tmp_path / "db")).collect()
+    (landing / "notes.csv").write_text('a,b\n" two\nlines ",1\n')
+    assert [tuple(r) for r in load()] == [("notes", 1, "ok")]
+    (landing / "notes.csv").write_text("a,b\n1,2,3\n")  # deliberately one field too many
+    assert [tuple(r) for r in load()] == [("notes", 0, "failed")]
+    assert [tuple(r) for r in spark.table(f"{db}.notes").collect()] == [(" two\nlines ", "1")]
+
+
 def test_csv_ingest_tokens_and_quotes(spark, tmp_path):
     landing = tmp_path / "landing"
     landing.mkdir()

@@ -28,3 +28,18 @@ def test_rates_aggregate_partially(spark):
 def test_scan_reads_only_needed_columns(spark):
     plan = plan_text(jobs.audit_blank_error_codes(spark, data_dir("sf0.01")))
     assert "ReadSchema: struct<error_code:string>" in plan
+
+
+def test_reports_read_no_lookup_they_do_not_use(spark):
+    plan = plan_text(jobs.stage_stop_counts(spark, data_dir("sf0.01")))
+    assert "transactions.parquet" in plan
+    assert "devices.parquet" not in plan and "banks.parquet" not in plan
+
+
+def test_counting_payments_runs_no_job_before_the_plan(spark):
+    spark.sparkContext.setJobGroup("planning", "building a report's plan")
+    jobs.stage_stop_counts(spark, data_dir("sf0.01"))
+    found = spark.sparkContext.statusTracker().getJobIdsForGroup("planning")
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    # only the footers of the tables are read
+    assert len(found) <= 6

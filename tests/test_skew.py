@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from paylens.operators import model
 from paylens.operators.joins import hot_keys, skew_split_join, table_sizes
 from paylens.sources.tables import read_tables
+from tests import expected_tables
 from tests.conftest import data_dir
-from tests.oracle import assert_matches_sql
+from tests.oracle import normalise
 
 
 def test_split_join_equals_plain_join(spark):
@@ -31,13 +32,14 @@ def test_hot_key_bound_raises_the_threshold(spark):
     assert hot_keys(big, "k", 1000, hot_rows=1, max_hot_keys=5).count() == 0
 
 
-def test_summary_with_hot_payments_matches_expected_sql(spark):
+def test_summary_with_hot_payments(spark):
     folder = data_dir("sf0.01")
     tables = read_tables(spark, folder, ["transactions", "stage_events", "banks", "devices",
                                          "funnel_stages", "error_codes"])
     summary = model.build_summary(tables, hot_rows=5)
     # Every payment with more than 5 events takes the broadcast path.
-    assert_matches_sql(summary, folder, "transaction_summary")
+    expected = [tuple(r.values()) for r in expected_tables.summary(folder).to_pylist()]
+    assert normalise(summary.collect()) == normalise(expected)
 
 
 def test_without_hot_keys_the_join_is_a_single_plain_join(spark):
