@@ -204,7 +204,9 @@ def read_archives(spark: SparkSession, folder: str, manifest: DataFrame) -> Data
                             found, size = [], 0
                 yield table(found)
 
-    files = manifest.select("file").repartition("file")
+    # a given number of partitions, as adaptive execution would put the few bytes of names in one task
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    files = manifest.select("file").repartition(parts, "file")
     return files.mapInPandas(
         run, "page_id long, url string, record_type string, refers_to long, payload_bytes long, "
         "payload_digest string, html string")
