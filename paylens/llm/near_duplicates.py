@@ -89,15 +89,27 @@ def _maybe_similar(x: str, y: str) -> Column:
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) whose full sets are similar enough."""
+    """The rows of pairs (a, b, ...) whose full sets are similar enough."""
     one = sets.select(F.col("node").alias("a"), F.col("shingles").alias("first"))
     two = sets.select(F.col("node").alias("b"), F.col("shingles").alias("second"))
     shared = F.size(F.array_intersect("first", "second"))
     return (
         pairs.join(two, "b").join(one, "a")
-        .select("a", "b", shared.alias("shared"), (F.size("first") + F.size("second")).alias("sizes"))
+        .select(*pairs.columns, shared.alias("shared"), (F.size("first") + F.size("second")).alias("sizes"))
         .where(F.lit(100) * F.col("shared") >= F.lit(percent) * (F.col("sizes") - F.col("shared")))
-        .select("a", "b"))
+        .select(pairs.columns))
+
+
+def _merged(members: DataFrame, links: DataFrame) -> DataFrame:
+    """The members with components that links (own, other) join named alike, as
+    far as two steps along the links reach. Equal names always mean connected;
+    what stays apart here is joined by later levels or at the end."""
+    both = links.select(F.col("own").alias("x"), F.col("other").alias("y")).distinct()
+    both = both.unionByName(both.select(F.col("y").alias("x"), F.col("x").alias("y")))
+    near = both.groupBy("x").agg(F.min(F.least("x", "y")).alias("name"))
+    names = keep(both.join(near.withColumnRenamed("x", "y"), "y").groupBy("x").agg(F.min("name").alias("name")), "names")
+    return members.join(names.withColumnRenamed("x", "component"), "component", "left").withColumn(
+        "component", F.coalesce("name", "component")).drop("name")
 
 
 def similar_sets(docs: DataFrame, classes: DataFrame, percent: int = PERCENT) -> DataFrame | None:
@@ -109,7 +121,8 @@ def similar_sets(docs: DataFrame, classes: DataFrame, percent: int = PERCENT) ->
     In every node they are held against its centre, which joins most groups of
     copies at once. A node with at most SMALL_NODE documents
     outside its largest component is finished by comparing those with all others
-    from other components; links within a component change nothing. Larger nodes
+    from other components; links within a component change nothing. Each level
+    starts from the components that the links before it have joined. Larger nodes
     branch again into CHILDREN nodes by TOKENS min-hashes each, chosen by the path
     so far: of a pair at three quarters 5 of 6 trees keep it together at any
     depth, all trees miss it six times in a million, and pairs that share little
@@ -121,9 +134,9 @@ def similar_sets(docs: DataFrame, classes: DataFrame, percent: int = PERCENT) ->
     used = members.select("node").distinct().join(classes.drop("sketch"), "node")
     sets = keep(shingle_sets(docs, used), "sets")
     links = keep(_confirmed(keep(_stars(members, node_sketches), "pairs"), sets, percent), "links")
-    components = keep(connected_components(links), "components")
-    labelled = members.join(components, "node", "left").select(
-        "path", "node", F.coalesce("component", "node").alias("component"))
+    labelled = _merged(
+        members.select("path", "node", F.col("node").alias("component")),
+        links.select(F.col("a").alias("own"), F.col("b").alias("other")))
     for depth in range(1, MAX_DEPTH + 1):
         labelled = keep(labelled, "labelled")
         largest = keep(
@@ -133,12 +146,12 @@ def similar_sets(docs: DataFrame, classes: DataFrame, percent: int = PERCENT) ->
             .where("others > 0"), "mixed")
         mixed = keep(labelled.join(largest, "path").join(node_sketches, "node"), "compared")
         small = mixed if depth == MAX_DEPTH else mixed.where(F.col("others") <= SMALL_NODE)
-        links = links.unionByName(
-            keep(_confirmed(keep(_across(small), "pairs"), sets, percent), "links"))
+        found = keep(_confirmed(keep(_across(small), "pairs"), sets, percent), "links")
+        links = links.unionByName(found.select("a", "b"))
         large = mixed.where(F.col("others") > SMALL_NODE)
         if depth == MAX_DEPTH or large.isEmpty():
             break
-        branches = large.select("path", "node", "component", "sketch", F.explode(
+        branches = _merged(large, found).select("path", "node", "component", "sketch", F.explode(
             F.array(*(F.lit(k) for k in range(CHILDREN)))).alias("child"))
         tokens = [F.get("sketch", F.pmod(F.xxhash64("path", "child", F.lit(k)), F.lit(SKETCH)).cast("int"))
                   for k in range(TOKENS)]
@@ -184,7 +197,8 @@ def _across(nodes: DataFrame) -> DataFrame:
     return outside.join(
         everyone, (outside.path == everyone.path) & (F.col("own") != F.col("component"))
         & ((F.col("component") == F.col("main")) | (F.col("a") < F.col("b")))
-        & _maybe_similar("low", "bits") & (_agreeing("one", "two") >= _PLAUSIBLE)).select("a", "b").distinct()
+        & _maybe_similar("low", "bits") & (_agreeing("one", "two") >= _PLAUSIBLE)
+    ).select("a", "b", "own", F.col("component").alias("other")).distinct()
 
 
 def near_duplicates(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
