@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paylens.llm.hashing import chunks
-from paylens.llm.tables import text_rows
+from paylens.llm.tables import keep, text_rows
 
 SEQUENCE_TOKENS = 4096
 END_OF_DOCUMENT = 2
@@ -44,7 +44,7 @@ class WordTokens(dict):
         if len(self) + len(new) > _CACHED_WORDS:
             self.clear()
             new = list({w for p in pieces for w in p})
-        for word, code in zip(new, self.tokenizer.encode_batch(new, add_special_tokens=False)):
+        for word, code in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
             self[word] = np.array(code.ids, dtype="<u4").tobytes()
         return [b"".join(map(self.__getitem__, p)) for p in pieces]
 
@@ -135,7 +135,8 @@ def pack_documents(
     end token alone; repeated rows are packed once each; an empty table gives
     no rows."""
     path = tokenizer_path or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    tokens = tokenize(docs, path, end_token)
+    # written once, as range-sorting reads its input twice
+    tokens = keep(tokenize(docs, path, end_token), "tokens")
     parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ordered = tokens.repartitionByRange(parts, "curve", "doc_id").sortWithinPartitions(
         "curve", "doc_id").withColumn("part", F.spark_partition_id())
