@@ -342,10 +342,11 @@ def event_landing_lag(
     hour and a day of it (cumulative), how many later, and the largest
     delay in seconds. Events of unknown payments or unknown stages are left
     out. This sizes how long streaming state must wait for late events."""
+    # Both times carry no zone; a clock change in the session's zone must not count.
     lag = (
-        F.unix_micros(F.col("loaded_at").cast("timestamp"))
-        - F.unix_micros(F.col("timestamp").cast("timestamp"))
-    ) / F.lit(1_000_000)
+        (F.col("loaded_at").cast("timestamp_ntz") - F.col("timestamp").cast("timestamp_ntz"))
+        .cast("interval second").cast("decimal(18,6)")
+    )
     events = stage_events.select(spec.id_col, spec.stage_col, "loaded_at").where(
         F.col(spec.stage_col).isin(list(spec.stage_ids))
     )
