@@ -4,8 +4,11 @@ space-filling curve, so that a sequence holds documents that use like words."""
 from __future__ import annotations
 
 import os
+import re
+import struct
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import islice
 
 import numpy as np
 import pandas as pd
@@ -18,36 +21,65 @@ from paylens.llm.tables import keep, text_rows
 SEQUENCE_TOKENS = 4096
 END_OF_DOCUMENT = 2
 DIMENSIONS, BITS = 4, 10
-_CACHED_WORDS = 200_000
-
-
-@lru_cache(maxsize=2)
-def _tokenizer(path: str):
-    from tokenizers import Tokenizer
-
-    return Tokenizer.from_file(path)
+_CACHED_WORDS = 500_000
+# The vocabulary cuts between letters and the marks or digits after them, so texts may be cut there too.
+_WORD_ENDS = re.compile(rb"(?<=[a-z])(?=[!-@\[-`{-~])")
+_SPECIAL = re.compile(rb"<\|(?:start|end)oftext\|>")
 
 
 class WordTokens(dict):
-    """Token ids (little-endian, unsigned 32-bit) by blank-free piece of text.
+    """Token ids (little-endian, unsigned 32-bit) by word or run of marks.
 
-    The vocabulary drops white space and never joins across it, so the ids of
-    a text are those of its pieces in order; frequent words are encoded once."""
+    The vocabulary folds case, drops white space and never joins across it, so
+    the ids of a text are those of its pieces in order. The first _CACHED_WORDS
+    pieces, which include the frequent ones, are encoded once for a process; others
+    once for each batch of texts."""
 
     def __init__(self, path: str):
+        from tokenizers import Tokenizer
+
         super().__init__()
-        self.tokenizer = _tokenizer(path)
+        self.rare: dict[bytes, bytes] = {}
+        self.tokenizer = Tokenizer.from_file(path)
+
+    def _pieces(self, text: str) -> list[bytes]:
+        folded = text.encode().lower()
+        # a special token's name is one piece as it stands, capitals and all
+        if b"<|" in folded and _SPECIAL.search(folded):
+            return text.encode().split()
+        return _WORD_ENDS.sub(b" ", folded).split()
+
+    def _codes(self, pieces: list[bytes]) -> Iterator[tuple[bytes, bytes]]:
+        split, rest = self.tokenizer.model.tokenize, []
+        for piece in pieces:
+            word = piece.decode()
+            if word.isascii() and word.isalpha() and word.islower():
+                # nothing to fold or cut, so the vocabulary's merges alone decide
+                ids = [token.id for token in split(word)]
+                yield piece, struct.pack(f"<{len(ids)}I", *ids)
+            else:
+                rest.append((piece, word))
+        found = self.tokenizer.encode_batch_fast([word for _, word in rest], add_special_tokens=False)
+        for (piece, _), code in zip(rest, found):
+            yield piece, struct.pack(f"<{len(code.ids)}I", *code.ids)
 
     def encode(self, texts: list[str]) -> list[bytes]:
-        pieces = [t.replace("\n", " ").split(" ") for t in texts]
-        new = list({w for p in pieces for w in p if w not in self})
-        if len(self) + len(new) > _CACHED_WORDS:
-            self.clear()
-            new = list({w for p in pieces for w in p})
-        for word, code in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self[word] = np.array(code.ids, dtype="<u4").tobytes()
+        pieces = [self._pieces(t) for t in texts]
+        new = list(set().union(*pieces).difference(self))
+        room = max(0, _CACHED_WORDS - len(self))
+        codes = self._codes(new)
+        self.update(islice(codes, room))
+        self.rare = dict(codes)
         return [b"".join(map(self.__getitem__, p)) for p in pieces]
 
+    def __missing__(self, piece: bytes) -> bytes:
+        return self.rare[piece]
+
+
+@lru_cache(maxsize=1)
+def _word_tokens(path: str) -> WordTokens:
+    return WordTokens(path)
+
 
 def hilbert_keys(cells: np.ndarray, bits: int) -> np.ndarray:
     """Positions along the Hilbert curve of grid cells, one row per point with
@@ -95,7 +127,7 @@ def tokenize(docs: DataFrame, tokenizer_path: str, end_token: int = END_OF_DOCUM
     end = np.array([end_token], dtype="<u4").tobytes()
 
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        words = WordTokens(tokenizer_path)
+        words = _word_tokens(tokenizer_path)
         size = words.tokenizer.get_vocab_size()
         kind = "<u2" if size <= 1 << 16 else "<u4"
         directions = np.random.default_rng(7).standard_normal((size, DIMENSIONS)).astype(np.float32)

@@ -121,6 +121,23 @@ def test_personal_data(docs, rows, nothing):
     assert find_personal_data(nothing).count() == 0
 
 
+@pytest.mark.parametrize("cached", [0, 3, 1000])
+def test_word_tokens_are_those_of_whole_texts(monkeypatch, cached):
+    import os
+
+    from paylens.llm import packing
+
+    monkeypatch.setattr(packing, "_CACHED_WORDS", cached)
+    words = packing.WordTokens(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    # made up to hold everything that the vocabulary treats in its own way
+    texts = [
+        "", "  ", "a<|ENDOFTEXT|>b <|endoftext|>X,y", "don't'S, 'tab ll'Re5 A,,B..c'd''s", "\u0391\u03a3, e\u0301, =\u0338,",
+        "a\u2014 \u2014,b\u00a0c\u2003d\x85e \x1cf", "\u0130, i\u0130.", "<|startofTEXT", "abc1x abc abc"]
+    whole = [b"".join(i.to_bytes(4, "little") for i in words.tokenizer.encode(t, add_special_tokens=False).ids) for t in texts]
+    assert words.encode(texts) == whole
+    assert [words.encode([t])[0] for t in texts] == whole
+
+
 def test_packing(docs, rows, nothing):
     import os
 
