@@ -24,6 +24,10 @@ DIMENSIONS, BITS = 4, 10
 _CACHED_WORDS = 500_000
 # The vocabulary cuts between letters and the marks or digits after them, so texts may be cut there too.
 _WORD_ENDS = re.compile(rb"(?<=[a-z])(?=[!-@\[-`{-~])")
+_LAST_LATIN = "\u024f"
+# Byte-level vocabularies write bytes without a visible Latin-1 character as the characters from 256 on.
+_VISIBLE = {*range(33, 127), *range(161, 173), *range(174, 256)}
+_BYTE_SYMBOLS = {byte: 256 + i for i, byte in enumerate(b for b in range(256) if b not in _VISIBLE)}
 _SPECIAL = re.compile(rb"<\|(?:start|end)oftext\|>")
 
 
@@ -53,9 +57,9 @@ class WordTokens(dict):
         split, rest = self.tokenizer.model.tokenize, []
         for piece in pieces:
             word = piece.decode()
-            if word.isascii() and word.isalpha() and word.islower():
-                # nothing to fold or cut, so the vocabulary's merges alone decide
-                ids = [token.id for token in split(word)]
+            if word.isalpha() and word.islower() and (word.isascii() or max(word) <= _LAST_LATIN):
+                # nothing to fold or cut, so the vocabulary's merges of byte symbols alone decide
+                ids = [token.id for token in split(piece.decode("latin-1").translate(_BYTE_SYMBOLS))]
                 yield piece, struct.pack(f"<{len(ids)}I", *ids)
             else:
                 rest.append((piece, word))
