@@ -19,7 +19,8 @@ PERCENT = 75
 TREES = 6
 BRANCHES = 2
 SKETCH = 32
-SMALL_NODE = 48
+SMALL_NODE, SMALL_SHINGLES = 4096, 1 << 22
+FEW_OUTSIDE = 48
 CHILDREN, TOKENS = 6, 4
 MAX_DEPTH = 5
 
@@ -114,49 +115,58 @@ def _merged(members: DataFrame, links: DataFrame) -> DataFrame:
 
 def similar_sets(docs: DataFrame, classes: DataFrame, percent: int = PERCENT) -> DataFrame | None:
     """node, component over the distinct sets `classes` (node, doc_id, text_key,
-    sketch), or None if no two are linked.
+    n_shingles, sketch), or None if no two are linked.
 
     Each of TREES independent trees first branches its documents by BRANCHES
     min-hashes, so documents stay together where they share the smallest token.
     In every node they are held against its centre, which joins most groups of
-    copies at once. A node with at most SMALL_NODE documents
-    outside its largest component is finished by comparing those with all others
-    from other components; links within a component change nothing. Each level
+    copies at once; links within a component change nothing. A node of at most
+    SMALL_NODE documents and SMALL_SHINGLES shingles is compared exhaustively by
+    one task. Of a larger one with at most FEW_OUTSIDE documents outside its
+    largest component, those are compared with all the others. Each level
     starts from the components that the links before it have joined. Larger nodes
     branch again into CHILDREN nodes by TOKENS min-hashes each, chosen by the path
     so far: of a pair at three quarters 5 of 6 trees keep it together at any
     depth, all trees miss it six times in a million, and pairs that share little
     part soon. What is left at MAX_DEPTH is compared whatever its size."""
     node_sketches = classes.select("node", "sketch")
-    level = classes.select("node", F.posexplode(F.slice("sketch", 1, TREES * BRANCHES))).select(
-        F.xxhash64("pos", "col").alias("path"), "node")
+    level = classes.select("node", "n_shingles", F.posexplode(F.slice("sketch", 1, TREES * BRANCHES))).select(
+        F.xxhash64("pos", "col").alias("path"), "node", "n_shingles")
     members = _shared(level)
-    used = members.select("node").distinct().join(classes.drop("sketch"), "node")
+    used = members.select("node").distinct().join(classes.drop("sketch", "n_shingles"), "node")
     sets = keep(shingle_sets(docs, used), "sets")
     links = keep(_confirmed(keep(_stars(members, node_sketches), "pairs"), sets, percent), "links")
     labelled = _merged(
-        members.select("path", "node", F.col("node").alias("component")),
+        members.select("path", "node", "n_shingles", F.col("node").alias("component")),
         links.select(F.col("a").alias("own"), F.col("b").alias("other")))
     for depth in range(1, MAX_DEPTH + 1):
         labelled = keep(labelled, "labelled")
         largest = keep(
-            labelled.groupBy("path", "component").count().groupBy("path")
-            .agg(F.sum("count").alias("n"), F.max(F.struct("count", "component")).alias("top"))
-            .select("path", F.col("top.component").alias("main"), (F.col("n") - F.col("top.count")).alias("others"))
+            labelled.groupBy("path", "component").agg(F.count("*").alias("count"), F.sum("n_shingles").alias("size"))
+            .groupBy("path").agg(
+                F.sum("count").alias("n"), F.sum("size").alias("size"), F.max(F.struct("count", "component")).alias("top"))
+            .select("path", F.col("top.component").alias("main"), (F.col("n") - F.col("top.count")).alias("others"),
+                    ((F.col("n") <= SMALL_NODE) & (F.col("size") <= SMALL_SHINGLES)).alias("small"))
             .where("others > 0"), "mixed")
         mixed = keep(labelled.join(largest, "path").join(node_sketches, "node"), "compared")
-        small = mixed if depth == MAX_DEPTH else mixed.where(F.col("others") <= SMALL_NODE)
-        found = keep(_confirmed(keep(_across(small), "pairs"), sets, percent), "links")
+        found = keep(_joined_inside(mixed.where("small"), sets, percent), "links")
         links = links.unionByName(found.select("a", "b"))
-        large = mixed.where(F.col("others") > SMALL_NODE)
+        large = mixed.where("not small")
+        if large.isEmpty():
+            break
+        few = large if depth == MAX_DEPTH else large.where(F.col("others") <= FEW_OUTSIDE)
+        across = keep(_confirmed(keep(_across(few), "pairs"), sets, percent), "links")
+        links = links.unionByName(across.select("a", "b"))
+        large = large.where(F.col("others") > FEW_OUTSIDE)
         if depth == MAX_DEPTH or large.isEmpty():
             break
-        branches = _merged(large, found).select("path", "node", "component", "sketch", F.explode(
-            F.array(*(F.lit(k) for k in range(CHILDREN)))).alias("child"))
+        branches = _merged(large, found.unionByName(across)).select(
+            "path", "node", "n_shingles", "component", "sketch", F.explode(
+                F.array(*(F.lit(k) for k in range(CHILDREN)))).alias("child"))
         tokens = [F.get("sketch", F.pmod(F.xxhash64("path", "child", F.lit(k)), F.lit(SKETCH)).cast("int"))
                   for k in range(TOKENS)]
         labelled = _shared(branches.select(
-            F.xxhash64("path", "child", *tokens).alias("path"), "node", "component")).drop("n")
+            F.xxhash64("path", "child", *tokens).alias("path"), "node", "n_shingles", "component")).drop("n")
     return None if links.isEmpty() else connected_components(links)
 
 
@@ -187,6 +197,87 @@ def _stars(members: DataFrame, sketches: DataFrame) -> DataFrame:
     ).select("best.a", "b")
 
 
+def _by_node(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """One frame per node from rows sorted by path."""
+    rest = None
+    for frame in frames:
+        if rest is not None:
+            frame = pd.concat([rest, frame], ignore_index=True)
+        if len(frame):
+            begins = np.r_[0, np.flatnonzero(np.diff(frame["path"])) + 1]
+            for a, b in zip(begins, begins[1:]):
+                yield frame.iloc[a:b]
+            rest = frame.iloc[begins[-1]:]
+    if rest is not None:
+        yield rest
+
+
+def _have_partners(sketches: np.ndarray, components: np.ndarray) -> np.ndarray:
+    """Which of a node's documents are likely similar to one of another component."""
+    found = np.zeros(len(sketches), dtype=bool)
+    columns = np.ascontiguousarray(sketches.T)
+    for a in range(0, len(found), 256):
+        same = np.zeros((len(sketches[a : a + 256]), len(sketches)), dtype=np.uint8)
+        for column in columns:
+            same += column[a : a + 256, None] == column
+        found[a : a + 256] = ((same >= _PLAUSIBLE) & (components[a : a + 256, None] != components)).any(axis=1)
+    return found
+
+
+def linked_groups(sets: list[np.ndarray], percent: int) -> np.ndarray:
+    """Per set the first one that links reach from it, all compared with all:
+    the sizes of their intersections are a product of the matrix of sets and shingles."""
+    n, sizes = len(sets), np.array([len(x) for x in sets])
+    _, shingle, counts = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    repeated = counts[shingle] > 1
+    column = (np.cumsum(counts > 1) - 1)[shingle[repeated]]
+    order = np.argsort(column, kind="stable")
+    column, row = column[order], np.repeat(np.arange(n), sizes)[repeated][order]
+    shared = np.zeros((n, n), dtype=np.float32)
+    for first in range(0, int(column[-1]) + 1 if len(column) else 0, 2048):
+        a, b = np.searchsorted(column, [first, first + 2048])
+        block = np.zeros((n, min(2048, column[-1] + 1 - first)), dtype=np.float32)
+        block[row[a:b], column[a:b] - first] = 1
+        shared += block @ block.T
+    linked = np.array([100 * x.astype(np.int64) >= percent * (size + sizes - x.astype(np.int64))
+                       for x, size in zip(shared, sizes)])
+    np.fill_diagonal(linked, False)
+    group = np.arange(n)
+    seen = ~linked.any(axis=1)
+    for i in range(n):
+        reached = np.array([i]) if not seen[i] else np.zeros(0, dtype=int)
+        while len(reached):
+            seen[reached], group[reached] = True, i
+            reached = np.flatnonzero(linked[reached].any(axis=0) & ~seen)
+    return group
+
+
+def _joined_inside(nodes: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b, own, other) of documents that links within a node connect,
+    and their components, which differ. Only documents with a likely partner
+    bring their full sets."""
+
+    def partners(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for node in _by_node(frames):
+            found = _have_partners(np.stack(node["sketch"].tolist()), node["component"].to_numpy())
+            if found.any():
+                yield node.loc[found, ["path", "node", "component"]]
+
+    def connected(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for node in _by_node(frames):
+            group = linked_groups(node["shingles"].tolist(), percent)
+            names, components = node["node"].to_numpy(), node["component"].to_numpy()
+            found = components != components[group]
+            if found.any():
+                yield pd.DataFrame({
+                    "a": names[group[found]], "b": names[found], "own": components[group[found]], "other": components[found]})
+
+    likely = keep(nodes.select("path", "node", "component", "sketch").repartition("path").sortWithinPartitions(
+        "path").mapInPandas(partners, "path long, node long, component long"), "likely")
+    return likely.join(sets, "node").repartition("path").sortWithinPartitions("path").mapInPandas(
+        connected, "a long, b long, own long, other long").distinct()
+
+
 def _across(nodes: DataFrame) -> DataFrame:
     """Likely similar pairs of one node's documents from different components,
     one of them outside the largest."""
@@ -217,7 +308,7 @@ def near_duplicates(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
         rows.where("n_shingles > 0").groupBy(*name)
         .agg(F.min("doc_id").alias("least"), F.min(F.struct("doc_id", "text_key", "sketch")).alias("one"))
         .select(F.monotonically_increasing_id().alias("node"), *name, "least", "one.*"), "classes")
-    components = similar_sets(docs, classes.select("node", "doc_id", "text_key", "sketch"), percent)
+    components = similar_sets(docs, classes.select("node", "doc_id", "text_key", "n_shingles", "sketch"), percent)
     named = classes.select("node", *name, "least")
     if components is not None:
         joined = keep(named.join(components, "node", "left").withColumn(
