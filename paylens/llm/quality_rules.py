@@ -21,8 +21,9 @@ STATISTICS = {"word_length": 0.12, "symbols": 0.05, "capitals": 0.04, "marks": 0
 HALF = 0.75
 STEPS = 3
 PRIOR_ROWS = 50
-# Squared distance: five normal statistics pass it once in 10^11 documents; real ones have longer tails.
-MAX_DISTANCE = 60.0
+# Squared distance: the 0.9999 quantile of chi-square with five degrees of freedom,
+# one for each statistic, so one ordinary document in ten thousand passes it.
+MAX_DISTANCE = 25.745
 _MEDIAN = 4.35  # of the squared distance of five normal statistics
 
 

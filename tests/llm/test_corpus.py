@@ -72,6 +72,21 @@ def test_quality_rules(docs, rows, nothing):
     assert apply_quality_rules(nothing).count() == 0
 
 
+def test_quality_rules_reject_menus_and_symbols(spark):
+    # made-up prose, and made-up junk from the same words
+    chance = random.Random(8)
+    words = [a + b + c for a in ("ba", "de", "lo", "mi", "ru") for b in ("na", "ser", "ti") for c in ("", "n", "la", "res")]
+    some = lambda n: [chance.choice(words) for _ in range(n)]
+    prose = lambda: " ".join(" ".join(some(chance.randint(6, 12))).capitalize() + "." for _ in range(12))
+    clean = [prose() for _ in range(150)]
+    junk = [" | ".join(some(n)) for n in (22, 26, 30, 60)] + [" ".join(w + "#" for w in some(n)) for n in (18, 24, 60)]
+    texts = spark.createDataFrame(
+        [(i, t, "en", "s") for i, t in enumerate(clean + junk)], "doc_id long, text string, lang string, source string")
+    got = {r.doc_id: r for r in apply_quality_rules(texts).collect()}
+    assert not any(r.base_failed for r in got.values())
+    assert [i for i in got if got[i].kept != (i < len(clean))] == []
+
+
 def test_repeated_substrings(docs, rows, nothing):
     for together in (0, 64):  # all groups counted by hash, or sorted
         got = {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, brute_force.sha(bytes(r.kept)))
