@@ -27,42 +27,49 @@ _BLOCKS = frozenset(
     "section select summary table tbody td tfoot th thead tr ul".split())
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 # Elements, and words in class, id or role, of what surrounds an article.
-_AROUND = frozenset("nav aside footer form menu select button dialog head".split())
+_APART = frozenset("nav aside footer menu select button dialog head".split())
 _NAMED = re.compile(
     r"(?:class|id|role)\s*=\s*[\"']?[^\"'>]*?(?<![a-z])(?:ad|ads|advert\w*|banner|breadcrumbs?|comments?|"
     r"complementary|contentinfo|consent|cookies?|disqus|footer|masthead|menu|modal|nav\w*|newsletter|notices?|"
     r"popup|promo\w*|related|share|sharing|sidebar|social|sponsor\w*|subscribe|toolbar|widget)(?![a-z])", re.I)
 _HIDDEN = re.compile(r"\shidden(?:[\s=/]|$)|display\s*:\s*none", re.I)
+# A reader's comment, not an article that has comments.
+_COMMENT = re.compile(
+    r"(?:class|id)\s*=\s*[\"']?[^\"'>]*?(?:comment(?!s)|(?<![\w-])comments(?![\w-]))", re.I)
+
+
+def _surrounds(name: str, attributes: str, article: int) -> bool:
+    """Whether an element looks like one of those around an article."""
+    if name == "article":
+        return bool(_COMMENT.search(attributes))
+    return (name in _APART or name == "form" or name == "header" and not article
+            or bool(attributes) and name not in ("html", "body", "main")
+            and bool(_NAMED.search(attributes) or _HIDDEN.search(attributes)))
 
 
 def page_lines(page: str) -> tuple[list[str], np.ndarray, np.ndarray]:
     """Strip the markup: one line per block, the characters of each outside
-    links, and whether an article or main element holds it. What surrounds an
-    article leaves empty lines."""
-    lines: list[str] = []
-    plain: list[int] = []
-    inside: list[bool] = []
-    text: list[str] = []
-    size = 0
-    stack: list[tuple[str, bool, bool, bool]] = []  # name, around an article, in an article, in a link
+    links, and whether an article or main element holds it.
+
+    What surrounds an article leaves empty lines. An element that looks like
+    such surroundings but holds an article, a main element or most of the page's
+    text is a wrapper: only what surrounds the article within it goes. Articles in
+    a nav, aside or the like are teasers if the page has others."""
+    pieces: list[tuple[int, str, int, int, bool]] = []  # line, text, surroundings, in an article, in a link
+    line = 0
+    stack: list[tuple[str, int, int, bool]] = []  # name, surroundings, in a main (1) or article (2), in a link
     depth: dict[str, int] = {}
-    around = article = link = False
-
-    def close_line() -> None:
-        nonlocal size
-        line = " ".join(html.unescape("".join(text)).split())
-        lines.append(line)
-        plain.append(size if line else 0)
-        inside.append(article)
-        text.clear()
-        size = 0
+    around, article, link = 0, 0, False
+    # per element that looks like surroundings: the next such one around it, its
+    # text outside links, and whether it is or lies in one of _APART; 0 is the page
+    outer, sizes, apart = [0], [0], [False]
+    articles: list[int] = []  # the surroundings of each
 
     def add(piece: str) -> None:
-        nonlocal size
-        if piece and not around:
-            text.append(piece)
+        if piece:
+            pieces.append((line, piece, around, article, link))
             if not link:
-                size += len(piece.strip())
+                sizes[around] += len(piece.strip())
 
     at = 0
     for token in _TOKEN.finditer(page):
@@ -72,7 +79,7 @@ def page_lines(page: str) -> tuple[list[str], np.ndarray, np.ndarray]:
         if not name:
             continue
         if name in _BLOCKS:
-            close_line()
+            line += 1
         elif name == "br":
             add(" ")
         if token[2]:
@@ -82,19 +89,45 @@ def page_lines(page: str) -> tuple[list[str], np.ndarray, np.ndarray]:
                     depth[top[0]] -= 1
                     if top[0] == name:
                         break
-                _, around, article, link = stack[-1] if stack else ("", False, False, False)
+                _, around, article, link = stack[-1] if stack else ("", 0, 0, False)
         elif name not in _VOID and not token[4].endswith("/"):
-            around = (around or name in _AROUND or name == "header" and not article
-                      or bool(token[4]) and name not in ("html", "body", "main", "article")
-                      and bool(_NAMED.search(token[4]) or _HIDDEN.search(token[4]))
-                      or name == "article" and bool(re.search("comment", token[4], re.I)))
-            article = article or name in ("article", "main")
+            if _surrounds(name, token[4], article):
+                outer.append(around)
+                sizes.append(0)
+                apart.append(apart[around] or name in _APART)
+                around = len(outer) - 1
+            elif name in ("article", "main") and article < 2:
+                articles.append(around)
+            article = max(article, 2 if name == "article" else int(name == "main"))
             link = link or name == "a"
             stack.append((name, around, article, link))
             depth[name] = depth.get(name, 0) + 1
     add(page[at:])
-    close_line()
-    return lines, np.array(plain), np.array(inside)
+
+    for k in range(len(outer) - 1, 0, -1):
+        sizes[outer[k]] += sizes[k]
+    most = [k == 0 or 2 * size > sizes[0] for k, size in enumerate(sizes)]
+    kept = most.copy()
+    for k in [k for k in articles if not apart[k]] or articles:
+        while k and not kept[k]:
+            kept[k], k = True, outer[k]
+    for k in range(1, len(outer)):
+        kept[k] = kept[k] and kept[outer[k]]
+
+    texts: list[list[str]] = [[] for _ in range(line + 1)]
+    plain, inside, certain = np.zeros(line + 1, dtype=int), np.zeros(line + 1, dtype=bool), False
+    for i, piece, k, within, linked in pieces:
+        if kept[k]:
+            texts[i].append(piece)
+            inside[i] = within > 0
+            if not linked:
+                plain[i] += len(piece.strip())
+                certain = certain or within > 0 and most[k] and not piece.isspace()
+    # articles in small surroundings only may be teasers beside a text without such marks
+    if not certain and plain[inside].sum() < plain[~inside].sum():
+        inside[:] = False
+    lines = [" ".join(html.unescape("".join(x)).split()) for x in texts]
+    return lines, np.where([bool(x) for x in lines], plain, 0), inside
 
 
 def main_text(page: str, window: int = WINDOW, surge: int = SURGE_CHARS) -> str:

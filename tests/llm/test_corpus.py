@@ -216,6 +216,31 @@ def test_page_text(spark):
     assert {r.page_id: r.text for r in extract_text(odd).collect()}[1] == ""
 
 
+@pytest.mark.parametrize("opening, closing", [
+    ('<div class="content-sidebar-wrap">', "</div>"), ('<div class="layout has-sidebar">', "</div>"),
+    ('<div class="post with-comments">', "</div>"), ('<form action="/">', "</form>"),
+    ('<article class="has-comments">', "</article>")])
+def test_page_text_in_wrappers(opening, closing):
+    text = "A calm river ran along the green hills until evening, and nobody spoke of it."
+    around = '<aside><article>Teaser</article></aside><div class="comments"><p>Reader</p></div>'
+    for before, after in (("<article>", "</article>"), ("<main>", "</main>"), ("<main><article>", "</article></main>")):
+        page = f"<body>{opening}{before}<p>{text}</p><p>Short.</p>{after}{around}{closing}<footer>Site</footer>"
+        assert main_text(page) == f"{text}\nShort."
+        assert main_text(f"{page}<div>{text * 3}</div>").startswith(f"{text}\nShort.")
+    # no such element, but most of the page's text
+    page = f"<body>{opening}<div>{text * 2}</div><div class=comments>Reader</div>{closing}<footer>Site</footer>"
+    assert main_text(page) == text * 2
+
+
+def test_page_text_beside_teasers():
+    text = "A calm river ran along the green hills until evening, and nobody spoke of it."
+    page = f'<div class="layout has-sidebar"><div>{text}</div><div class="related"><article>Teaser</article></div></div>'
+    assert text in main_text(page)
+    # a reader's comment is an article of its own
+    page = f'<article><p>{text}</p><div id="comments"><article class="comment">Reader</article></div></article>'
+    assert main_text(page) == text
+
+
 def test_archives_give_back_every_page(spark):
     long = "<p>é</p>" * 200
     pages = [(1, "http://a/ b", long), (5, None, long), (3, "u", long + "x"), (4, "u", "short"), (6, "u", "short"),
