@@ -48,13 +48,13 @@ def _surrounds(name: str, attributes: str, article: int) -> bool:
 
 
 def page_lines(page: str) -> tuple[list[str], np.ndarray, np.ndarray]:
-    """Strip the markup: one line per block, the characters of each outside
-    links, and whether an article or main element holds it.
+    """Strip the markup: one line per block that has text, the characters of each
+    outside links, and whether an article or main element holds it.
 
-    What surrounds an article leaves empty lines. An element that looks like
-    such surroundings but holds an article, a main element or most of the page's
-    text is a wrapper: only what surrounds the article within it goes. Articles in
-    a nav, aside or the like are teasers if the page has others."""
+    What surrounds an article goes. An element that looks like such surroundings
+    but holds an article, a main element or most of the page's text is a wrapper:
+    only what surrounds the article within it goes. Articles in a nav, aside or the
+    like are teasers if the page has others."""
     pieces: list[tuple[int, str, int, int, bool]] = []  # line, text, surroundings, in an article, in a link
     line = 0
     stack: list[tuple[str, int, int, bool]] = []  # name, surroundings, in a main (1) or article (2), in a link
@@ -123,25 +123,27 @@ def page_lines(page: str) -> tuple[list[str], np.ndarray, np.ndarray]:
             if not linked:
                 plain[i] += len(piece.strip())
                 certain = certain or within > 0 and most[k] and not piece.isspace()
-    # articles in small surroundings only may be teasers beside a text without such marks
-    if not certain and plain[inside].sum() < plain[~inside].sum():
-        inside[:] = False
     lines = [" ".join(html.unescape("".join(x)).split()) for x in texts]
-    return lines, np.where([bool(x) for x in lines], plain, 0), inside
+    sizes = np.array([len(x) for x in lines])
+    # articles of links or in small surroundings may be teasers beside a text without such marks
+    if not certain and sizes[inside].sum() < sizes[~inside].sum():
+        inside[:] = False
+    filled = sizes > 0
+    return [x for x in lines if x], plain[filled], inside[filled]
 
 
 def main_text(page: str, window: int = WINDOW, surge: int = SURGE_CHARS) -> str:
-    """The lines between the surges and dives of the page's text.
+    """All lines of the page's article or main elements; on a page without, the
+    lines between the surges and dives of its text.
 
     The text outside links is summed over `window` lines from each line on. Text
-    surges where the sum passes `surge` characters (any text will do within an
-    article or main element, which mark the article's bounds already) and dives
-    where the sum falls to nothing; all lines between the two are kept."""
+    surges where the sum passes `surge` characters and dives where the sum falls to
+    nothing; all lines between the two are kept."""
     lines, plain, inside = page_lines(page)
-    if (inside & (plain > 0)).any():
-        plain = np.where(inside, plain, 0)
-        lines = [x if own else "" for x, own in zip(lines, inside)]
-        surge = 1
+    if inside.any():
+        return "\n".join(line for line, own in zip(lines, inside) if own)
+    if not lines:
+        return ""
     sums = np.convolve(plain, np.ones(window, dtype=int))[window - 1 :]
     # a page whose text nowhere reaches the bound has its peak as the surge
     surge = min(surge, int(sums.max()))
@@ -149,7 +151,7 @@ def main_text(page: str, window: int = WINDOW, surge: int = SURGE_CHARS) -> str:
     on = False
     for line, total in zip(lines, sums):
         on = total > 0 and (on or total >= surge)
-        if on and line:
+        if on:
             kept.append(line)
     return "\n".join(kept)
 

@@ -232,6 +232,19 @@ def test_page_text_in_wrappers(opening, closing):
     assert main_text(page) == text * 2
 
 
+def test_page_text_keeps_links_and_short_paragraphs():
+    sources = "".join(f"<li><a href='/{i}'>Source {i}</a></li>" for i in range(6))
+    listed = [f"Source {i}" for i in range(6)]
+    page = f"<nav>Menu</nav><article><p>Short.</p><ul>{sources}</ul><p>End.</p><p><a href='/'>More</a></p></article>"
+    assert main_text(page).split("\n") == ["Short.", *listed, "End.", "More"]
+    assert main_text(f"<div>Site</div><article><ul>{sources}</ul></article>").split("\n") == listed
+    # no article element: each paragraph in a div of its own
+    lines = [f"Paragraph {i} of a calm text about rivers." for i in range(8)]
+    page = "".join(f"<div><div><p>{x}</p></div></div>" for x in lines)
+    assert main_text(f"<main><a href='/'>Skip</a></main>{page}").split("\n")[-8:] == lines
+    assert main_text(page).split("\n") == lines
+
+
 def test_page_text_beside_teasers():
     text = "A calm river ran along the green hills until evening, and nobody spoke of it."
     page = f'<div class="layout has-sidebar"><div>{text}</div><div class="related"><article>Teaser</article></div></div>'
