@@ -106,13 +106,24 @@ def shingle_hashes(texts: list[str], width: int = 5) -> tuple[np.ndarray, np.nda
     return whole[inside], np.cumsum(np.r_[0, sizes])
 
 
+def _halves(shingles: np.ndarray) -> np.ndarray:
+    return ((shingles ^ (shingles << U(17))) >> U(32)).astype(np.uint32)
+
+
+def seeded_min_hashes(shingles: np.ndarray, seeds: np.ndarray) -> np.ndarray:
+    """The smallest value over one text's shingles of the hash function that each
+    seed determines."""
+    factors, shifts = (seeds >> U(32)).astype(np.uint32) | np.uint32(1), seeds.astype(np.uint32)
+    return (_halves(shingles) * factors[:, None] + shifts[:, None]).min(axis=1).astype(U)
+
+
 def min_hashes(shingles: np.ndarray, begins: np.ndarray, functions: int) -> np.ndarray:
     """Per text the smallest value of each of `functions` hash functions over
     its shingles, as 31-bit integers; texts without shingles get zeros."""
     filled = np.flatnonzero(np.diff(begins))
     out = np.zeros((len(begins) - 1, functions), dtype=np.int32)
     if len(filled):
-        base = ((shingles ^ (shingles << U(17))) >> U(32)).astype(np.uint32)
+        base = _halves(shingles)
         for k in range(functions):
             factor = np.uint32((2 * k + 1) * 0x9E3779B1 % 2**32)
             least = np.minimum.reduceat(base * factor + np.uint32(k * 0x85EBCA6B % 2**32), begins[filled])

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paylens.llm.components import connected_components
-from paylens.llm.hashing import U, chunks, min_hashes, mix, shingle_hashes
+from paylens.llm.hashing import U, chunks, min_hashes, mix, seeded_min_hashes, shingle_hashes
 from paylens.llm.tables import keep, text_key, text_rows
 
 WORDS = 5
@@ -125,8 +125,8 @@ def similar_sets(docs: DataFrame, classes: DataFrame, percent: int = PERCENT) ->
     one task. Of a larger one with at most FEW_OUTSIDE documents outside its
     largest component, those are compared with all the others. Each level
     starts from the components that the links before it have joined. Larger nodes
-    branch again into CHILDREN nodes by TOKENS min-hashes each, chosen by the path
-    so far: of a pair at three quarters 5 of 6 trees keep it together at any
+    branch again into CHILDREN nodes by TOKENS min-hashes each, of functions that
+    no other path uses, so that trees and levels are independent: of a pair at three quarters 5 of 6 trees keep it together at any
     depth, all trees miss it six times in a million, and pairs that share little
     part soon. What is left at MAX_DEPTH is compared whatever its size."""
     node_sketches = classes.select("node", "sketch")
@@ -160,16 +160,37 @@ def similar_sets(docs: DataFrame, classes: DataFrame, percent: int = PERCENT) ->
         large = large.where(F.col("others") > FEW_OUTSIDE)
         if depth == MAX_DEPTH or large.isEmpty():
             break
-        branches = _merged(large, found.unionByName(across)).select(
-            "path", "node", "n_shingles", "component", "sketch", F.explode(
-                F.array(*(F.lit(k) for k in range(CHILDREN)))).alias("child"))
-        tokens = [F.get("sketch", F.pmod(F.xxhash64("path", "child", F.lit(k)), F.lit(SKETCH)).cast("int"))
-                  for k in range(TOKENS)]
-        labelled = _shared(branches.select(
-            F.xxhash64("path", "child", *tokens).alias("path"), "node", "n_shingles", "component")).drop("n")
+        labelled = _shared(_branches(_merged(large, found.unionByName(across)), sets)).drop("n")
     return None if links.isEmpty() else connected_components(links)
 
 
+def child_paths(shingles: np.ndarray, paths: np.ndarray) -> np.ndarray:
+    """Per path the paths of the CHILDREN nodes that a set of shingles goes to. Each
+    is named by TOKENS min-hashes whose functions the path and the child determine."""
+    seeds = mix(paths.view(U)[:, None] ^ mix(np.arange(1, CHILDREN * TOKENS + 1, dtype=U)))
+    tokens = np.array([seeded_min_hashes(shingles.view(U), own) for own in seeds]).reshape(-1, CHILDREN, TOKENS)
+    names = seeds[:, ::TOKENS]
+    for k in range(TOKENS):
+        names = mix(names * U(0xA0761D6478BD642F) + tokens[:, :, k])
+    return names.view(np.int64)
+
+
+def _branches(members: DataFrame, sets: DataFrame) -> DataFrame:
+    """The members (path, node, n_shingles, component) of large nodes in the nodes
+    that these branch into. A document's full set is read once for all its paths."""
+
+    def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            if len(frame):
+                found = [child_paths(s, p).ravel() for s, p in zip(frame["shingles"], frame["paths"])]
+                times = [len(x) for x in found]
+                yield pd.DataFrame({"path": np.concatenate(found)} | {
+                    c: np.repeat(frame[c].to_numpy(), times) for c in ("node", "n_shingles", "component")})
+
+    paths = members.groupBy("node", "n_shingles", "component").agg(F.collect_list("path").alias("paths"))
+    return paths.join(sets, "node").mapInPandas(run, "path long, node long, n_shingles long, component long")
+
+
 def _shared(members: DataFrame) -> DataFrame:
     """The members of nodes with more than one, and n, each node's size."""
     members = keep(members, "paths")

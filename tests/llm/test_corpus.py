@@ -8,6 +8,7 @@ from collections import defaultdict
 
 import pytest
 
+from paylens.llm import near_duplicates as near_duplicates_module
 from paylens.llm import quality_model
 from paylens.llm.components import connected_components
 from paylens.llm.decontamination import find_leaks
@@ -113,6 +114,28 @@ def test_near_duplicates(docs, rows, nothing):
     assert near_duplicates(nothing).count() == 0
 
 
+def test_near_duplicates_in_large_families(spark, monkeypatch):
+    # documents of one template, so alike that all nodes must branch; each has one near-duplicate
+    monkeypatch.setattr(near_duplicates_module, "SMALL_NODE", 6)
+    monkeypatch.setattr(near_duplicates_module, "FEW_OUTSIDE", 0)
+    run = lambda name, n: " ".join(f"{name}w{i}" for i in range(n))
+    texts = [(i, f"{run('t', 300)} {run(f'p{i // 2}', 20)} {run(f'd{i}', 44)}") for i in range(800)]
+    got = near_duplicates(spark.createDataFrame(texts, "doc_id long, text string")).collect()
+    assert [r.doc_id for r in got if r.component_id != r.doc_id // 2 * 2] == []
+
+
+def test_branching_is_independent_of_other_branches():
+    import numpy as np
+
+    values = np.random.default_rng(4).integers(-2**63, 2**63 - 1, 700)
+    one, two = values[:600], values[86:686]  # three quarters of all are shared
+    paths = np.arange(4000)
+    together = near_duplicates_module.child_paths(one, paths) == near_duplicates_module.child_paths(two, paths)
+    assert abs(together.mean() - 0.75**4) < 0.02
+    # how many of six independent children keep the pair
+    assert abs((~together.any(axis=1)).mean() - (1 - 0.75**4) ** 6) < 0.03
+
+
 def test_components(spark):
     links = [(1, 2), (2, 3), (9, 8), (8, 7), (7, 3), (20, 21), (30, 30)] + [(100 + i, 101 + i) for i in range(30)]
     got = {r.node: r.component for r in connected_components(spark.createDataFrame(links, "a long, b long")).collect()}
