@@ -1,5 +1,8 @@
 """Landing-folder ingest: every CSV file of a folder becomes a table.
 
+A table too large for one file can land as a folder ``<table>.csv`` of part
+files with the same header, which are read in parallel.
+
 Files are discovered with the ``binaryFile`` source (only paths are read,
 file contents are pruned), parsed by Spark's CSV reader on the executors
 (with ``multi_line`` off, for files without line breaks inside quotes, a
@@ -14,6 +17,7 @@ from __future__ import annotations
 
 import posixpath
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -52,22 +56,33 @@ INGEST_REPORT_SCHEMA = T.StructType([
 
 
 def list_csv_files(spark: SparkSession, folder: str) -> list[str]:
-    """Paths of the ``.csv`` files directly inside ``folder`` (not below)."""
-    listing = (
-        spark.read.format("binaryFile")
-        .option("pathGlobFilter", "*.csv")
-        .option("recursiveFileLookup", "false")
-        .load(folder)
-        .select("path")
-    )
-    return sorted(r.path for r in listing.collect())
+    """Paths of the ``.csv`` files directly inside ``folder`` (not below), and
+    of the ``.csv`` folders there that hold part files."""
+
+    def listing(path: str) -> set[str]:
+        files = (
+            spark.read.format("binaryFile")
+            .option("pathGlobFilter", "*.csv")
+            .option("recursiveFileLookup", "false")
+            .load(path)
+            .select("path")
+        )
+        return {r.path for r in files.collect()}
+
+    found = listing(folder)
+    try:
+        found |= {posixpath.dirname(part) for part in listing(f"{folder.rstrip('/')}/*.csv/*.csv")}
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+    return sorted(found)
 
 
 def read_csv_text(
     spark: SparkSession, path: str, multi_line: bool = True,
     tokens: tuple[str, ...] = MISSING_TOKENS,
 ) -> DataFrame:
-    """One CSV file, header names, all columns text, missing tokens as NULL."""
+    """One CSV file or folder of part files, header names, all columns text, missing tokens as NULL."""
     raw = (
         spark.read.option("header", True)
         .option("inferSchema", False)

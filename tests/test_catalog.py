@@ -119,6 +119,19 @@ def test_failed_reload_keeps_the_table_and_quoted_breaks_survive(spark, tmp_path
     assert [tuple(r) for r in spark.table(f"{db}.notes").collect()] == [(" two\nlines ", "1")]
 
 
+def test_csv_ingest_reads_part_files_as_one_table(spark, tmp_path):
+    landing = tmp_path / "landing"
+    rows = spark.range(40).selectExpr("id", "concat('two\\nlines ', id) note")
+    rows.repartition(4).write.option("header", True).option("quoteAll", True).csv(str(landing / "notes.csv"))
+    (landing / "single.csv").write_text("a\n1\n")
+    db = f"parts_{uuid.uuid4().hex[:8]}"
+    report = {r.table_name: (r.rows, r.status) for r in ingest_csv_dir(
+        spark, str(landing), db, str(tmp_path / "db")).collect()}
+    assert report == {"notes": (40, "ok"), "single": (1, "ok")}
+    got = {(r.id, r.note) for r in spark.table(f"{db}.notes").collect()}
+    assert got == {(str(i), f"two\nlines {i}") for i in range(40)}
+
+
 def test_csv_ingest_tokens_and_quotes(spark, tmp_path):
     landing = tmp_path / "landing"
     landing.mkdir()
