@@ -10,12 +10,15 @@ from paylens.llm import quality_model
 from paylens.llm.decontamination import find_leaks
 from paylens.llm.exact_substrings import remove_repeats
 from paylens.llm.html_text import extract_text
+from paylens.llm.language_id import identify_languages, learn_profiles
 from paylens.llm.line_dedup import drop_shared_lines
 from paylens.llm.near_duplicates import near_duplicates
 from paylens.llm.packing import pack_documents
 from paylens.llm.personal_data import KINDS, find_personal_data
 from paylens.llm.quality_rules import apply_quality_rules
-from paylens.llm.tables import read_documents
+from paylens.llm.source_divergence import source_divergence
+from paylens.llm.tables import keep, read_documents
+from paylens.llm.vector_codes import compress_vectors
 from paylens.llm.warc import archive_pages
 from paylens.sources.tables import read_table
 
@@ -97,3 +100,27 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     return scored.select(
         "doc_id", F.coalesce(~training_fold(), F.lit(False)).alias("held_out"),
         F.col("quality_score").alias("score"), (F.col("quality_score") >= GOOD_SCORE).cast("int").alias("predicted"))
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every document's text by profiles learnt from three of four
+    documents; held_out marks the fourth."""
+    docs = read_documents(spark, folder)
+    found = identify_languages(docs.select("doc_id", "text"), learn_profiles(docs.where(training_fold())))
+    return found.select(
+        "doc_id", F.coalesce(~training_fold(), F.lit(False)).alias("held_out"),
+        F.col("language").alias("lang_pred"), F.col("language_score").alias("score"))
+
+
+def vector_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """A four-byte code per vector, its error and the summed error of its label."""
+    found = compress_vectors(read_table(spark, folder, "embeddings"))
+    codes = keep(found.codes, "codes")
+    labels = codes.groupBy(F.col("label").alias("same_label")).agg(F.sum("error").alias("label_error"))
+    return codes.join(labels, F.col("label").eqNullSafe(F.col("same_label"))).select(
+        "vec_id", "code", "error", "label_error", F.lit(found.digest()).alias("codebooks_sha256"))
+
+
+def source_word_divergence(spark: SparkSession, folder: str) -> DataFrame:
+    """How far each language's sources differ in their words, and by which words."""
+    return source_divergence(read_documents(spark, folder))
