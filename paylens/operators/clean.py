@@ -27,7 +27,7 @@ from paylens.functions import (
     strict_amount,
     strict_timestamp,
 )
-from paylens.operators.joins import skew_split_join
+from paylens.operators.joins import enrich, skew_split_join, small_lookups
 from paylens.spec import (
     FAILED,
     NO_ERROR,
@@ -144,6 +144,32 @@ def clean_banks(banks: DataFrame) -> DataFrame:
     return banks.where(bank_id.isNotNull() & ~has_dup_suffix(bank_id))
 
 
+def repoint_merged_banks(transactions: DataFrame, variants: DataFrame) -> DataFrame:
+    """Payments with the payer's and payee's id of a merged bank replaced by the bank's
+    canonical id, so that reports by bank count them; all else stays as it is.
+
+    ``variants`` lists the merged ids with their canonical ones
+    (:func:`paylens.operators.quality.bank_name_variants`). An id that is listed exactly
+    goes before one that differs in the letter case of its '_DUP' ending, and of several
+    canonical ids the smallest counts. Canonical ids are listed as their own, so a second
+    run changes nothing."""
+    def same_ending(c: str) -> Column:
+        return F.when(has_dup_suffix(F.col(c)), F.regexp_replace(c, "(?i)_dup$", "_DUP")).otherwise(F.col(c))
+
+    def to_canonical(key: Column) -> DataFrame:
+        return variants.groupBy(key.alias("bank_id")).agg(F.min("canonical_bank_id").alias("canonical"))
+
+    exact, alike = to_canonical(F.col("bank_id")), to_canonical(same_ending("bank_id"))
+    small = small_lookups({"exact": exact})["exact"]
+    out = transactions
+    for side in ("payer_bank_id", "payee_bank_id"):
+        out = enrich(out, exact, side, "bank_id", {"canonical": "__exact"}, small)
+        out = enrich(out.withColumn("__alike_id", same_ending(side)), alike, "__alike_id", "bank_id",
+                     {"canonical": "__alike"}, small)
+        out = out.withColumn(side, F.coalesce("__exact", "__alike", side)).drop("__exact", "__alike", "__alike_id")
+    return out
+
+
 def clean_stage_events(stage_events: DataFrame) -> DataFrame:
     """Missing or empty error codes become 'No Error', on every row."""
     code = F.col("error_code")

@@ -9,6 +9,8 @@ very many rows never lands whole in one task.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,6 +23,17 @@ def _rows_from_columns(agg: DataFrame, rows: list[Column]) -> DataFrame:
     return agg.select(F.inline(F.array(*rows)))
 
 
+def for_every_stage(rows: DataFrame, counts: Sequence[str], spec: FunnelSpec = DEFAULT_SPEC) -> DataFrame:
+    """One row per funnel stage in order; a stage without a row has 0 in the
+    columns ``counts`` and NULL in all others."""
+    stages = rows.sparkSession.createDataFrame(
+        list(enumerate(spec.stage_ids)), f"__position int, {spec.stage_col} string")
+    return (
+        stages.join(rows, spec.stage_col, "left").orderBy("__position")
+        .withColumns({c: F.coalesce(F.col(c), F.lit(0)).cast(rows.schema[c].dataType) for c in counts})
+        .drop("__position"))
+
+
 def last_stage_positions(rows: DataFrame, spec: FunnelSpec = DEFAULT_SPEC) -> DataFrame:
     """Per transaction, the funnel position of its last row.
 

@@ -128,6 +128,33 @@ def stage_failure_by_hour(summary: DataFrame, spec: FunnelSpec = DEFAULT_SPEC) -
     ).orderBy(spec.stage_col, "payment_hour")
 
 
+# Lower edges of the amount bands, after the first.
+AMOUNT_BANDS = (("under 100", None), ("100 to 500", 100), ("500 to 2000", 500), ("2000 to 10000", 2000),
+                ("10000 to 50000", 10000), ("50000 and over", 50000))
+
+
+def failure_by_amount_band(
+    summary: DataFrame, stage: str = BANK_PROCESSING_STAGE, spec: FunnelSpec = DEFAULT_SPEC
+) -> DataFrame:
+    """Failure rate of payments by amount, over the whole funnel and at one stage, a
+    row per band in ascending order. A lower edge belongs to its band."""
+    band = sum((F.when(F.col("amount") >= edge, 1).otherwise(0) for _, edge in AMOUNT_BANDS[1:]), F.lit(0))
+    here = F.col(spec.stage_col) == stage
+    payments = summary.where(F.col("amount").isNotNull()).groupBy(spec.id_col, band.alias("number")).agg(
+        F.max(F.coalesce(_failed(spec), F.lit(False))).alias("failed"), F.max(F.coalesce(here, F.lit(False))).alias("here"),
+        F.max(F.coalesce(here & _failed(spec), F.lit(False))).alias("failed_here"))
+    counts = payments.groupBy("number").agg(
+        F.count(F.lit(1)).alias("total"), F.count_if("failed").alias("failed"),
+        F.count_if("here").alias("stage_total"), F.count_if("failed_here").alias("stage_failed"))
+    bands = summary.sparkSession.createDataFrame(
+        [(i, name) for i, (name, _) in enumerate(AMOUNT_BANDS)], "number int, band string")
+    prefix = stage.lower()
+    return bands.join(counts, "number", "left").na.fill(0).orderBy("number").select(
+        "band", "total", "failed", pct("failed", "total").alias("failure_pct"),
+        F.col("stage_total").alias(f"{prefix}_total"), F.col("stage_failed").alias(f"{prefix}_failed"),
+        pct("stage_failed", "stage_total").alias(f"{prefix}_failure_pct"))
+
+
 def worst_banks_at_stage(
     summary: DataFrame,
     stage: str = BANK_PROCESSING_STAGE,

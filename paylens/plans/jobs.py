@@ -16,11 +16,13 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paylens.operators import clean, failures, funnel, model, quality, reconcile, segments
+from paylens.operators import (
+    clean, dashboard, factors, failures, funnel, latency, model, quality, reconcile, recovery, segments,
+)
 from paylens.operators.sampling import sample_rows as sample_rows_of
 from paylens.plans import cleaning_job
 from paylens.session import fresh_folder
-from paylens.sources.catalog import create_database
+from paylens.sources.catalog import create_database, write_table
 from paylens.sources.tables import read_table, read_tables
 from paylens.spec import BANK_PROCESSING_STAGE, BENEFICIARY_CREDIT_STAGE, SOURCE_TABLES
 
@@ -62,6 +64,11 @@ def clean_banks(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean.clean_banks(read_table(spark, data_dir, "banks"))
 
 
+def repoint_merged_banks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean payments with the ids of merged banks replaced by the surviving ones."""
+    return clean.repoint_merged_banks(clean_transactions(spark, data_dir), audit_bank_name_variants(spark, data_dir))
+
+
 def clean_stage_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean.clean_stage_events(read_table(spark, data_dir, "stage_events"))
 
@@ -351,6 +358,57 @@ def approx_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return segments.approx_quantiles(clean_transactions(spark, data_dir), "txn_type", "amount")
 
 
+def failure_by_amount_band(spark: SparkSession, data_dir: str) -> DataFrame:
+    return segments.failure_by_amount_band(payments_with(spark, data_dir))
+
+
+def failure_factor_odds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Odds of failure by bank tier, device system, network and payment type, each
+    with the others held equal."""
+    return factors.failure_factor_odds(payments_with(spark, data_dir, "device", "payer_bank"))
+
+
+# What to fix, and for whom ------------------------------------------------------
+
+def failed_payment_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per failing stage, the customers who came back within a day and the money lost."""
+    return recovery.failed_payment_recovery(payments_with(spark, data_dir))
+
+
+def _latencies(spark: SparkSession, data_dir: str) -> DataFrame:
+    return latency.stage_latencies(clean_transactions(spark, data_dir), read_table(spark, data_dir, "stage_times"))
+
+
+def stage_latency_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return latency.stage_latency_report(
+        clean_transactions(spark, data_dir), read_table(spark, data_dir, "stage_events"),
+        read_table(spark, data_dir, "stage_times"))
+
+
+def _stored(spark: SparkSession, rows: DataFrame, table: str) -> DataFrame:
+    """Write ``rows`` as a table of a database below the session's checkpoint folder
+    and return the stored table."""
+    database = f"paylens_{table}_{uuid.uuid4().hex[:12]}"
+    create_database(spark, database, fresh_folder(spark, "db"))
+    write_table(rows, database, table)
+    return spark.table(f"`{database}`.`{table}`")
+
+
+def bank_response_watch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily response time and timeouts per payer bank. The rows are stored as the table
+    bank_response_watch, those with an alert also as bank_response_alerts."""
+    watched = _stored(spark, latency.bank_response_watch(
+        payments_with(spark, data_dir, "error", "payer_bank"), _latencies(spark, data_dir)), "bank_response_watch")
+    _stored(spark, watched.where("alert"), "bank_response_alerts")
+    return watched
+
+
+def dashboard_extract(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The dashboard's counts, stored as the table dashboard_extract."""
+    return _stored(
+        spark, dashboard.dashboard_extract(payments_with(spark, data_dir, "device", "payer_bank")), "dashboard_extract")
+
+
 # Reconciliation ------------------------------------------------------------------
 
 def reconcile_daily_bank(spark: SparkSession, data_dir: str) -> DataFrame:

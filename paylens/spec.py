@@ -51,6 +51,8 @@ SECTOR_FOR_UNMAPPED = "Error Mapping and Data Quality"
 
 # Stage whose failures measure issuing-bank reliability.
 BANK_PROCESSING_STAGE = "STG5"
+# Why a payment fails there when the bank does not answer in time.
+BANK_TIMEOUT_REASON = "Remitter bank host timed out"
 # Stage whose failures measure receiving-bank reliability.
 BENEFICIARY_CREDIT_STAGE = "STG6"
 

@@ -16,7 +16,7 @@ from tests import expected_tables
 
 def duckdb_rows(folder: str, sql: str) -> tuple[list[str], list[tuple]]:
     con = duckdb.connect()
-    for name in SOURCE_TABLES:
+    for name in (*SOURCE_TABLES, "stage_times"):
         path = os.path.join(folder, f"{name}.parquet")
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
     if "clean_txn" in sql:

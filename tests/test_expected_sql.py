@@ -26,7 +26,7 @@ ORDERED = {
     "failure_by_network", "failure_by_tier", "failure_by_payee_tier", "daily_failure_trend",
     "stage_failure_by_bank", "worst_banks_at_stage", "unmapped_error_codes", "funnel_outcome",
     "retry_copy_differences", "customer_failure_concentration", "stage_failure_by_payee_bank",
-    "stage_failure_by_hour",
+    "stage_failure_by_hour", "stage_latency_report", "failed_payment_recovery", "failure_by_amount_band",
 }
 
 
