@@ -8,14 +8,11 @@ to the payer's and the payee's bank.
 Plan shape, chosen for scale: the device and bank lookups are attached to
 the transactions *before* the events join, because the events table holds
 about seven rows per transaction; enriching first moves each transaction
-once instead of once per stage. The transaction side stays hash-partitioned
-on transaction_id from the dedup step, so the events join shuffles only the
-events. A payment id that dominates the events (a monitoring payment) would
-send all its events to one task; such ids are found by a partial count and
-joined by broadcast instead (:func:`paylens.operators.joins.skew_split_join`).
-The same job that sizes the lookups measures the busiest payment, so when
-no payment is hot the plan is a single shuffled join whose output stays
-partitioned on transaction_id for the per-transaction reports.
+once instead of once per stage. A payment id that dominates the events (a
+monitoring payment) would send all its events to one task; its equal events are
+therefore combined before they move, with a count, and counted out again after
+the join. Reports on payments rather than rows go further: all events of a
+payment become two small integers first, the stages it reached and failed at.
 """
 
 from __future__ import annotations
@@ -25,23 +22,20 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from paylens.functions import stage_order_key
 from paylens.operators.clean import clean_banks, clean_stage_events, clean_transactions
-from paylens.operators.joins import (
-    DEFAULT_BROADCAST_ROWS,
-    DEFAULT_HOT_ROWS,
-    enrich,
-    skew_split_join,
-    small_lookups,
-    table_sizes,
-)
+from paylens.operators.funnel import last_stage
+from paylens.operators.joins import DEFAULT_BROADCAST_ROWS, enrich, small_lookups
 from paylens.sources.tables import PaymentTables
-from paylens.spec import SUMMARY_COLUMNS
+from paylens.spec import DEFAULT_SPEC, SUMMARY_COLUMNS, FunnelSpec
 
 # What a summary row can tell beyond its payment and event, and the lookup behind it.
 LOOKUP_OF = {"device": "devices", "payer_bank": "banks", "payee_bank": "banks",
              "stage": "funnel_stages", "error": "error_codes"}
 ATTRIBUTES = tuple(LOOKUP_OF)
 
+_STEP = 10_000
+
 
 def enrich_transactions(
     transactions: DataFrame,
@@ -65,6 +59,61 @@ def enrich_transactions(
     return out
 
 
+def weighted_events(events: DataFrame) -> DataFrame:
+    """Equal events of a payment as one row with ``rows``, their number."""
+    return events.groupBy("transaction_id", "stage_id", "stage_status", "error_code").agg(F.count(F.lit(1)).alias("rows"))
+
+
+def _counted_out(weighted: DataFrame) -> DataFrame:
+    """Every row as often as its column ``rows`` says, in steps so that no array
+    grows with it."""
+    step = F.lit(_STEP).cast("long")
+    starts = weighted.withColumn("__start", F.explode(F.sequence(F.lit(0).cast("long"), F.col("rows") - 1, step)))
+    times = F.least(step, F.col("rows") - F.col("__start")).cast("int")
+    return starts.withColumn("__one", F.explode(F.array_repeat(F.lit(True), times))).drop("rows", "__start", "__one")
+
+
+def payment_stages(events: DataFrame, spec: FunnelSpec = DEFAULT_SPEC) -> DataFrame:
+    """One row per payment: ``reached`` and ``failed_at``, a bit for every funnel
+    stage and a last one for all other stage ids."""
+    bit = F.call_function(
+        "shiftleft", F.lit(1), stage_order_key(F.col(spec.stage_col), spec.stage_ids) - 1)
+    return events.groupBy(spec.id_col).agg(
+        F.bit_or(bit).alias("reached"),
+        F.coalesce(F.bit_or(F.when(F.col(spec.status_col) == spec.failed_value, bit)), F.lit(0)).alias("failed_at"))
+
+
+def _stage_rows(payments: DataFrame, spec: FunnelSpec = DEFAULT_SPEC) -> DataFrame:
+    """A row per payment and stage reached from :func:`payment_stages`; the stage id is
+    NULL for stages outside the funnel, the status empty for anything but a failure."""
+    rows = [
+        F.struct(F.lit(s).cast("string").alias(spec.stage_col),
+                 F.when(F.col("failed_at").bitwiseAND(1 << i) != 0, F.lit(spec.failed_value)).otherwise("").alias(spec.status_col),
+                 (F.col("reached").bitwiseAND(1 << i) != 0).alias("__here"))
+        for i, s in enumerate([*spec.stage_ids, None])]
+    return payments.select("*", F.inline(F.array(*rows))).where("__here").drop("reached", "failed_at", "__here")
+
+
+def enrich_events(
+    events: DataFrame, funnel_stages: DataFrame, error_codes: DataFrame, small: dict[str, bool],
+    attributes: Collection[str] = ATTRIBUTES,
+) -> DataFrame:
+    """Attach the stage's name and the error's description and category."""
+    if "stage" in attributes:
+        events = enrich(events, funnel_stages, "stage_id", "stage_id", {"stage_name": "stage_name"},
+                        small["funnel_stages"])
+    if "error" in attributes:
+        events = enrich(
+            events, error_codes, "error_code", "error_code",
+            {"error_description": "error_description", "error_category": "error_category"}, small["error_codes"])
+    return events
+
+
+def _in_order(joined: DataFrame) -> DataFrame:
+    joined = joined.withColumnRenamed("txn_type", "transaction_type")
+    return joined.select(*[c for c in SUMMARY_COLUMNS if c in joined.columns])
+
+
 def join_summary(
     clean_txns: DataFrame,
     clean_events: DataFrame,
@@ -73,65 +122,34 @@ def join_summary(
     funnel_stages: DataFrame,
     error_codes: DataFrame,
     max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
-    event_rows: int | None = None,
-    hot_rows: int = DEFAULT_HOT_ROWS,
-    largest_event_key_rows: int | None = None,
     attributes: Collection[str] = ATTRIBUTES,
     distinct_events: bool = False,
 ) -> DataFrame:
     """Join already cleaned tables into the 21-column summary.
 
-    ``event_rows`` is the number of event rows and ``largest_event_key_rows``
-    the events of the busiest payment; when either is not given both are
-    measured in the same job as the lookup sizes. They decide, before
-    planning, whether any payment is hot enough for the broadcast path.
-
     Only the lookups behind ``attributes`` are read and joined. Reports that
-    count transactions set ``distinct_events``: equal events of a payment are
-    then combined before they meet it, so a payment with any number of events
-    is a few rows in the join and nothing is measured."""
+    count transactions set ``distinct_events``: equal events are then one row.
+    If they name neither ``stage`` nor ``error``, a stage's rows are one row
+    too, which has failed if any of them has (see :func:`payment_stages`)."""
     lookups = {"devices": devices, "banks": clean_bank_rows, "funnel_stages": funnel_stages,
                "error_codes": error_codes}
     used = {LOOKUP_OF[a] for a in attributes}
-    lookups = {name: df for name, df in lookups.items() if name in used}
-    profile = not distinct_events and (event_rows is None or largest_event_key_rows is None)
-    # One job sizes the lookups (capped) and profiles the events per payment.
-    sizes = table_sizes(lookups, max_broadcast_rows, None,
-                        {"events": (clean_events, "transaction_id")} if profile else None)
-    small = small_lookups(lookups, max_broadcast_rows, sizes)
-    if profile:
-        event_rows, largest_event_key_rows = sizes["events"], sizes["events.largest_key"]
+    # One job sizes the lookups, each up to the bound.
+    small = small_lookups({name: df for name, df in lookups.items() if name in used}, max_broadcast_rows)
     txns = enrich_transactions(clean_txns, devices, clean_bank_rows, small or {"": True}, attributes)
     events = clean_events.select("transaction_id", "stage_id", "stage_status", "error_code")
-    # Events of one payment may be a large share of all events (a monitoring
-    # payment runs through the funnel around the clock); those keys are
-    # joined by broadcast so no task receives them whole.
+    if distinct_events and not {"stage", "error"} & set(attributes):
+        return _in_order(_stage_rows(payment_stages(events).join(txns, "transaction_id")))
     if distinct_events:
-        if "error" not in attributes:
-            events = events.drop("error_code")
         joined = events.distinct().join(txns, "transaction_id")
     else:
-        joined = skew_split_join(events, txns, "transaction_id", "inner", event_rows, hot_rows,
-                                 largest_key_rows=largest_event_key_rows)
-    if "stage" in attributes:
-        joined = enrich(
-            joined, funnel_stages, "stage_id", "stage_id", {"stage_name": "stage_name"},
-            small["funnel_stages"],
-        )
-    if "error" in attributes:
-        joined = enrich(
-            joined, error_codes, "error_code", "error_code",
-            {"error_description": "error_description", "error_category": "error_category"},
-            small["error_codes"],
-        )
-    joined = joined.withColumnRenamed("txn_type", "transaction_type")
-    return joined.select(*[c for c in SUMMARY_COLUMNS if c in joined.columns])
+        joined = _counted_out(weighted_events(events).join(txns, "transaction_id"))
+    return _in_order(enrich_events(joined, funnel_stages, error_codes, small, attributes))
 
 
 def build_summary(
     tables: PaymentTables,
     max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
-    hot_rows: int = DEFAULT_HOT_ROWS,
     attributes: Collection[str] = ATTRIBUTES,
     distinct_events: bool = False,
 ) -> DataFrame:
@@ -145,8 +163,21 @@ def build_summary(
         tables.funnel_stages,
         tables.error_codes,
         max_broadcast_rows,
-        None,
-        hot_rows,
-        attributes=attributes,
-        distinct_events=distinct_events,
+        attributes,
+        distinct_events,
     )
+
+
+def build_last_stage(tables: PaymentTables, max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """:func:`paylens.operators.funnel.last_stage` of the summary of raw tables. Only
+    the columns that differ between a payment's events are reduced; the payment's own
+    columns are joined to the result."""
+    banks = clean_banks(tables.banks)
+    lookups = {"devices": tables.devices, "banks": banks, "funnel_stages": tables.funnel_stages,
+               "error_codes": tables.error_codes}
+    small = small_lookups(lookups, max_broadcast_rows)
+    events = clean_stage_events(tables.stage_events).select("transaction_id", "stage_id", "stage_status", "error_code")
+    last = last_stage(enrich_events(events, tables.funnel_stages, tables.error_codes, small))
+    joined = last.join(
+        enrich_transactions(clean_transactions(tables.transactions), tables.devices, banks, small), "transaction_id")
+    return joined.withColumnRenamed("txn_type", "transaction_type").select(*SUMMARY_COLUMNS, "stage_num")

@@ -44,8 +44,8 @@ def rows_with(spark: SparkSession, data_dir: str, *attributes: str) -> DataFrame
 
 
 def payments_with(spark: SparkSession, data_dir: str, *attributes: str) -> DataFrame:
-    """The same with equal rows of a payment combined, for reports that count
-    payments."""
+    """The same with a payment's rows combined where the report cannot tell them
+    apart, for reports that count payments."""
     return model.build_summary(
         read_tables(spark, data_dir, SUMMARY_TABLES), attributes=attributes, distinct_events=True)
 
@@ -189,7 +189,7 @@ def stage_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def last_stage(spark: SparkSession, data_dir: str) -> DataFrame:
-    return funnel.last_stage(summary_of(spark, data_dir))
+    return model.build_last_stage(read_tables(spark, data_dir, SUMMARY_TABLES))
 
 
 def sample_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -237,7 +237,7 @@ def customer_failure_concentration(spark: SparkSession, data_dir: str) -> DataFr
 
 
 def deemed_approved_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
-    return failures.deemed_approved_exposure(rows_with(spark, data_dir, "error", "payer_bank"))
+    return failures.deemed_approved_exposure(payments_with(spark, data_dir, "error", "payer_bank"))
 
 
 # Failure rates by segment ---------------------------------------------------------
@@ -272,7 +272,7 @@ def daily_failure_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stage_failure_by_tier(spark: SparkSession, data_dir: str) -> DataFrame:
-    return segments.stage_failure_by_tier(rows_with(spark, data_dir, "payer_bank"), BANK_PROCESSING_STAGE)
+    return segments.stage_failure_by_tier(payments_with(spark, data_dir, "payer_bank"), BANK_PROCESSING_STAGE)
 
 
 def stage_failure_by_bank(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -339,14 +339,14 @@ def _compared_rates(summary: DataFrame) -> DataFrame:
 
 
 def segment_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
-    compared = segments.compare_segments(_compared_rates(rows_with(spark, data_dir, "device", "payer_bank")))
+    compared = segments.compare_segments(_compared_rates(payments_with(spark, data_dir, "device", "payer_bank")))
     return compared.select(
         "dimension", "segment", "failure_pct", "baseline_pct", "rate_ratio", "gap_pp"
     ).orderBy("dimension", "segment")
 
 
 def segment_significance(spark: SparkSession, data_dir: str) -> DataFrame:
-    compared = segments.compare_segments(_compared_rates(rows_with(spark, data_dir, "device", "payer_bank")))
+    compared = segments.compare_segments(_compared_rates(payments_with(spark, data_dir, "device", "payer_bank")))
     return segments.two_proportion_test(compared).orderBy("dimension", "segment")
 
 

@@ -1,6 +1,8 @@
 """Joins that keep a hot key out of any single task give the same rows as
 plain joins."""
 
+from dataclasses import replace
+
 from pyspark.sql import functions as F
 
 from paylens.operators import model
@@ -32,14 +34,21 @@ def test_hot_key_bound_raises_the_threshold(spark):
     assert hot_keys(big, "k", 1000, hot_rows=1, max_hot_keys=5).count() == 0
 
 
-def test_summary_with_hot_payments(spark):
+def test_summary_keeps_every_repeat_of_an_event(spark):
     folder = data_dir("sf0.01")
     tables = read_tables(spark, folder, ["transactions", "stage_events", "banks", "devices",
                                          "funnel_stages", "error_codes"])
-    summary = model.build_summary(tables, hot_rows=5)
-    # Every payment with more than 5 events takes the broadcast path.
     expected = [tuple(r.values()) for r in expected_tables.summary(folder).to_pylist()]
-    assert normalise(summary.collect()) == normalise(expected)
+    busy = expected[0][0]
+    repeats = tables.stage_events.where(F.col("transaction_id") == busy).crossJoin(spark.range(25_000)).drop("id")
+    events = tables.stage_events.unionByName(repeats)
+    # the repeats arrive as few rows and are counted out again
+    assert model.weighted_events(repeats).count() < repeats.count() / 500
+    summary = model.build_summary(replace(tables, stage_events=events))
+    own = [r for r in expected if r[0] == busy]
+    assert summary.where(F.col("transaction_id") == busy).count() == 25_001 * len(own)
+    assert normalise(summary.where(F.col("transaction_id") != busy).collect()) == normalise(
+        r for r in expected if r[0] != busy)
 
 
 def test_without_hot_keys_the_join_is_a_single_plain_join(spark):
