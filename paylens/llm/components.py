@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paylens.llm.tables import keep
+from paylens.llm.tables import discard, keep
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -25,9 +25,11 @@ def connected_components(links: DataFrame) -> DataFrame:
         large = keep(large, "large")
         least = large.groupBy("u").agg(F.min("v").alias("m"))
         small = large.join(least, "u")
+        before = edges
         edges = keep(
             small.where("v <> m").select(F.col("v").alias("u"), F.col("m").alias("v"))
             .unionByName(least.select("u", F.col("m").alias("v"))).distinct(), "small")
+        discard(before, large)
         # settled when every node has one link, to a node that has none itself
         ends = edges.select(F.col("u").alias("node"), F.lit(1).alias("up"), F.lit(0).alias("down")).unionByName(
             edges.select(F.col("v").alias("node"), F.lit(0).alias("up"), F.lit(1).alias("down")))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from paylens.llm.components import connected_components
 from paylens.llm.hashing import U, chunks, min_hashes, mix, seeded_min_hashes, shingle_hashes
-from paylens.llm.tables import keep, text_key, text_rows
+from paylens.llm.tables import discard, keep, text_key, text_rows
 
 WORDS = 5
 PERCENT = 75
@@ -27,7 +27,8 @@ MAX_DEPTH = 5
 
 def sketches(docs: DataFrame, words: int = WORDS) -> DataFrame:
     """doc_id, text_key, n_shingles, set_a and set_b (a 128-bit name of the set
-    of shingles) and sketch (its min-hashes)."""
+    of shingles), tokens (its first min-hashes) and sketch (the lowest byte of each
+    min-hash, which is equal wherever the min-hash is)."""
 
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
@@ -35,18 +36,20 @@ def sketches(docs: DataFrame, words: int = WORDS) -> DataFrame:
             for a, b in chunks(texts):
                 values, begins = shingle_hashes(texts[a:b], words)
                 sets = [np.unique(values[x:y]) for x, y in zip(begins, begins[1:])]
+                least = min_hashes(values, begins, SKETCH)
                 yield pd.DataFrame({
                     "doc_id": frame["doc_id"].iloc[a:b].array,
                     "text_key": frame["text_key"].iloc[a:b].array,
                     "n_shingles": [len(s) for s in sets],
                     "set_a": [int(mix(s).sum().astype(np.int64)) for s in sets],
                     "set_b": [int(mix(s ^ U(0x5BD1E995)).sum().astype(np.int64)) for s in sets],
-                    "sketch": list(min_hashes(values, begins, SKETCH))})
+                    "tokens": list(least[:, : TREES * BRANCHES]), "sketch": list(least.astype(np.int8))})
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     rows = text_rows(docs, "doc_id", "text").withColumn("text_key", text_key())
     return rows.mapInPandas(
-        run, f"doc_id {kind}, text_key long, n_shingles long, set_a long, set_b long, sketch array<int>")
+        run, f"doc_id {kind}, text_key long, n_shingles long, set_a long, set_b long, "
+             "tokens array<int>, sketch array<tinyint>")
 
 
 def shingle_sets(docs: DataFrame, nodes: DataFrame, words: int = WORDS) -> DataFrame:
@@ -62,7 +65,9 @@ def shingle_sets(docs: DataFrame, nodes: DataFrame, words: int = WORDS) -> DataF
                     "shingles": [np.unique(values[x:y]).view(np.int64) for x, y in zip(begins, begins[1:])]})
 
     texts = text_rows(docs, "doc_id", "text").withColumn("text_key", text_key())
-    return texts.join(nodes, ["doc_id", "text_key"]).select("node", "text").mapInPandas(
+    nodes = nodes.select("node", F.col("doc_id").alias("named_by"), F.col("text_key").alias("named_key"))
+    named = F.col("doc_id").eqNullSafe(F.col("named_by")) & (F.col("text_key") == F.col("named_key"))
+    return texts.join(nodes, named).select("node", "text").mapInPandas(
         run, "node long, shingles array<long>")
 
 
@@ -115,7 +120,7 @@ def _merged(members: DataFrame, links: DataFrame) -> DataFrame:
 
 def similar_sets(docs: DataFrame, classes: DataFrame, percent: int = PERCENT) -> DataFrame | None:
     """node, component over the distinct sets `classes` (node, doc_id, text_key,
-    n_shingles, sketch), or None if no two are linked.
+    n_shingles, tokens, sketch), or None if no two are linked.
 
     Each of TREES independent trees first branches its documents by BRANCHES
     min-hashes, so documents stay together where they share the smallest token.
@@ -130,17 +135,21 @@ def similar_sets(docs: DataFrame, classes: DataFrame, percent: int = PERCENT) ->
     depth, all trees miss it six times in a million, and pairs that share little
     part soon. What is left at MAX_DEPTH is compared whatever its size."""
     node_sketches = classes.select("node", "sketch")
-    level = classes.select("node", "n_shingles", F.posexplode(F.slice("sketch", 1, TREES * BRANCHES))).select(
+    level = classes.select("node", "n_shingles", F.posexplode("tokens")).select(
         F.xxhash64("pos", "col").alias("path"), "node", "n_shingles")
     members = _shared(level)
-    used = members.select("node").distinct().join(classes.drop("sketch", "n_shingles"), "node")
+    used = members.select("node").distinct().join(classes.drop("tokens", "sketch", "n_shingles"), "node")
     sets = keep(shingle_sets(docs, used), "sets")
-    links = keep(_confirmed(keep(_stars(members, node_sketches), "pairs"), sets, percent), "links")
+    stars = _stars(members, node_sketches)
+    links = keep(_confirmed(stars, sets, percent), "links")
+    discard(stars)
     labelled = _merged(
         members.select("path", "node", "n_shingles", F.col("node").alias("component")),
         links.select(F.col("a").alias("own"), F.col("b").alias("other")))
+    read = [members]
     for depth in range(1, MAX_DEPTH + 1):
         labelled = keep(labelled, "labelled")
+        discard(*read)
         largest = keep(
             labelled.groupBy("path", "component").agg(F.count("*").alias("count"), F.sum("n_shingles").alias("size"))
             .groupBy("path").agg(
@@ -149,18 +158,23 @@ def similar_sets(docs: DataFrame, classes: DataFrame, percent: int = PERCENT) ->
                     ((F.col("n") <= SMALL_NODE) & (F.col("size") <= SMALL_SHINGLES)).alias("small"))
             .where("others > 0"), "mixed")
         mixed = keep(labelled.join(largest, "path").join(node_sketches, "node"), "compared")
+        discard(labelled, largest)
         found = keep(_joined_inside(mixed.where("small"), sets, percent), "links")
         links = links.unionByName(found.select("a", "b"))
         large = mixed.where("not small")
         if large.isEmpty():
             break
         few = large if depth == MAX_DEPTH else large.where(F.col("others") <= FEW_OUTSIDE)
-        across = keep(_confirmed(keep(_across(few), "pairs"), sets, percent), "links")
+        pairs = keep(_across(few), "pairs")
+        across = keep(_confirmed(pairs, sets, percent), "links")
+        discard(pairs)
         links = links.unionByName(across.select("a", "b"))
         large = large.where(F.col("others") > FEW_OUTSIDE)
         if depth == MAX_DEPTH or large.isEmpty():
             break
-        labelled = _shared(_branches(_merged(large, found.unionByName(across)), sets)).drop("n")
+        branched = _shared(_branches(_merged(large, found.unionByName(across)), sets))
+        read, labelled = [mixed, branched], branched.drop("n")
+    discard(mixed, sets)
     return None if links.isEmpty() else connected_components(links)
 
 
@@ -195,7 +209,9 @@ def _shared(members: DataFrame) -> DataFrame:
     """The members of nodes with more than one, and n, each node's size."""
     members = keep(members, "paths")
     nodes = keep(members.groupBy("path").agg(F.count("*").alias("n")).where("n > 1"), "nodes")
-    return keep(members.join(nodes, "path"), "members")
+    shared = keep(members.join(nodes, "path"), "members")
+    discard(members, nodes)
+    return shared
 
 
 def _stars(members: DataFrame, sketches: DataFrame) -> DataFrame:
@@ -213,9 +229,11 @@ def _stars(members: DataFrame, sketches: DataFrame) -> DataFrame:
         .join(sketches.select(F.col("node").alias("a"), F.col("sketch").alias("one")), "a")
         .select("a", "b", _agreeing("one", "two").alias("same")).where(F.col("same") >= _PLAUSIBLE))
     clear = F.col("same") >= SKETCH * 0.85
-    return likely.groupBy("b").agg(F.min(F.struct(
+    best = keep(likely.groupBy("b").agg(F.min(F.struct(
         (~clear).alias("unclear"), F.when(~clear, -F.col("same")).alias("rank"), "a")).alias("best")
-    ).select("best.a", "b")
+    ).select("best.a", "b"), "pairs")
+    discard(company, centres, stars)
+    return best
 
 
 def _by_node(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -314,7 +332,7 @@ def _across(nodes: DataFrame) -> DataFrame:
 
 
 def near_duplicates(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
-    """One row per document: doc_id, n_shingles, component_id and kept.
+    """One row per document: doc_id, text_key, n_shingles, component_id and kept.
 
     Documents are linked when 100 times their shared five-word shingles are at
     least `percent` times all their shingles together; component_id is the
@@ -322,14 +340,14 @@ def near_duplicates(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     fewer than five words has one shingle of them all; a missing text or one
     without words has none and is linked with nothing. Documents with equal sets
     are one class and are compared once. Rows that repeat an id are documents of
-    their own with that id."""
+    their own with that id, told apart by text_key."""
     rows = keep(sketches(docs), "sketches")
     name = ["set_a", "set_b", "n_shingles"]
     classes = keep(
         rows.where("n_shingles > 0").groupBy(*name)
-        .agg(F.min("doc_id").alias("least"), F.min(F.struct("doc_id", "text_key", "sketch")).alias("one"))
+        .agg(F.min("doc_id").alias("least"), F.min(F.struct("doc_id", "text_key", "tokens", "sketch")).alias("one"))
         .select(F.monotonically_increasing_id().alias("node"), *name, "least", "one.*"), "classes")
-    components = similar_sets(docs, classes.select("node", "doc_id", "text_key", "n_shingles", "sketch"), percent)
+    components = similar_sets(docs, classes.select("node", "doc_id", "text_key", "n_shingles", "tokens", "sketch"), percent)
     named = classes.select("node", *name, "least")
     if components is not None:
         joined = keep(named.join(components, "node", "left").withColumn(
@@ -339,8 +357,9 @@ def near_duplicates(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     else:
         named = named.withColumn("component_id", F.col("least"))
     ids = keep(named.select(*name, "component_id"), "components")
-    found = rows.drop("sketch", "text_key").join(ids, name, "left")
+    discard(classes, *([joined] if components is not None else []))
+    found = rows.drop("tokens", "sketch").join(ids, name, "left")
     component = F.coalesce("component_id", "doc_id")
     return found.select(
-        "doc_id", "n_shingles", component.alias("component_id"),
+        "doc_id", "text_key", "n_shingles", component.alias("component_id"),
         F.coalesce(F.col("doc_id") == component, F.lit(True)).alias("kept"))

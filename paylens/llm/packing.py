@@ -24,10 +24,12 @@ DIMENSIONS, BITS = 4, 10
 _CACHED_WORDS = 500_000
 # The vocabulary cuts between letters and the marks or digits after them, so texts may be cut there too.
 _WORD_ENDS = re.compile(rb"(?<=[a-z])(?=[!-@\[-`{-~])")
+_PROBE = "One  Two,three \n\tÜber été's 2024-x (T\u0308) 日本 "
 _LAST_LATIN = "\u024f"
 # Byte-level vocabularies write bytes without a visible Latin-1 character as the characters from 256 on.
 _VISIBLE = {*range(33, 127), *range(161, 173), *range(174, 256)}
 _BYTE_SYMBOLS = {byte: 256 + i for i, byte in enumerate(b for b in range(256) if b not in _VISIBLE)}
+_COMBINING = re.compile(rb"\xcc|\xcd[\x80-\xaf]")
 _SPECIAL = re.compile(rb"<\|(?:start|end)oftext\|>")
 
 
@@ -45,11 +47,15 @@ class WordTokens(dict):
         super().__init__()
         self.rare: dict[bytes, bytes] = {}
         self.tokenizer = Tokenizer.from_file(path)
+        whole = self.tokenizer.encode(_PROBE, add_special_tokens=False).ids
+        if self.encode([_PROBE]) != [struct.pack(f"<{len(whole)}I", *whole)]:
+            raise ValueError(f"{path} joins or tells apart what lies between words")
 
     def _pieces(self, text: str) -> list[bytes]:
         folded = text.encode().lower()
-        # a special token's name is one piece as it stands, capitals and all
-        if b"<|" in folded and _SPECIAL.search(folded):
+        # a special token's name is one piece as it stands, capitals and all, and a capital
+        # joins a mark that follows it before it is folded
+        if b"<|" in folded and _SPECIAL.search(folded) or _COMBINING.search(folded):
             return text.encode().split()
         return _WORD_ENDS.sub(b" ", folded).split()
 

@@ -62,7 +62,7 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
 
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """The group of near-duplicates that each document belongs to."""
-    return near_duplicates(read_documents(spark, folder))
+    return near_duplicates(read_documents(spark, folder)).drop("text_key")
 
 
 def shared_line_removal(spark: SparkSession, folder: str) -> DataFrame:

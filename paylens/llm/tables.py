@@ -25,7 +25,16 @@ def keep(df: DataFrame, purpose: str) -> DataFrame:
     spark = df.sparkSession
     path = fresh_folder(spark, purpose)
     df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    kept = spark.read.schema(df.schema).parquet(path)
+    kept.kept_at = path
+    return kept
+
+
+def discard(*kept: DataFrame) -> None:
+    """Delete the files of results that :func:`keep` wrote and no later step reads."""
+    for df in kept:
+        path = df.sparkSession._jvm.org.apache.hadoop.fs.Path(df.kept_at)
+        path.getFileSystem(df.sparkSession._jsparkSession.sessionState().newHadoopConf()).delete(path, True)
 
 
 def text_key(text: str = "text") -> Column:

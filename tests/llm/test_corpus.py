@@ -109,7 +109,7 @@ def test_suffix_order_is_sorted_with_common_prefixes():
 
 
 def test_near_duplicates(docs, rows, nothing):
-    got = sorted(tuple(r) for r in near_duplicates(docs).collect())
+    got = sorted(tuple(r) for r in near_duplicates(docs).drop("text_key").collect())
     assert got == sorted(brute_force.near_groups(pairs(rows)))
     assert near_duplicates(nothing).count() == 0
 
@@ -170,7 +170,7 @@ def test_word_tokens_are_those_of_whole_texts(monkeypatch, cached):
     # made up to hold everything that the vocabulary treats in its own way
     texts = [
         "", "  ", "a<|ENDOFTEXT|>b <|endoftext|>X,y", "don't'S, 'tab ll'Re5 A,,B..c'd''s", "\u0391\u03a3, e\u0301, =\u0338,",
-        "a\u2014 \u2014,b\u00a0c\u2003d\x85e \x1cf", "\u0130, i\u0130.", "<|startofTEXT", "abc1x abc abc",
+        "a\u2014 \u2014,b\u00a0c\u2003d\x85e \x1cf", "\u0130, i\u0130.", "T\u0308 H\u0331x J\u030c.", "<|startofTEXT", "abc1x abc abc",
         " ".join(f"a{chr(c)} {chr(c)}e" for c in range(161, 700))]
     whole = [b"".join(i.to_bytes(4, "little") for i in words.tokenizer.encode(t, add_special_tokens=False).ids) for t in texts]
     assert words.encode(texts) == whole
