@@ -133,27 +133,27 @@ def page_lines(page: str) -> tuple[list[str], np.ndarray, np.ndarray]:
 
 
 def main_text(page: str, window: int = WINDOW, surge: int = SURGE_CHARS) -> str:
-    """All lines of the page's article or main elements; on a page without, the
-    lines between the surges and dives of its text.
+    """The lines between the surges and dives of the page's text.
 
-    The text outside links is summed over `window` lines from each line on. Text
-    surges where the sum passes `surge` characters and dives where the sum falls to
-    nothing; all lines between the two are kept."""
+    Text is summed over `window` lines from each line on; link text counts only inside
+    an article or main element. Text surges where the sum passes `surge` characters and
+    dives where the sum falls to nothing. Where such a stretch lies in articles, it is
+    widened to all their lines, short ones and links too, and text beside them goes."""
     lines, plain, inside = page_lines(page)
-    if inside.any():
-        return "\n".join(line for line, own in zip(lines, inside) if own)
     if not lines:
         return ""
-    sums = np.convolve(plain, np.ones(window, dtype=int))[window - 1 :]
+    weights = np.where(inside, [len(x) for x in lines], plain)
+    sums = np.convolve(weights, np.ones(window, dtype=int))[window - 1 :]
     # a page whose text nowhere reaches the bound has its peak as the surge
     surge = min(surge, int(sums.max()))
-    kept: list[str] = []
+    chosen = np.zeros(len(lines), dtype=bool)
     on = False
-    for line, total in zip(lines, sums):
-        on = total > 0 and (on or total >= surge)
-        if on:
-            kept.append(line)
-    return "\n".join(kept)
+    for i, total in enumerate(sums):
+        chosen[i] = on = total > 0 and (on or total >= surge)
+    stretch = np.cumsum(np.r_[True, inside[1:] != inside[:-1]])
+    articles = np.unique(stretch[chosen & inside])
+    kept = np.isin(stretch, articles) if len(articles) else chosen
+    return "\n".join(line for line, k in zip(lines, kept) if k)
 
 
 def extract_text(pages: DataFrame) -> DataFrame:

@@ -268,6 +268,17 @@ def test_page_text_keeps_links_and_short_paragraphs():
     assert main_text(page).split("\n") == lines
 
 
+def test_surges_and_dives_choose_the_text():
+    text = "A calm river ran along the green hills until evening, and nobody spoke of it."
+    story = f"<article><p>Short.</p><p>{text}</p><p>{text}</p><p><a href='/'>More</a></p></article>"
+    wanted = f"Short.\n{text}\n{text}\nMore"
+    links = "".join(f"<div><a href='/{i}'>A link of some length {i}</a></div>" for i in range(5))
+    # the text dives to links after the first article and does not surge in the second
+    assert main_text(f"<div>Today</div>{story}{links}<article><p>Tiny.</p></article>") == wanted
+    # without such elements, the links after the text are left out
+    assert main_text(f"<div>{text}</div><div>{text}</div>{links}") == f"{text}\n{text}"
+
+
 def test_page_text_beside_teasers():
     text = "A calm river ran along the green hills until evening, and nobody spoke of it."
     page = f'<div class="layout has-sidebar"><div>{text}</div><div class="related"><article>Teaser</article></div></div>'
