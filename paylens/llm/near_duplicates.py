@@ -3,7 +3,8 @@ similarity join."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from math import comb
 
 import numpy as np
 import pandas as pd
@@ -11,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paylens.llm.components import connected_components
+from paylens.llm.filters import fill_filter, may_contain
 from paylens.llm.hashing import U, chunks, min_hashes, mix, seeded_min_hashes, shingle_hashes
 from paylens.llm.tables import discard, keep, text_key, text_rows
 
@@ -18,7 +20,7 @@ WORDS = 5
 PERCENT = 75
 TREES = 6
 BRANCHES = 2
-SKETCH = 32
+SKETCH, QUICK = 128, 32
 SMALL_NODE, SMALL_SHINGLES = 4096, 1 << 22
 FEW_OUTSIDE = 48
 CHILDREN, TOKENS = 6, 4
@@ -64,7 +66,15 @@ def shingle_sets(docs: DataFrame, nodes: DataFrame, words: int = WORDS) -> DataF
                     "node": frame["node"].iloc[a:b].array,
                     "shingles": [np.unique(values[x:y]).view(np.int64) for x, y in zip(begins, begins[1:])]})
 
-    texts = text_rows(docs, "doc_id", "text").withColumn("text_key", text_key())
+    name = F.xxhash64("doc_id", "text_key")
+    # most texts stay where they are: only those that the filter lets through are shuffled
+    wanted = docs.sparkSession.sparkContext.broadcast(fill_filter(nodes.select(F.array(name).alias("hashes"))))
+
+    @F.pandas_udf("boolean")
+    def named_here(names: pd.Series) -> pd.Series:
+        return pd.Series(may_contain(wanted.value, names.to_numpy()))
+
+    texts = text_rows(docs, "doc_id", "text").withColumn("text_key", text_key()).where(named_here(name))
     nodes = nodes.select("node", F.col("doc_id").alias("named_by"), F.col("text_key").alias("named_key"))
     named = F.col("doc_id").eqNullSafe(F.col("named_by")) & (F.col("text_key") == F.col("named_key"))
     return texts.join(nodes, named).select("node", "text").mapInPandas(
@@ -77,13 +87,25 @@ def _agreeing(x: str, y: str) -> Column:
         F.zip_with(x, y, lambda a, b: (a == b).cast("int")), F.lit(0), lambda total, one: total + one)
 
 
-# A pair at three quarters shares fewer of its 32 min-hashes once in a million times.
-_PLAUSIBLE = 12
+def least_agreeing(functions: int, percent: int) -> int:
+    """How many of so many min-hashes a pair at `percent` shares at least, but for
+    once in a million times."""
+    share, below = percent / 100, 0.0
+    for k in range(functions):
+        below += comb(functions, k) * share**k * (1 - share) ** (functions - k)
+        if below > 1e-6:
+            return k
+    return functions
+
+
+def _like_sizes(x: str, y: str, percent: int) -> Column:
+    """Sets of other sizes share less than `percent`, whatever they hold."""
+    return F.lit(100) * F.least(x, y) >= F.lit(percent) * F.greatest(x, y)
 
 
 def _low_bits(sketch: str) -> Column:
-    """The two lowest bits of each of 32 min-hashes in one integer."""
-    return F.aggregate(sketch, F.lit(0).cast("long"), lambda bits, x: F.shiftleft(bits, 2).bitwiseOR(x.bitwiseAND(3)))
+    """The two lowest bits of each of the first QUICK min-hashes in one integer."""
+    return F.aggregate(F.slice(sketch, 1, QUICK), F.lit(0).cast("long"), lambda bits, x: F.shiftleft(bits, 2).bitwiseOR(x.bitwiseAND(3)))
 
 
 def _maybe_similar(x: str, y: str) -> Column:
@@ -91,19 +113,22 @@ def _maybe_similar(x: str, y: str) -> Column:
     them, which as rarely fails for a pair at three quarters."""
     unlike = F.col(x).bitwiseXOR(F.col(y))
     unlike = unlike.bitwiseOR(F.shiftrightunsigned(unlike, 1)).bitwiseAND(F.lit(0x5555555555555555))
-    return F.bit_count(unlike) <= SKETCH // 2
+    return F.bit_count(unlike) <= QUICK // 2
 
 
-def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The rows of pairs (a, b, ...) whose full sets are similar enough."""
+def _confirmed(pairs: DataFrame, sets_of: Callable[[DataFrame], DataFrame], percent: int) -> DataFrame:
+    """The rows of pairs (a, b, ...) whose full sets are similar enough, kept."""
+    sets = sets_of(pairs.select(F.explode(F.array("a", "b")).alias("node")))
     one = sets.select(F.col("node").alias("a"), F.col("shingles").alias("first"))
     two = sets.select(F.col("node").alias("b"), F.col("shingles").alias("second"))
     shared = F.size(F.array_intersect("first", "second"))
-    return (
+    found = keep(
         pairs.join(two, "b").join(one, "a")
         .select(*pairs.columns, shared.alias("shared"), (F.size("first") + F.size("second")).alias("sizes"))
         .where(F.lit(100) * F.col("shared") >= F.lit(percent) * (F.col("sizes") - F.col("shared")))
-        .select(pairs.columns))
+        .select(pairs.columns), "links")
+    discard(sets)
+    return found
 
 
 def _merged(members: DataFrame, links: DataFrame) -> DataFrame:
@@ -133,15 +158,23 @@ def similar_sets(docs: DataFrame, classes: DataFrame, percent: int = PERCENT) ->
     branch again into CHILDREN nodes by TOKENS min-hashes each, of functions that
     no other path uses, so that trees and levels are independent: of a pair at three quarters 5 of 6 trees keep it together at any
     depth, all trees miss it six times in a million, and pairs that share little
-    part soon. What is left at MAX_DEPTH is compared whatever its size."""
+    part soon. What is left at MAX_DEPTH is compared whatever its size.
+
+    Sketches alone tell which documents may be similar at all; full sets are made
+    from the texts of these only, for the step that confirms them."""
     node_sketches = classes.select("node", "sketch")
+
+    def sets_of(nodes: DataFrame) -> DataFrame:
+        named = keep(classes.select("node", "doc_id", "text_key").join(nodes.distinct(), "node"), "named")
+        sets = keep(shingle_sets(docs, named), "sets")
+        discard(named)
+        return sets
+
     level = classes.select("node", "n_shingles", F.posexplode("tokens")).select(
         F.xxhash64("pos", "col").alias("path"), "node", "n_shingles")
     members = _shared(level)
-    used = members.select("node").distinct().join(classes.drop("tokens", "sketch", "n_shingles"), "node")
-    sets = keep(shingle_sets(docs, used), "sets")
-    stars = _stars(members, node_sketches)
-    links = keep(_confirmed(stars, sets, percent), "links")
+    stars = _stars(members, classes.select("node", "sketch", "n_shingles"), percent)
+    links = _confirmed(stars, sets_of, percent)
     discard(stars)
     labelled = _merged(
         members.select("path", "node", "n_shingles", F.col("node").alias("component")),
@@ -159,22 +192,22 @@ def similar_sets(docs: DataFrame, classes: DataFrame, percent: int = PERCENT) ->
             .where("others > 0"), "mixed")
         mixed = keep(labelled.join(largest, "path").join(node_sketches, "node"), "compared")
         discard(labelled, largest)
-        found = keep(_joined_inside(mixed.where("small"), sets, percent), "links")
+        found = _joined_inside(mixed.where("small"), sets_of, percent)
         links = links.unionByName(found.select("a", "b"))
         large = mixed.where("not small")
         if large.isEmpty():
             break
         few = large if depth == MAX_DEPTH else large.where(F.col("others") <= FEW_OUTSIDE)
-        pairs = keep(_across(few), "pairs")
-        across = keep(_confirmed(pairs, sets, percent), "links")
+        pairs = keep(_across(few, percent), "pairs")
+        across = _confirmed(pairs, sets_of, percent)
         discard(pairs)
         links = links.unionByName(across.select("a", "b"))
         large = large.where(F.col("others") > FEW_OUTSIDE)
         if depth == MAX_DEPTH or large.isEmpty():
             break
-        branched = _shared(_branches(_merged(large, found.unionByName(across)), sets))
+        branched = _branches(_merged(large, found.unionByName(across)), sets_of)
         read, labelled = [mixed, branched], branched.drop("n")
-    discard(mixed, sets)
+    discard(mixed)
     return None if links.isEmpty() else connected_components(links)
 
 
@@ -189,9 +222,11 @@ def child_paths(shingles: np.ndarray, paths: np.ndarray) -> np.ndarray:
     return names.view(np.int64)
 
 
-def _branches(members: DataFrame, sets: DataFrame) -> DataFrame:
+def _branches(members: DataFrame, sets_of: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """The members (path, node, n_shingles, component) of large nodes in the nodes
     that these branch into. A document's full set is read once for all its paths."""
+    paths = keep(members.groupBy("node", "n_shingles", "component").agg(F.collect_list("path").alias("paths")), "large")
+    sets = sets_of(paths.select("node"))
 
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
@@ -201,8 +236,10 @@ def _branches(members: DataFrame, sets: DataFrame) -> DataFrame:
                 yield pd.DataFrame({"path": np.concatenate(found)} | {
                     c: np.repeat(frame[c].to_numpy(), times) for c in ("node", "n_shingles", "component")})
 
-    paths = members.groupBy("node", "n_shingles", "component").agg(F.collect_list("path").alias("paths"))
-    return paths.join(sets, "node").mapInPandas(run, "path long, node long, n_shingles long, component long")
+    branched = _shared(paths.join(sets, "node").mapInPandas(
+        run, "path long, node long, n_shingles long, component long"))
+    discard(paths, sets)
+    return branched
 
 
 def _shared(members: DataFrame) -> DataFrame:
@@ -214,7 +251,7 @@ def _shared(members: DataFrame) -> DataFrame:
     return shared
 
 
-def _stars(members: DataFrame, sketches: DataFrame) -> DataFrame:
+def _stars(members: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
     """One pair (a, b) per document b that is likely similar to the centre a of one
     of its nodes: the smallest a among the clearly similar, or else the most
     similar. A node's centre is the document that shares nodes with most others,
@@ -225,9 +262,11 @@ def _stars(members: DataFrame, sketches: DataFrame) -> DataFrame:
     stars = keep(members.join(centres, "path").where("node <> centre.node").select(
         F.col("centre.node").alias("a"), F.col("node").alias("b")).distinct(), "stars")
     likely = (
-        stars.join(sketches.select(F.col("node").alias("b"), F.col("sketch").alias("two")), "b")
-        .join(sketches.select(F.col("node").alias("a"), F.col("sketch").alias("one")), "a")
-        .select("a", "b", _agreeing("one", "two").alias("same")).where(F.col("same") >= _PLAUSIBLE))
+        stars.join(sketches.select(F.col("node").alias("b"), F.col("sketch").alias("two"), F.col("n_shingles").alias("n")), "b")
+        .join(sketches.select(F.col("node").alias("a"), F.col("sketch").alias("one"), F.col("n_shingles").alias("m")), "a")
+        .where(_like_sizes("m", "n", percent))
+        .select("a", "b", _agreeing("one", "two").alias("same"))
+        .where(F.col("same") >= least_agreeing(SKETCH, percent)))
     clear = F.col("same") >= SKETCH * 0.85
     best = keep(likely.groupBy("b").agg(F.min(F.struct(
         (~clear).alias("unclear"), F.when(~clear, -F.col("same")).alias("rank"), "a")).alias("best")
@@ -251,16 +290,42 @@ def _by_node(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield rest
 
 
-def _have_partners(sketches: np.ndarray, components: np.ndarray) -> np.ndarray:
-    """Which of a node's documents are likely similar to one of another component."""
-    found = np.zeros(len(sketches), dtype=bool)
-    columns = np.ascontiguousarray(sketches.T)
-    for a in range(0, len(found), 256):
-        same = np.zeros((len(sketches[a : a + 256]), len(sketches)), dtype=np.uint8)
+def _join(group: np.ndarray, i: np.ndarray, j: np.ndarray) -> None:
+    """Give all that the links between i and j connect the smallest index among them."""
+    while len(i):
+        np.minimum.at(group, np.maximum(group[i], group[j]), np.minimum(group[i], group[j]))
+        while (group[group] != group).any():
+            group[:] = group[group]
+        apart = group[i] != group[j]
+        i, j = i[apart], j[apart]
+
+
+def likely_groups(sketches: np.ndarray, sizes: np.ndarray, components: np.ndarray, percent: int) -> np.ndarray:
+    """Per document of a node the group that likely links between different
+    components put it in, or -1 where it has none. In order of size, each meets
+    only those that are not too large for it; QUICK min-hashes choose the pairs
+    whose whole sketches are compared."""
+    order = np.argsort(sizes, kind="stable")
+    sketches, sizes, components = sketches[order], sizes[order], components[order]
+    group, found = np.arange(len(order)), np.zeros(len(order), dtype=bool)
+    columns = np.ascontiguousarray(sketches[:, :QUICK].T)
+    quick, whole = least_agreeing(QUICK, percent), least_agreeing(SKETCH, percent)
+    for a in range(0, len(order), 256):
+        rows = slice(a, min(a + 256, len(order)))
+        end = np.searchsorted(sizes, sizes[rows.stop - 1] * 100 // percent, side="right")
+        same = np.zeros((rows.stop - a, end - a), dtype=np.uint8)
         for column in columns:
-            same += column[a : a + 256, None] == column
-        found[a : a + 256] = ((same >= _PLAUSIBLE) & (components[a : a + 256, None] != components)).any(axis=1)
-    return found
+            same += column[rows, None] == column[a:end]
+        near = (same >= quick) & (components[rows, None] != components[a:end])
+        x, y = np.nonzero(np.triu(near, 1) & (100 * sizes[rows, None] >= percent * sizes[a:end]))
+        for k in range(0, len(x), 1 << 17):
+            i, j = x[k : k + (1 << 17)] + a, y[k : k + (1 << 17)] + a
+            alike = (sketches[i] == sketches[j]).sum(axis=1) >= whole
+            found[i[alike]] = found[j[alike]] = True
+            _join(group, i[alike], j[alike])
+    out = np.empty_like(group)
+    out[order] = np.where(found, group, -1)
+    return out
 
 
 def linked_groups(sets: list[np.ndarray], percent: int) -> np.ndarray:
@@ -291,16 +356,21 @@ def linked_groups(sets: list[np.ndarray], percent: int) -> np.ndarray:
     return group
 
 
-def _joined_inside(nodes: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def _joined_inside(nodes: DataFrame, sets_of: Callable[[DataFrame], DataFrame], percent: int) -> DataFrame:
     """Pairs (a, b, own, other) of documents that links within a node connect,
     and their components, which differ. Only documents with a likely partner
-    bring their full sets."""
+    bring their full sets, once for each group of them: a group is named by its
+    documents, so that several nodes that hold it name it alike."""
 
     def partners(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for node in _by_node(frames):
-            found = _have_partners(np.stack(node["sketch"].tolist()), node["component"].to_numpy())
+            group = likely_groups(
+                np.stack(node["sketch"].tolist()), node["n_shingles"].to_numpy(), node["component"].to_numpy(), percent)
+            found = group >= 0
             if found.any():
-                yield node.loc[found, ["path", "node", "component"]]
+                names = np.zeros(len(group), dtype=U)
+                np.add.at(names, group[found], mix(node["node"].to_numpy()[found].view(U) + U(1)))
+                yield node.loc[found, ["node", "component"]].assign(path=names[group[found]].view(np.int64))
 
     def connected(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for node in _by_node(frames):
@@ -311,23 +381,28 @@ def _joined_inside(nodes: DataFrame, sets: DataFrame, percent: int) -> DataFrame
                 yield pd.DataFrame({
                     "a": names[group[found]], "b": names[found], "own": components[group[found]], "other": components[found]})
 
-    likely = keep(nodes.select("path", "node", "component", "sketch").repartition("path").sortWithinPartitions(
-        "path").mapInPandas(partners, "path long, node long, component long"), "likely")
-    return likely.join(sets, "node").repartition("path").sortWithinPartitions("path").mapInPandas(
-        connected, "a long, b long, own long, other long").distinct()
+    likely = keep(nodes.select("path", "node", "n_shingles", "component", "sketch").repartition("path").sortWithinPartitions(
+        "path").mapInPandas(partners, "node long, component long, path long").distinct(), "likely")
+    sets = sets_of(likely.select("node"))
+    links = keep(likely.join(sets, "node").repartition("path").sortWithinPartitions("path").mapInPandas(
+        connected, "a long, b long, own long, other long").distinct(), "links")
+    discard(likely, sets)
+    return links
 
 
-def _across(nodes: DataFrame) -> DataFrame:
+def _across(nodes: DataFrame, percent: int) -> DataFrame:
     """Likely similar pairs of one node's documents from different components,
     one of them outside the largest."""
     nodes = nodes.withColumn("bits", _low_bits("sketch"))
     outside = nodes.where("component <> main").select(
-        "path", F.col("bits").alias("low"), F.col("node").alias("a"), F.col("component").alias("own"), F.col("sketch").alias("one"))
-    everyone = nodes.select("path", "bits", F.col("node").alias("b"), "component", "main", F.col("sketch").alias("two"))
+        "path", F.col("bits").alias("low"), F.col("node").alias("a"), F.col("component").alias("own"), F.col("sketch").alias("one"),
+        F.col("n_shingles").alias("m"))
+    everyone = nodes.select("path", "bits", F.col("n_shingles").alias("n"), F.col("node").alias("b"), "component", "main", F.col("sketch").alias("two"))
     return outside.join(
         everyone, (outside.path == everyone.path) & (F.col("own") != F.col("component"))
         & ((F.col("component") == F.col("main")) | (F.col("a") < F.col("b")))
-        & _maybe_similar("low", "bits") & (_agreeing("one", "two") >= _PLAUSIBLE)
+        & _like_sizes("m", "n", percent) & _maybe_similar("low", "bits")
+        & (_agreeing("one", "two") >= least_agreeing(SKETCH, percent))
     ).select("a", "b", "own", F.col("component").alias("other")).distinct()
 
 

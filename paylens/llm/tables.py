@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from paylens.session import fresh_folder
 from paylens.sources.tables import read_table
 
+_REMOVE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def text_rows(df: DataFrame, key: str, text: str) -> DataFrame:
     """Only the id and the text column, a missing text read as empty. Other
@@ -21,10 +23,17 @@ def read_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 def keep(df: DataFrame, purpose: str) -> DataFrame:
     """Write a result below the shared checkpoint folder and read it back, so
-    that later steps start from files that outlive any executor."""
+    that later steps start from files that outlive any executor. The shuffle
+    files behind the result go with the write, so a job of many steps needs the
+    disk of one."""
     spark = df.sparkSession
     path = fresh_folder(spark, purpose)
-    df.write.parquet(path)
+    before = spark.conf.get(_REMOVE_SHUFFLES)
+    spark.conf.set(_REMOVE_SHUFFLES, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(_REMOVE_SHUFFLES, before)
     kept = spark.read.schema(df.schema).parquet(path)
     kept.kept_at = path
     return kept

@@ -124,6 +124,22 @@ def test_near_duplicates_in_large_families(spark, monkeypatch):
     assert [r.doc_id for r in got if r.component_id != r.doc_id // 2 * 2] == []
 
 
+def test_likely_groups_join_similar_sets_of_different_components():
+    import numpy as np
+
+    chance = np.random.default_rng(3)
+    base = chance.integers(-128, 128, (90, 128), dtype=np.int8)
+    sketches = np.repeat(base, 4, axis=0)  # 90 families of 4
+    sketches[::4, :20] = 0
+    sizes, components = np.repeat(np.arange(90) % 7 * 100 + 100, 4), np.arange(360)
+    sizes[3::4] *= 2  # too large for their family
+    components[8:12] = 5  # already joined
+    group = near_duplicates_module.likely_groups(sketches, sizes, components, 75).reshape(90, 4)
+    joined = [i for i in range(90) if i != 2]
+    assert (group[joined, :3] == group[joined, :1]).all() and len(set(group[joined, 0])) == 89
+    assert (group[:, 3] == -1).all() and (group[2] == -1).all()
+
+
 def test_branching_is_independent_of_other_branches():
     import numpy as np
 
