@@ -9,8 +9,9 @@ import uuid
 import zlib
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paylens.llm.tables import keep
@@ -18,6 +19,7 @@ from paylens.session import fresh_folder
 
 MIN_REVISIT_BYTES = 1000
 ROLL_BYTES = 64 << 20
+BOUND_SAMPLES = 64
 CRAWLED = "2024-01-01T00:00:00Z"
 
 
@@ -83,6 +85,22 @@ class _Shard:
         return self.name, self.records, self.size, self.sha.hexdigest()
 
 
+def page_ranges(pages: DataFrame, parts: int) -> Column:
+    """The range of page ids, of `parts` that hold about equally many ids, that a
+    page belongs to. Bounds are taken from the ids with the smallest hashes, about
+    BOUND_SAMPLES a range, so the same pages always have the same bounds. Pages
+    without an id are in the first range."""
+    ids = pages.select("page_id").where("page_id is not null").distinct()
+    chosen = sorted(r.page_id for r in ids.orderBy(F.xxhash64("page_id"), "page_id").limit(parts * BOUND_SAMPLES).collect())
+    bounds = np.array([chosen[len(chosen) * k // parts] for k in range(1, parts)] if chosen else [], dtype=np.int64)
+
+    @F.pandas_udf("int")
+    def find(page_ids: pd.Series) -> pd.Series:
+        return pd.Series(np.searchsorted(bounds, page_ids.to_numpy(), side="right"))
+
+    return F.when(F.col("page_id").isNull(), 0).otherwise(find(F.coalesce("page_id", F.lit(0)).cast("long")))
+
+
 def write_archives(
     pages: DataFrame,
     folder: str,
@@ -92,7 +110,8 @@ def write_archives(
     """Write one record per page below `folder` and return the manifest: file,
     records, bytes, sha256. Only files in the manifest belong to the archive.
 
-    Pages are range-sorted by page_id. Each task writes its range to files that
+    Pages are range-sorted by page_id, in ranges that depend on the pages alone:
+    another run over the same pages writes the same files. Each task writes its range to files that
     it closes once they pass `roll_bytes` compressed bytes; a file gets its own
     name only when complete, and a repeated task writes the same bytes under the
     same names. Of the pages with one payload of at least `min_revisit_bytes`
@@ -119,8 +138,8 @@ def write_archives(
         "page_id", F.lit(0).alias("kind"), nothing.cast("string").alias("url"),
         nothing.cast("binary").alias("payload"), "digest", "refers_to"))
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ordered = both.repartitionByRange(parts, "page_id").sortWithinPartitions(
-        "page_id", "kind", "url", F.sha1("payload")).withColumn("part", F.spark_partition_id())
+    ordered = both.withColumn("part", page_ranges(pages, parts)).repartitionById(parts, "part").sortWithinPartitions(
+        "page_id", "kind", "url", F.sha1("payload"))
 
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         shard, number, current, known, done = None, 0, None, {}, []

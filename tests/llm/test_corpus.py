@@ -20,7 +20,7 @@ from paylens.llm.packing import hilbert_keys, pack_documents
 from paylens.llm.personal_data import find_personal_data
 from paylens.llm.quality_rules import apply_quality_rules
 from paylens.llm.suffix_sort import common_prefix, deep_shallow_order
-from paylens.llm.warc import archive_pages
+from paylens.llm.warc import archive_pages, write_archives
 from tests.llm import brute_force
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_lines int, path string"
@@ -330,3 +330,15 @@ def test_quality_model_learns_what_is_held_out(spark):
     scores = {r.doc_id: r.quality_score for r in quality_model.score_documents(docs, model).collect()}
     assert all((scores[i] > 0.7) == bool(i % 2) for i in range(160, 240)) and 0 <= scores[999] <= 1
     assert quality_model.train(docs, labels.limit(0)).score(["any"])[0] == 0.5
+
+
+def test_archives_are_the_same_on_every_run(spark, tmp_path):
+    pages = [(i * i, f"http://a/{i}", f"<p>{i % 700}</p>" * (i % 90)) for i in range(6000)] + [(None, None, None)]
+    df = spark.createDataFrame(pages, "page_id long, url string, html string")
+    runs = [write_archives(df.repartition(n), str(tmp_path / str(n)), roll_bytes=40_000) for n in (3, 7)]
+    one, two = [sorted(map(tuple, run.collect())) for run in runs]
+    assert one == two and sum(r[1] for r in one) == len(pages)
+    by_range = [0] * 8
+    for name, records, *_ in one:
+        by_range[int(name.split("-")[1])] += records
+    assert max(by_range) < 2 * min(by_range)
