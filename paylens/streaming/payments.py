@@ -4,26 +4,25 @@ Raw payment records and stage events arrive as streams, in landing order
 and in batches of any size; events may come before or after their payment,
 retries of a payment may come late, and nothing is dropped for lateness.
 One Structured Streaming query reads both streams (unioned under a common
-schema) and hands each micro-batch to :class:`PaymentStreamJob`, which
-keeps bucketed per-transaction stores (:mod:`paylens.streaming.store`):
-
-- ``transactions``: per id the preferred valid raw record so far (the
-  strict cleaning rule is a total order, so merging batch winners gives the
-  same record as cleaning the whole table at once); invalid records go to a
-  per-batch quarantine folder;
-- ``events``: every raw event, tagged with its batch and appended in
-  partitions of its own (a batch never rewrites stored events);
-- ``summary``: the transaction-by-stage rows of the touched buckets,
-  rebuilt from the two stores with the static lookups, so an event waits
-  until its transaction is known and a transaction's rows change when a
-  preferred retry arrives;
-- ``hourly`` and ``stops``: per-bucket partial counts (distinct counts add
-  up across buckets because a transaction lives in exactly one), summed
-  when read.
-
-Work per batch is proportional to the buckets it touches. The stream's
-checkpoint plus the stores' batch-keyed staging make every result exactly
-once across stops and restarts.
+schema) and hands each micro-batch to :class:`PaymentStreamJob`, which adds
+to three tables (:mod:`paylens.streaming.store`) and never rewrites what they hold:
+
+- ``transactions``: the valid raw records. The strict cleaning rule is a total
+  order, so the preferred record of an id among them is the one that cleaning the
+  whole table at once keeps; invalid records go to a per-batch quarantine folder;
+- ``events``: every raw event;
+- ``summary``: the transaction-by-stage rows that a batch brings. Its events meet
+  the records kept so far, and the records that it made the preferred ones meet all
+  earlier events. So an event waits until its transaction is known, and a
+  transaction's rows are written anew when a preferred retry arrives; those written
+  before that batch are then left out when the table is read.
+
+Hourly failures and stage stops are counted from the stored summary when read.
+
+Every row is tagged with its batch and a batch has partitions of its own, so it
+writes in proportion to its own rows and repeating it replaces the same files.
+With the stream's checkpoint this makes every result exactly once across stops
+and restarts.
 """
 
 from __future__ import annotations
@@ -35,18 +34,19 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from paylens.functions import pct, stage_order_key
+from paylens.functions import pct
 from paylens.operators.clean import (
     clean_banks,
     clean_stage_events,
     keep_preferred,
-    label_transactions,
+    reject_reason,
     type_transactions,
 )
-from paylens.operators.funnel import stage_stop_counts_from_positions
+from paylens.operators.funnel import stage_stop_counts
+from paylens.operators.joins import small_lookups
 from paylens.operators.model import join_summary
 from paylens.spec import DEFAULT_SPEC, RAW_TRANSACTION_COLUMNS, SUMMARY_COLUMNS
-from paylens.streaming.store import BUCKET, BucketedStore, bucket_of
+from paylens.streaming.store import BUCKET, BucketedStore
 
 KIND = "__kind"
 BATCH = "__batch"
@@ -56,6 +56,7 @@ _S = T.StringType()
 RAW_TRANSACTION_SCHEMA = T.StructType(
     [T.StructField(c, T.TimestampNTZType() if c == "loaded_at" else _S)
      for c in RAW_TRANSACTION_COLUMNS]
+    + [T.StructField(BATCH, T.LongType())]
 )
 EVENT_SCHEMA = T.StructType(
     [T.StructField(c, T.TimestampNTZType() if c == "loaded_at" else _S) for c in EVENT_COLUMNS]
@@ -65,18 +66,7 @@ SUMMARY_SCHEMA = T.StructType([
     T.StructField(c, T.TimestampNTZType() if c == "timestamp"
                   else T.DecimalType(12, 2) if c == "amount" else _S)
     for c in SUMMARY_COLUMNS
-])
-HOURLY_SCHEMA = T.StructType([
-    T.StructField("window_start", T.TimestampNTZType()),
-    T.StructField("payer_bank_id", _S),
-    T.StructField("total", T.LongType()),
-    T.StructField("failed", T.LongType()),
-])
-STOPS_SCHEMA = T.StructType([
-    T.StructField("last_pos", T.IntegerType()),
-    T.StructField("transactions", T.LongType()),
-])
-
+] + [T.StructField(BATCH, T.LongType())])
 
 def tagged_union(
     transactions: DataFrame | None, stage_events: DataFrame | None
@@ -109,94 +99,54 @@ class Lookups:
 
 
 class PaymentStreamJob:
-    """The stores below ``root`` and the per-batch upkeep of all of them."""
+    """The tables below ``root`` and the per-batch upkeep of all of them."""
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        root: str,
-        lookups: Lookups | None = None,
-        buckets: int = 64,
-    ) -> None:
+    def __init__(self, spark: SparkSession, root: str, lookups: Lookups | None = None) -> None:
         self.spark = spark
         self.root = root.rstrip("/")
         self.lookups = lookups
-        self.buckets = buckets
-        self.transactions = BucketedStore(
-            spark, f"{self.root}/transactions", "transaction_id", RAW_TRANSACTION_SCHEMA,
-            merge=lambda rows: keep_preferred(rows), buckets=buckets,
-        )
-        self.events = BucketedStore(
-            spark, f"{self.root}/events", "transaction_id", EVENT_SCHEMA, buckets=buckets,
-            append_column=BATCH,
-        )
-        self.summary_store = BucketedStore(
-            spark, f"{self.root}/summary", "transaction_id", SUMMARY_SCHEMA, buckets=buckets
-        )
-        self.hourly_store = BucketedStore(
-            spark, f"{self.root}/hourly", "payer_bank_id", HOURLY_SCHEMA, buckets=buckets
-        )
-        self.stops_store = BucketedStore(
-            spark, f"{self.root}/stops", "last_pos", STOPS_SCHEMA, buckets=buckets
-        )
+
+        def table(name: str, schema: T.StructType) -> BucketedStore:
+            return BucketedStore(spark, f"{self.root}/{name}", "transaction_id", schema,
+                                 buckets=1, append_column=BATCH)
+
+        self.transactions = table("transactions", RAW_TRANSACTION_SCHEMA)
+        self.events = table("events", EVENT_SCHEMA)
+        self.summary_store = table("summary", SUMMARY_SCHEMA)
 
     # Per-batch upkeep ------------------------------------------------------
 
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        try:
-            txns = batch.where(F.col(KIND) == "transaction").select(*RAW_TRANSACTION_COLUMNS)
+        number = F.lit(batch_id).cast("long")
+        txns = batch.where(F.col(KIND) == "transaction").select(
+            *RAW_TRANSACTION_COLUMNS, reject_reason(F.col("amount"), F.col("device_id")).alias("reject_reason"))
+        (txns.where(F.col("reject_reason").isNotNull())
+         .write.mode("overwrite").parquet(f"{self.root}/quarantine/batch={batch_id}"))
+        valid = txns.where(F.col("reject_reason").isNull()).withColumn(BATCH, number)
+        self.transactions.apply(valid, batch_id)
+        if self.lookups is not None:
             events = batch.where(F.col(KIND) == "event").select(*EVENT_COLUMNS)
-            labelled = label_transactions(txns)
-            (labelled.where(F.col("reject_reason").isNotNull()
-                            & (F.col("reject_reason") != "duplicate"))
-             .write.mode("overwrite").parquet(f"{self.root}/quarantine/batch={batch_id}"))
-            winners = labelled.where(F.col("reject_reason").isNull()).drop("reject_reason")
-            touched = set(self.transactions.apply(winners, batch_id))
-            if self.lookups is not None:
-                touched |= set(self.events.apply(
-                    events.withColumn(BATCH, F.lit(batch_id).cast("long")), batch_id,
-                ))
-                if touched:
-                    self._refresh_views(sorted(touched), batch_id)
-        finally:
-            batch.unpersist()
-
-    def _refresh_views(self, touched: list[int], batch_id: int) -> None:
-        in_touched = F.col(BUCKET).isin(touched)
-        txns = self.transactions.read().where(in_touched).drop(BUCKET)
-        events = self.events.read().where(in_touched).drop(BUCKET, BATCH)
+            self.events.apply(events.withColumn(BATCH, number), batch_id)
+            self.summary_store.apply(self._new_summary_rows(batch_id).withColumn(BATCH, number), batch_id)
+
+    def _kept(self) -> DataFrame:
+        """The preferred record of each transaction; of equal ones the first to arrive."""
+        return keep_preferred(self.transactions.read().drop(BUCKET))
+
+    def _new_summary_rows(self, batch_id: int) -> DataFrame:
+        kept, events = self._kept(), self.events.read()
+        rows = self._summary_of(kept, events.where(F.col(BATCH) == batch_id))
+        if batch_id == 0:
+            return rows
+        return rows.unionByName(self._summary_of(
+            kept.where(F.col(BATCH) == batch_id), events.where(F.col(BATCH) < batch_id)))
+
+    def _summary_of(self, kept: DataFrame, events: DataFrame) -> DataFrame:
         lk = self.lookups
-        summary = join_summary(
-            type_transactions(txns, "string"), clean_stage_events(events),
+        return join_summary(
+            type_transactions(kept, "string"), clean_stage_events(events),
             clean_banks(lk.banks), lk.devices, lk.funnel_stages, lk.error_codes,
         )
-        self.summary_store.replace(
-            summary.withColumn(BUCKET, bucket_of(F.col("transaction_id"), self.buckets)),
-            batch_id,
-        )
-        rows = self.summary_store.read().where(in_touched)
-        spec = DEFAULT_SPEC
-        per_txn = rows.groupBy(BUCKET, "transaction_id").agg(
-            F.max(stage_order_key(F.col(spec.stage_col), spec.stage_ids)).alias("last_pos"),
-        )
-        self.stops_store.replace(
-            per_txn.groupBy(BUCKET, "last_pos").agg(F.count(F.lit(1)).alias("transactions")),
-            batch_id,
-        )
-        hourly = (
-            rows.where(F.col("timestamp").isNotNull())
-            .groupBy(BUCKET, F.date_trunc("hour", "timestamp").alias("window_start"),
-                     "payer_bank_id", "transaction_id")
-            .agg(F.max((F.col(spec.status_col) == F.lit(spec.failed_value)).cast("int"))
-                 .alias("__f"))
-            .groupBy(BUCKET, "window_start", "payer_bank_id")
-            .agg(F.count(F.lit(1)).alias("total"), F.sum("__f").cast("long").alias("failed"))
-        )
-        self.hourly_store.replace(
-            hourly.withColumn("window_start", F.col("window_start").cast("timestamp_ntz")),
-            batch_id,
-        )
 
     def start(
         self,
@@ -218,26 +168,39 @@ class PaymentStreamJob:
     # Results -------------------------------------------------------------
 
     def clean_transactions(self) -> DataFrame:
-        return type_transactions(self.transactions.read().drop(BUCKET), "string")
+        return type_transactions(self._kept(), "string")
 
     def quarantine(self) -> DataFrame:
         return self.spark.read.parquet(f"{self.root}/quarantine")
 
     def summary(self) -> DataFrame:
-        return self.summary_store.read().drop(BUCKET)
+        """The stored rows, without those of records that a later batch replaced."""
+        records = self.transactions.read().drop(BUCKET)
+        # Only a transaction with records in several batches can have changed.
+        several = records.groupBy("transaction_id").agg(F.min(BATCH).alias("first"), F.max(BATCH).alias("last")).where(
+            "first < last").select("transaction_id")
+        few = small_lookups({"several": several})["several"]
+        if few:
+            several = F.broadcast(several)
+        since = keep_preferred(records.join(several, "transaction_id", "left_semi")).select(
+            "transaction_id", F.col(BATCH).alias("__since"))
+        rows = self.summary_store.read().join(F.broadcast(since) if few else since, "transaction_id", "left")
+        return rows.where(F.col("__since").isNull() | (F.col(BATCH) >= F.col("__since"))).select(*SUMMARY_COLUMNS)
 
     def hourly_failures_by_bank(self) -> DataFrame:
+        spec = DEFAULT_SPEC
+        failed = F.coalesce(F.col(spec.status_col) == F.lit(spec.failed_value), F.lit(False))
         return (
-            self.hourly_store.read()
+            self.summary().where(F.col("timestamp").isNotNull())
+            .groupBy("transaction_id", F.date_trunc("hour", "timestamp").cast("timestamp_ntz").alias("window_start"),
+                     "payer_bank_id")
+            .agg(F.max(failed).alias("__failed"))
             .groupBy("window_start", "payer_bank_id")
-            .agg(F.sum("total").cast("long").alias("total"),
-                 F.sum("failed").cast("long").alias("failed"))
+            .agg(F.count(F.lit(1)).alias("total"), F.count_if("__failed").alias("failed"))
             .select("window_start", "payer_bank_id", "total", "failed",
                     pct(F.col("failed"), F.col("total")).alias("failure_pct"))
             .orderBy("window_start", "payer_bank_id")
         )
 
     def stage_stop_counts(self) -> DataFrame:
-        positions = self.stops_store.read().groupBy("last_pos").agg(
-            F.sum("transactions").alias("transactions"))
-        return stage_stop_counts_from_positions(positions)
+        return stage_stop_counts(self.summary())

@@ -139,7 +139,7 @@ class BucketedStore:
         the batch into its own partitions instead (see the class notes).
         """
         if self.append_column is not None:
-            return self._append(batch)
+            return self._append(batch, batch_id)
         if self.staged_complete(batch_id):
             return self._publish(batch_id)
         rows = self.with_bucket(batch)
@@ -151,17 +151,14 @@ class BucketedStore:
             current = current.where(F.col(batch_column) != F.lit(batch_id))
         return self.replace(self.merge(current.unionByName(rows)), batch_id)
 
-    def _append(self, batch: DataFrame) -> list[int]:
-        rows = self.with_bucket(batch)
-        touched = self.touched(rows)
-        if touched:
-            (
-                rows.write.mode("overwrite")
-                .option("partitionOverwriteMode", "dynamic")
-                .partitionBy(BUCKET, self.append_column)
-                .parquet(self.data_path)
-            )
-        return touched
+    def _append(self, batch: DataFrame, batch_id: int) -> list[int]:
+        (
+            self.with_bucket(batch).write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy(BUCKET, self.append_column)
+            .parquet(self.data_path)
+        )
+        return self.touched(self.read().where(F.col(self.append_column) == batch_id))
 
     def replace(self, rows: DataFrame, batch_id: int) -> list[int]:
         """Replace the buckets present in ``rows`` (bucket column included)
