@@ -17,10 +17,12 @@ payment become two small integers first, the stages it reached and failed at.
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Collection, Iterator
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from paylens.functions import stage_order_key
 from paylens.operators.clean import clean_banks, clean_stage_events, clean_transactions
@@ -34,7 +36,8 @@ LOOKUP_OF = {"device": "devices", "payer_bank": "banks", "payee_bank": "banks",
              "stage": "funnel_stages", "error": "error_codes"}
 ATTRIBUTES = tuple(LOOKUP_OF)
 
-_STEP = 10_000
+# Events that are combined at a time.
+_STEP = 100_000
 
 
 def enrich_transactions(
@@ -59,18 +62,38 @@ def enrich_transactions(
     return out
 
 
+def _combined(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Equal rows of up to about ``_STEP`` rows at a time as one, with ``rows``, their number."""
+    def counted(held: list[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table = pa.Table.from_batches(held)
+        columns = table.column_names
+        counts = table.group_by(columns, use_threads=False).aggregate([([], "count_all")])
+        yield from counts.select([*columns, "count_all"]).rename_columns([*columns, "rows"]).to_batches()
+
+    held, size = [], 0
+    for batch in batches:
+        for start in range(0, batch.num_rows, _STEP):
+            held.append(batch.slice(start, _STEP))
+            size += held[-1].num_rows
+            if size >= _STEP:
+                yield from counted(held)
+                held, size = [], 0
+    if size:
+        yield from counted(held)
+
+
 def weighted_events(events: DataFrame) -> DataFrame:
-    """Equal events of a payment as one row with ``rows``, their number."""
-    return events.groupBy("transaction_id", "stage_id", "stage_status", "error_code").agg(F.count(F.lit(1)).alias("rows"))
+    """Equal events of a payment combined where they are read, with ``rows``, their
+    number. No row moves for it; equal events read apart stay apart, so none stands
+    for more than two steps of rows."""
+    event = events.select("transaction_id", "stage_id", "stage_status", "error_code")
+    return event.mapInArrow(_combined, T.StructType([*event.schema.fields, T.StructField("rows", T.LongType())]))
 
 
 def _counted_out(weighted: DataFrame) -> DataFrame:
-    """Every row as often as its column ``rows`` says, in steps so that no array
-    grows with it."""
-    step = F.lit(_STEP).cast("long")
-    starts = weighted.withColumn("__start", F.explode(F.sequence(F.lit(0).cast("long"), F.col("rows") - 1, step)))
-    times = F.least(step, F.col("rows") - F.col("__start")).cast("int")
-    return starts.withColumn("__one", F.explode(F.array_repeat(F.lit(True), times))).drop("rows", "__start", "__one")
+    """Every row as often as its column ``rows`` says."""
+    times = F.array_repeat(F.lit(True), F.col("rows").cast("int"))
+    return weighted.withColumn("__one", F.explode(times)).drop("rows", "__one")
 
 
 def payment_stages(events: DataFrame, spec: FunnelSpec = DEFAULT_SPEC) -> DataFrame:

@@ -93,3 +93,12 @@ def test_split_and_plain_paths_agree_on_random_keys(spark):
 
 def rows_sorted(df):
     return sorted(map(tuple, df.collect()), key=str)
+
+
+def test_equal_events_are_combined_without_moving_them(spark):
+    # Events made up for the test; a missing code equals a missing code.
+    events = spark.createDataFrame([("A", "STG1", "FAILED", None)] * 3 + [("A", "STG2", "SUCCESS", "E1")],
+                                   "transaction_id string, stage_id string, stage_status string, error_code string")
+    combined = model.weighted_events(events.coalesce(1))
+    assert "Exchange" not in combined._jdf.queryExecution().executedPlan().toString()
+    assert sorted(map(tuple, combined.collect())) == [("A", "STG1", "FAILED", None, 3), ("A", "STG2", "SUCCESS", "E1", 1)]
