@@ -208,22 +208,20 @@ def summary_schema_violations(
     """Violations of the summary's declared schema, one row per check:
     NULL key parts, duplicate keys, and text longer than its limit (in
     characters). Every check is reported, 0 when clean."""
-    counts = summary.agg(
-        *[F.count_if(F.col(k).isNull()).alias(f"null:{k}") for k in key],
-        *[F.count_if(F.length(F.col(c)) > F.lit(n)).alias(f"long:{c}")
-          for c, n in limits.items()],
-    )
-    rows = [F.struct(F.lit("key_null").alias("check_name"), F.lit(k).alias("column_name"),
-                     F.col(f"`null:{k}`").cast("long").alias("violations")) for k in key]
-    rows += [F.struct(F.lit("too_long").alias("check_name"), F.lit(c).alias("column_name"),
-                      F.col(f"`long:{c}`").cast("long").alias("violations")) for c in limits]
-    singles = counts.select(F.inline(F.array(*rows)))
-    dups = duplicate_key_counts(summary, key).select(
-        F.lit("key_duplicate").alias("check_name"),
-        F.lit(",".join(key)).alias("column_name"),
-        F.col("duplicate_keys").cast("long").alias("violations"),
-    )
-    return singles.unionByName(dups)
+    # One pass: rows are counted per key first, so the summary is built only once.
+    checks = {f"null:{k}": F.col(k).isNull() for k in key}
+    checks |= {f"long:{c}": F.length(F.col(c)) > F.lit(n) for c, n in limits.items()}
+    per_key = summary.groupBy(*key).agg(
+        F.count(F.lit(1)).alias("__n"), *[F.count_if(broken).alias(name) for name, broken in checks.items()])
+    counts = per_key.agg(
+        F.count_if(_present(key) & (F.col("__n") > 1)).alias("duplicates"),
+        *[F.coalesce(F.sum(f"`{name}`"), F.lit(0)).alias(name) for name in checks])
+    found = [("key_null", k, f"null:{k}") for k in key] + [("too_long", c, f"long:{c}") for c in limits]
+    found.append(("key_duplicate", ",".join(key), "duplicates"))
+    return counts.select(F.inline(F.array(*[
+        F.struct(F.lit(check).alias("check_name"), F.lit(column).alias("column_name"),
+                 F.col(f"`{name}`").cast("long").alias("violations"))
+        for check, column, name in found])))
 
 
 __all__ = [

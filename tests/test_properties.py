@@ -56,3 +56,14 @@ def test_left_lookups_keep_every_event_of_a_clean_payment(spark):
     ids = clean.clean_transactions(tables.transactions).select("transaction_id")
     events = tables.stage_events.join(ids, "transaction_id", "left_semi").count()
     assert jobs.summary_of(spark, folder).count() == events
+
+
+def test_schema_checks_build_the_summary_once(spark):
+    from paylens.operators.quality import summary_schema_violations
+
+    rows = spark.createDataFrame([("A", "S", "long"), ("A", "S", "ok"), ("B", None, "long"), ("B", None, None)],
+                                 "transaction_id string, stage_id string, os string")
+    found = summary_schema_violations(rows, {"os": 3})
+    assert {r.check_name + ":" + r.column_name: r.violations for r in found.collect()} == {
+        "key_null:transaction_id": 0, "key_null:stage_id": 2, "too_long:os": 2, "key_duplicate:transaction_id,stage_id": 1}
+    assert "Union" not in found._jdf.queryExecution().optimizedPlan().toString()
