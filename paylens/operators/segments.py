@@ -119,12 +119,24 @@ def stage_failure_by_hour(summary: DataFrame, spec: FunnelSpec = DEFAULT_SPEC) -
     """Per funnel stage and hour of day of the payment time (0-23), distinct
     transactions with a row at that stage and those whose row there failed,
     to see whether switch and bank failures rise with load. Rows without a
-    time or of no funnel stage are left out. A busy hour holding a third of all rows
+    time or of no funnel stage are left out. A payment's stages become two bit masks
+    first, so a task holds one small row per payment and none per stage; a busy hour
     is combined inside every map task before the shuffle."""
-    return failure_rate(
-        summary.select(spec.id_col, spec.status_col, spec.stage_col, "timestamp"),
-        [spec.stage_col, F.hour("timestamp").alias("payment_hour")], spec,
-        where=F.col(spec.stage_col).isin(list(spec.stage_ids)),
+    number = stage_number(F.col(spec.stage_col), spec.stage_ids)
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), number - 1)
+    masks = (
+        summary.where(number.isNotNull() & F.col("timestamp").isNotNull())
+        .groupBy(spec.id_col, F.hour("timestamp").alias("payment_hour"))
+        .agg(F.bit_or(bit).alias("__reached"), F.bit_or(F.when(_failed(spec), bit)).alias("__failed"))
+    )
+    counts = masks.groupBy("payment_hour").agg(*[
+        F.count_if(F.col(f"__{mask}").bitwiseAND(F.lit(1 << i)) != 0).alias(f"{mask}_{i}")
+        for i in range(len(spec.stage_ids)) for mask in ("reached", "failed")])
+    stages = F.array(*[
+        F.struct(F.lit(s).alias(spec.stage_col), F.col(f"reached_{i}").alias("total"), F.col(f"failed_{i}").alias("failed"))
+        for i, s in enumerate(spec.stage_ids)])
+    return counts.select("payment_hour", F.inline(stages)).where("total > 0").select(
+        spec.stage_col, "payment_hour", "total", "failed", pct(F.col("failed"), F.col("total")).alias("failure_pct"),
     ).orderBy(spec.stage_col, "payment_hour")
 
 

@@ -189,3 +189,18 @@ def test_segment_significance_matches_brute_force(spark):
         gz, gp = got[("os", os_name)]
         assert math.isclose(gz, z, rel_tol=1e-9)
         assert math.isclose(gp, math.erfc(abs(z) / math.sqrt(2)), rel_tol=1e-9)
+
+
+def test_hourly_stage_failures_keep_one_row_per_payment(spark):
+    from paylens.operators.segments import stage_failure_by_hour
+
+    rows = spark.sql("""select * from values
+        ('A', 'STG1', 'SUCCESS', timestamp_ntz'2024-01-01 10:05:00'), ('A', 'STG2', 'FAILED', timestamp_ntz'2024-01-01 10:05:00'),
+        ('A', 'STG2', 'SUCCESS', timestamp_ntz'2024-01-01 10:05:00'), ('B', 'STG2', 'SUCCESS', timestamp_ntz'2024-01-02 10:59:00'),
+        ('C', 'STG9', 'FAILED', timestamp_ntz'2024-01-01 11:00:00'), ('D', 'STG1', 'FAILED', null)
+        as t(transaction_id, stage_id, stage_status, timestamp)""")
+    out = stage_failure_by_hour(rows)
+    assert [tuple(r) for r in out.collect()] == [("STG1", 10, 1, 0, 0.0), ("STG2", 10, 2, 1, 50.0)]
+    # The only rows that are grouped by payment carry no stage.
+    plan = out._jdf.queryExecution().optimizedPlan().toString()
+    assert "Aggregate [stage_id" not in plan and "Aggregate [transaction_id" in plan
