@@ -90,6 +90,15 @@ def weighted_events(events: DataFrame) -> DataFrame:
     return event.mapInArrow(_combined, T.StructType([*event.schema.fields, T.StructField("rows", T.LongType())]))
 
 
+def _grouped_events(events: DataFrame) -> DataFrame:
+    """The same by a grouping, through which a report's filters reach the scan of the
+    events; in steps of rows, so that none stands for more than one step."""
+    step = F.lit(_STEP).cast("long")
+    grouped = events.groupBy("transaction_id", "stage_id", "stage_status", "error_code").agg(F.count(F.lit(1)).alias("rows"))
+    starts = grouped.withColumn("__start", F.explode(F.sequence(F.lit(0).cast("long"), F.col("rows") - 1, step)))
+    return starts.withColumn("rows", F.least(step, F.col("rows") - F.col("__start"))).drop("__start")
+
+
 def _counted_out(weighted: DataFrame) -> DataFrame:
     """Every row as often as its column ``rows`` says."""
     times = F.array_repeat(F.lit(True), F.col("rows").cast("int"))
@@ -166,7 +175,9 @@ def join_summary(
     if distinct_events:
         joined = events.distinct().join(txns, "transaction_id")
     else:
-        joined = _counted_out(weighted_events(events).join(txns, "transaction_id"))
+        whole = set(attributes) == set(ATTRIBUTES)
+        weighted = weighted_events(events) if whole else _grouped_events(events)
+        joined = _counted_out(weighted.join(txns, "transaction_id"))
     return _in_order(enrich_events(joined, funnel_stages, error_codes, small, attributes))
 
 

@@ -1,7 +1,7 @@
 """Streaming upkeep of the clean transactions, the summary and its counts.
 
-:class:`paylens.streaming.payments.PaymentStreamJob` folds micro-batches of
-raw payments and stage events into bucketed per-transaction stores
+:class:`paylens.streaming.payments.PaymentStreamJob` adds micro-batches of
+raw payments and stage events to stored tables
 (:mod:`paylens.streaming.store`) with exactly-once results across stops.
 """
 
