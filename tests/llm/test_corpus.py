@@ -193,6 +193,16 @@ def test_word_tokens_are_those_of_whole_texts(monkeypatch, cached):
     assert [words.encode([t])[0] for t in texts] == whole
 
 
+def test_all_texts_of_a_batch_are_cut_into_pieces_together():
+    import os
+
+    from paylens.llm import packing
+
+    words = packing.WordTokens(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    assert words._pieces(["Ab,c ", "", "x", "1d2-e\n", "T\u0308 f,", "g"]) == [
+        [b"ab", b",c"], [], [b"x"], [b"1d", b"2-e"], ["T\u0308".encode(), b"f,"], [b"g"]]
+
+
 def test_packing(docs, rows, nothing):
     import os
 
