@@ -4,10 +4,9 @@ A table too large for one file can land as a folder ``<table>.csv`` of part
 files with the same header, which are read in parallel.
 
 Files are discovered with the ``binaryFile`` source (only paths are read,
-file contents are pruned), parsed by Spark's CSV reader on the executors
-(with ``multi_line`` off, for files without line breaks inside quotes, a
-file is split across tasks), and
-written as managed tables named after the file stem. All columns are read
+file contents are pruned), parsed by Spark's CSV reader on the executors, and
+written as managed tables named after the file stem. A file is split across tasks
+unless a row of it may go over several lines (see :func:`rows_may_span_lines`). All columns are read
 as text by header name; the missing-value tokens a spreadsheet-style
 export uses become NULL. A file that fails to load is reported and the
 rest continue.
@@ -78,6 +77,19 @@ def list_csv_files(spark: SparkSession, folder: str) -> list[str]:
     return sorted(found)
 
 
+def rows_may_span_lines(spark: SparkSession, path: str) -> bool:
+    """False when every line of the file or folder is a row of its own, so that it
+    can be read from any line on. Only fields that are quoted as a whole, with inner
+    quotes doubled, or hold no single quote are trusted to end in their line; a file
+    with anything else, carriage returns or lines of blanks is to be read as a whole."""
+    line = F.replace(F.col("value"), F.lit('""'), F.lit("\x01"))
+    # fields start and end at a comma or at the end of the line
+    rest = F.regexp_replace(line, '(?<![^,])\\x01*"[^"]*"(?![^,])', "")
+    unsure = (F.col("value").rlike("[\\x00\\x01\\r]|^[\\x00-\\x20]+$")
+              | rest.contains('"') | rest.rlike("(?<![^,])\\x01+[^,\\x01]"))
+    return not spark.read.option("lineSep", "\n").text(path).where(unsure).isEmpty()
+
+
 def read_csv_text(
     spark: SparkSession, path: str, multi_line: bool = True,
     tokens: tuple[str, ...] = MISSING_TOKENS,
@@ -113,13 +125,15 @@ def ingest_csv_dir(
 ) -> DataFrame:
     """Load every CSV file of ``folder`` as ``database.<file stem>``,
     replacing existing tables; returns table_name, rows and status
-    ('ok' or 'failed') per file. A table whose file fails keeps its rows."""
+    ('ok' or 'failed') per file. A table whose file fails keeps its rows.
+    With ``multi_line`` off, line breaks are taken to end a row even within quotes."""
     create_database(spark, database, location)
     report = []
     for path in list_csv_files(spark, folder):
         name = table_name_of(path)
         try:
-            result = publish_table(spark, database, name, read_csv_text(spark, path, multi_line))
+            whole = multi_line and rows_may_span_lines(spark, path)
+            result = publish_table(spark, database, name, read_csv_text(spark, path, whole))
             report.append((name, result.rows, "ok"))
         except Exception:
             report.append((name, 0, "failed"))

@@ -18,7 +18,7 @@ from paylens.sources.catalog import (
     table_exists,
     write_table,
 )
-from paylens.sources.csv_ingest import ingest_csv_dir
+from paylens.sources.csv_ingest import ingest_csv_dir, read_csv_text, rows_may_span_lines
 
 
 def fresh_database(spark):
@@ -153,3 +153,38 @@ def test_csv_ingest_tokens_and_quotes(spark, tmp_path):
     assert people["Bob"].note is None and people["Bob"].code is None
     # 'None' is a missing-value token, so that name becomes NULL too.
     assert people[None].note is None and people[None].code == "x"
+
+
+def test_csv_ingest_splits_a_file_whose_rows_end_in_their_line(spark, tmp_path):
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    lines = [f'"{i}","one, ""two"",""three""",x' for i in range(500)]
+    (landing / "plain.csv").write_text("\n".join(["id,note,code", *lines]) + "\n")
+    (landing / "broken.csv").write_text("\n".join(["id,note,code", *lines, '"500","two\nlines",x']) + "\n")
+    db = f"split_{uuid.uuid4().hex[:8]}"
+    settings = {"spark.sql.files.maxPartitionBytes": "4096", "spark.sql.files.openCostInBytes": "0"}
+    before = {k: spark.conf.get(k) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        report = {r.table_name: (r.rows, r.status) for r in ingest_csv_dir(
+            spark, str(landing), db, str(tmp_path / "db")).collect()}
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    assert report == {"plain": (500, "ok"), "broken": (501, "ok")}
+    assert len(spark.table(f"{db}.plain").inputFiles()) > 1 == len(spark.table(f"{db}.broken").inputFiles())
+    assert {tuple(r) for r in spark.table(f"{db}.plain").collect()} == {
+        (str(i), 'one, "two","three"', "x") for i in range(500)}
+
+
+def test_lines_are_rows_only_where_both_ways_of_reading_agree(spark, tmp_path):
+    # Rows made up for the test, some deliberately malformed.
+    ends = ['1,2', '"1","2"', '"",""""', '"a,""b",2', '1,a""b', ',', '"""1""","{""a"":1,""b"":2}"']
+    unsure = ['"1,2', '1,"2', 'a"b,"x', '""a,"b', '1,"2\n3"', '1,2\r', '"a,",b"', ' ', '1, "2', '"a,""b,2', '"""",""b,"']
+    for i, row in enumerate(ends + unsure):
+        path = tmp_path / f"{i}.csv"
+        path.write_bytes(f"a,b\n{row}\n3,4\n".encode())
+        assert rows_may_span_lines(spark, str(path)) == (row in unsure), row
+        if row in ends:
+            assert read_csv_text(spark, str(path), False).collect() == read_csv_text(spark, str(path), True).collect()
