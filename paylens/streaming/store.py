@@ -152,6 +152,13 @@ class BucketedStore:
         return self.replace(self.merge(current.unionByName(rows)), batch_id)
 
     def _append(self, batch: DataFrame, batch_id: int) -> list[int]:
+        if self.buckets == 1:
+            # One partition takes the whole batch: written there directly, its rows need no
+            # sorting by partition, which would hold them in memory or spill them.
+            folder = f"{self.data_path}/{BUCKET}=0/{self.append_column}={batch_id}"
+            columns = [c for c in self.schema.fieldNames() if c != self.append_column]
+            batch.select(*columns).write.mode("overwrite").parquet(folder)
+            return self.touched(self.read().where(F.col(self.append_column) == batch_id))
         (
             self.with_bucket(batch).write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")

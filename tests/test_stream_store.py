@@ -80,3 +80,15 @@ def test_a_complete_staging_copy_is_published_on_replay(spark, tmp_path):
     store.apply(spark.createDataFrame([("Z", "BNK5", "0")], SCHEMA), 1)
     assert rows_of(store) == [("A", "BNK0", "9")]
     assert store.read().where(F.col("transaction_id") == "Z").count() == 0
+
+
+def test_a_store_of_one_bucket_writes_a_batch_in_the_order_it_has(spark, tmp_path):
+    store = BucketedStore(spark, str(tmp_path / "o"), "transaction_id", EVENTS, buckets=1, append_column="__batch")
+    rows = [("B", "STG1", 0), ("A", "STG2", 0), ("B", "STG1", 0)]
+    store.apply(spark.createDataFrame([("C", "STG1", 1)], EVENTS), 1)
+    for _ in range(2):  # the second time as after a stop
+        assert store.apply(spark.createDataFrame(rows, EVENTS).coalesce(1), 0) == [0]
+    assert rows_of(store) == sorted([*rows, ("C", "STG1", 1)])
+    assert store.apply(spark.createDataFrame([], EVENTS), 2) == []
+    # A batch's folder is the target of the write itself, so nothing is sorted into partitions.
+    assert (tmp_path / "o/data/bucket=0/__batch=0/_SUCCESS").exists()
