@@ -52,8 +52,12 @@ def enrich_transactions(
     small = small or small_lookups({"devices": devices, "banks": banks})
     out = transactions
     if "device" in attributes:
-        out = enrich(out, devices, "device_id", "device_id",
-                     {"os": "os", "network_type": "network_type"}, small["devices"])
+        # A large device table is matched with the ids alone, so that the payments' other
+        # columns stay where the cleaning has put them.
+        part = out if small["devices"] else out.select("transaction_id", "device_id")
+        found = enrich(part, devices, "device_id", "device_id",
+                       {"os": "os", "network_type": "network_type"}, small["devices"])
+        out = found if small["devices"] else out.join(found.drop("device_id"), "transaction_id", "left")
     for side in ("payer", "payee"):
         if f"{side}_bank" in attributes:
             out = enrich(out, banks, f"{side}_bank_id", "bank_id",

@@ -208,13 +208,19 @@ def summary_schema_violations(
     """Violations of the summary's declared schema, one row per check:
     NULL key parts, duplicate keys, and text longer than its limit (in
     characters). Every check is reported, 0 when clean."""
-    # One pass: rows are counted per key first, so the summary is built only once.
+    # One pass, so the summary is built only once. All funnel stages of a payment are counted
+    # in one row, which a task combines before it moves; other stage ids have rows of their own.
+    *ids, stage = key
+    stages = DEFAULT_SPEC.stage_ids
     checks = {f"null:{k}": F.col(k).isNull() for k in key}
     checks |= {f"long:{c}": F.length(F.col(c)) > F.lit(n) for c, n in limits.items()}
-    per_key = summary.groupBy(*key).agg(
-        F.count(F.lit(1)).alias("__n"), *[F.count_if(broken).alias(name) for name, broken in checks.items()])
-    counts = per_key.agg(
-        F.count_if(_present(key) & (F.col("__n") > 1)).alias("duplicates"),
+    per_id = summary.groupBy(*ids, F.when(~F.col(stage).isin(*stages), F.col(stage)).alias("__other")).agg(
+        F.count(F.lit(1)).alias("__n"), *[F.count_if(F.col(stage) == s).alias(f"__n_{s}") for s in stages],
+        *[F.count_if(broken).alias(name) for name, broken in checks.items()])
+    repeated = [F.col("__other").isNotNull() & (F.col("__n") > 1), *[F.col(f"__n_{s}") > 1 for s in stages]]
+    duplicates = F.when(_present(ids), sum((r.cast("int") for r in repeated), F.lit(0)))
+    counts = per_id.agg(
+        F.coalesce(F.sum(duplicates), F.lit(0)).alias("duplicates"),
         *[F.coalesce(F.sum(f"`{name}`"), F.lit(0)).alias(name) for name in checks])
     found = [("key_null", k, f"null:{k}") for k in key] + [("too_long", c, f"long:{c}") for c in limits]
     found.append(("key_duplicate", ",".join(key), "duplicates"))

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from paylens.operators import clean, model, quality
+from paylens.session import small_shuffle_parts
 from paylens.sources.catalog import (
     ValidationError,
     publish_table,
@@ -71,7 +72,8 @@ def materialize_summary(spark: SparkSession, tables: PaymentTables, database: st
     and only then replace ``database.transaction_summary``. Returns one row,
     rows_written."""
     summary = conform_summary(model.build_summary(tables))
-    result = publish_table(spark, database, SUMMARY_TABLE, summary, validate=check_summary)
+    with small_shuffle_parts(spark):
+        result = publish_table(spark, database, SUMMARY_TABLE, summary, validate=check_summary)
     return spark.createDataFrame(
         [(result.rows,)], T.StructType([T.StructField("rows_written", T.LongType())])
     )
