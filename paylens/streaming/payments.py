@@ -45,6 +45,7 @@ from paylens.operators.clean import (
 from paylens.operators.funnel import stage_stop_counts
 from paylens.operators.joins import small_lookups
 from paylens.operators.model import join_summary
+from paylens.session import small_shuffle_parts
 from paylens.spec import DEFAULT_SPEC, RAW_TRANSACTION_COLUMNS, SUMMARY_COLUMNS
 from paylens.streaming.store import BUCKET, BucketedStore
 
@@ -127,7 +128,8 @@ class PaymentStreamJob:
         if self.lookups is not None:
             events = batch.where(F.col(KIND) == "event").select(*EVENT_COLUMNS)
             self.events.apply(events.withColumn(BATCH, number), batch_id)
-            self.summary_store.apply(self._new_summary_rows(batch_id).withColumn(BATCH, number), batch_id)
+            with small_shuffle_parts(self.spark):
+                self.summary_store.apply(self._new_summary_rows(batch_id).withColumn(BATCH, number), batch_id)
 
     def _kept(self) -> DataFrame:
         """The preferred record of each transaction; of equal ones the first to arrive."""

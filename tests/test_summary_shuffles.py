@@ -9,6 +9,7 @@ from paylens.operators import model
 from paylens.operators.quality import summary_schema_violations
 from paylens.session import SMALL_SHUFFLE_PARTS, small_shuffle_parts
 from paylens.sources.tables import read_tables
+from paylens.streaming.payments import Lookups, PaymentStreamJob, tagged_union
 from tests.conftest import data_dir
 
 
@@ -76,3 +77,21 @@ def test_small_shuffle_parts_leave_the_session_as_it_was(spark):
         assert spark.conf.get(number, None) is None
     finally:
         spark.conf.set(size, before)
+
+
+def test_a_stream_batch_joins_its_summary_rows_in_small_parts(spark, tmp_path):
+    folder = data_dir("sf0.001")
+    tables = read_tables(spark, folder, ["transactions", "stage_events", "banks", "devices",
+                                         "funnel_stages", "error_codes"])
+    lookups = Lookups(tables.banks, tables.devices, tables.funnel_stages, tables.error_codes)
+    job = PaymentStreamJob(spark, str(tmp_path), lookups)
+    apply, seen = job.summary_store.apply, []
+
+    def watched(rows, batch_id):
+        seen.append({key: spark.conf.get(key) for key in SMALL_SHUFFLE_PARTS})
+        return apply(rows, batch_id)
+
+    job.summary_store.apply = watched
+    job.process_batch(tagged_union(tables.transactions, tables.stage_events), 0)
+    assert seen == [SMALL_SHUFFLE_PARTS]
+    assert job.summary().count() == model.build_summary(tables).count()
