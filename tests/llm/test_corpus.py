@@ -4,7 +4,7 @@ plain statements of what they return."""
 import hashlib
 import random
 import zlib
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import pytest
 
@@ -12,7 +12,7 @@ from paylens.llm import near_duplicates as near_duplicates_module
 from paylens.llm import quality_model
 from paylens.llm.components import connected_components
 from paylens.llm.decontamination import find_leaks
-from paylens.llm.exact_substrings import remove_repeats, repeated_in_group
+from paylens.llm.exact_substrings import _narrowed, _split_groups, remove_repeats, repeated_in_group
 from paylens.llm.html_text import extract_text, main_text
 from paylens.llm.line_dedup import drop_shared_lines
 from paylens.llm.near_duplicates import near_duplicates
@@ -97,6 +97,25 @@ def test_repeated_substrings(docs, rows, nothing):
     assert remove_repeats(nothing).count() == 0
 
 
+def test_common_passages_are_split_in_proportion_to_their_documents(spark):
+    # made-up documents around one passage, each with other words before and after it
+    chance = random.Random(3)
+    passage = "".join(chance.choices("abcdefgh ", k=150))
+    texts = ["".join(chance.choices("abcdefgh ", k=120)) + passage + "".join(chance.choices("abcdefgh ", k=120))
+             for _ in range(60)]
+    pieces = spark.createDataFrame(
+        [(1, i, 70, 51, 50, False, 60, bytearray(t.encode()[70:220])) for i, t in enumerate(texts)],
+        "gram long, doc long, start long, count int, at int, known boolean, kinds long, bytes binary")
+    runs = [_narrowed(pieces, 100, width).count() for width in (16, 4)]
+    assert runs == [60 * 4, 60 * 13]
+    found, small = _split_groups(pieces, 100, 1)
+    starts = {(r.doc, start) for part in found for r in part.collect() for start in range(r.first, r.last - 99)}
+    strings = [(i, start, t[start : start + 100]) for i, t in enumerate(texts) for start in range(70, 121)]
+    times = Counter(string for _, _, string in strings)
+    assert starts == {(i, start) for i, start, string in strings if times[string] > 1}
+    assert sum(part.where("kinds > 1").count() for part in small) == 0
+
+
 def test_suffix_order_is_sorted_with_common_prefixes():
     chance = random.Random(2)
     strings = [b"ab" * 30 + bytes(chance.choices(b"ab", k=chance.randint(0, 9))) for _ in range(200)] + [b"", b"a"]
