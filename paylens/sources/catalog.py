@@ -52,10 +52,11 @@ def write_table(
     df: DataFrame, database: str, table: str, fmt: str = "parquet"
 ) -> int:
     """Write ``df`` as the managed table ``database.table`` (replacing it)
-    and return the rows written, counted while writing (no second scan)."""
+    and return the rows written, counted while writing (no second scan).
+    Zstandard keeps tables that are replaced whole smaller than Spark's default."""
     obs = Observation(f"rows_{table}")
     observed = df.observe(obs, F.count(F.lit(1)).alias("rows"))
-    observed.write.mode("overwrite").format(fmt).saveAsTable(_name(database, table))
+    observed.write.mode("overwrite").format(fmt).option("compression", "zstd").saveAsTable(_name(database, table))
     return int(obs.get["rows"])
 
 

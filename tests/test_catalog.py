@@ -5,6 +5,7 @@ import tempfile
 import uuid
 
 import pytest
+from pyspark.sql import functions as F
 
 from paylens.sources import catalog
 from paylens.sources.catalog import (
@@ -188,3 +189,13 @@ def test_lines_are_rows_only_where_both_ways_of_reading_agree(spark, tmp_path):
         assert rows_may_span_lines(spark, str(path)) == (row in unsure), row
         if row in ends:
             assert read_csv_text(spark, str(path), False).collect() == read_csv_text(spark, str(path), True).collect()
+
+
+def test_stored_tables_are_smaller_than_by_default(spark, tmp_path):
+    database = f"small_{uuid.uuid4().hex[:8]}"
+    create_database(spark, database, str(tmp_path / "db"))
+    rows = spark.range(0, 50_000, numPartitions=1).select(F.sha2(F.col("id").cast("string"), 256).alias("payment"))
+    assert write_table(rows, database, "payments") == 50_000
+    rows.write.parquet(str(tmp_path / "default"))
+    size = lambda folder: sum(f.stat().st_size for f in folder.rglob("*.parquet"))
+    assert 0 < size(tmp_path / "db") < 0.8 * size(tmp_path / "default")
